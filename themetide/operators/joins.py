@@ -1,0 +1,26 @@
+"""Join helpers that broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+"""Largest row count that is shipped to every executor as a broadcast side."""
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is one cheap aggregate over an already small input (callers
+    pass aggregates of materialised tables). Beyond the bound the side is
+    returned unhinted and Spark shuffles both sides as usual.
+    """
+    n = small.count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def semi_join(big: DataFrame, small: DataFrame, keys: list[str],
+              max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Keep rows of ``big`` with a match in ``small`` (EXISTS), broadcasting a checked small side."""
+    return big.join(bounded_broadcast(small.select(*keys), max_rows), keys, "left_semi")
