@@ -149,8 +149,8 @@ def level_summary(pooled_scores: DataFrame, pooled_base: DataFrame,
     return (level_list.join(scored, "level", "left").join(series, "level", "left")
             .select("level", rows.alias("total_observations"),
                     anomalies.alias("total_anomalies"),
-                    F.format_string("%.2f%%", F.coalesce(F.bround(rate, 2),
-                                                         F.lit(0).cast("decimal(38,2)")))
+                    F.concat(F.coalesce(F.bround(rate, 2), F.lit(0))
+                             .cast("decimal(38,2)").cast("string"), F.lit("%"))
                     .alias("anomaly_rate"),
                     F.coalesce("unique_tids", F.lit(0)).cast("bigint").alias("unique_tids"),
                     F.coalesce("_avg", F.lit(0.0)).alias("avg_z_score_absolute"),

@@ -48,9 +48,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         F.struct(F.lit(i).alias("q"), F.lit(p).alias("p")) for i, p in enumerate(probs)])))
     pos = F.col("p") * (F.col("n") - 1)
     wanted = wanted.select("column", "q", pos.alias("pos"),
-                           F.inline(F.array(F.floor(pos).cast("bigint"),
-                                            F.ceil(pos).cast("bigint")).alias("rank")
-                                    .transform(lambda r: F.struct(r.alias("rank")))))
+                           F.inline(F.array(F.struct(F.floor(pos).cast("bigint").alias("rank")),
+                                            F.struct(F.ceil(pos).cast("bigint").alias("rank")))))
     located = (wanted.join(counts, "column")
                .where((F.col("rank") >= F.col("start"))
                       & (F.col("rank") < F.col("start") + F.col("cnt"))))
