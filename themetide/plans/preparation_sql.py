@@ -138,8 +138,9 @@ TAXONOMY_LOOKUP_SQL = f"WITH {LOOKUP} SELECT * FROM lookup"
 TAXONOMY_DUPLICATES_SQL = f"""WITH {TAXONOMY_CODES}
 SELECT tid, count(*) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
        count(DISTINCT thematicheading) AS headings,
-       arg_max(thematicheading, line_no) AS kept_heading
-FROM tax_codes GROUP BY tid HAVING count(*) >= 2"""
+       (SELECT t.thematicheading FROM tax_codes t WHERE t.tid = g.tid
+        ORDER BY t.line_no DESC LIMIT 1) AS kept_heading
+FROM tax_codes g GROUP BY tid HAVING count(*) >= 2"""
 
 DISTINCT_CODES_SQL = f"WITH {FACTS} SELECT tid, count(*) AS rows FROM facts GROUP BY tid"
 
@@ -218,9 +219,9 @@ classified AS (
     WHEN NOT whole OR nf <> 8 THEN 'fields'
     WHEN NOT ((id IS NULL OR regexp_full_match(tid_, '-?[0-9]{{1,18}}'))
           AND (year IS NULL OR (regexp_full_match(ty, '-?[0-9]{{1,18}}')
-               AND CAST(ty AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
+               AND TRY_CAST(ty AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
           AND (day IS NULL OR (regexp_full_match(td, '-?[0-9]{{1,18}}')
-               AND CAST(td AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
+               AND TRY_CAST(td AS HUGEINT) BETWEEN -2147483648 AND 2147483647))
           AND (tot IS NULL OR regexp_full_match(tt, '-?[0-9]{{1,18}}'))) THEN 'number'
     END AS reason
   FROM trimmed)"""
