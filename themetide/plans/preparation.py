@@ -318,3 +318,44 @@ def csv_feed_rollup(spark: SparkSession, folder: str, output: str | None = None)
     rows = validation.validated_raw(parsed)
     path = write_table(rollup.daily_full_tid(rows), os.path.join(root, "daily_full_tid"))
     return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------ footprint
+
+FOOTPRINT_TABLES = ("validated_raw", "daily_full_tid", "daily_s1", "daily_s2", "daily_s3",
+                    "daily_s4", "daily_s5")
+
+
+def table_footprint(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Rows and stored bytes of each written table, and their shares of ``validated_raw``.
+
+    Bytes are the sizes of the table's data files, read from each scan's
+    ``_metadata`` column, so the figures come from the storage itself.
+    """
+    parts = []
+    for name in FOOTPRINT_TABLES:
+        df = spark.read.parquet(paths[name])
+        files = (df.select(F.col("_metadata.file_path").alias("f"),
+                           F.col("_metadata.file_size").alias("size"))
+                 .groupBy("f").agg(F.count("*").alias("rows"), F.max("size").alias("size")))
+        parts.append(files.agg(F.lit(name).alias("table"),
+                               F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+                               F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    base = out.where(F.col("table") == "validated_raw")
+    base_rows = base.select("rows").scalar()
+    base_bytes = base.select("bytes").scalar()
+
+    def share(c, whole):
+        return F.coalesce(F.bround(F.try_divide(F.lit(100.0) * F.col(c), whole), 2), F.lit(0.0))
+
+    return out.select("table", "rows", "bytes", share("rows", base_rows).alias("rows_pct"),
+                      share("bytes", base_bytes).alias("bytes_pct"))
+
+
+def rollup_footprint(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the preparation job and report the footprint of what it wrote."""
+    root = _out(spark, output, "footprint")
+    return table_footprint(spark, prepare(spark, folder, root))
