@@ -1,10 +1,9 @@
 """Anomaly detection jobs over a folder of landed tables.
 
-The daily level rollups are computed once per job and checkpointed into the
-session's shared work folder (``spark.checkpoint.dir``): scoring reads them
-several times (active days, baselines, scores), and the checkpoint both
-avoids recomputing the raw merge and cuts the lineage, so a lost executor
-only recomputes from the stored rollup.
+The daily level rollups are written once per session and input into the
+shared work folder (see ``stored``): scoring reads them several times (active
+days, baselines, scores), and the stored table both avoids recomputing the raw
+merge and cuts the lineage, so a lost executor only recomputes from it.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from themetide.operators import anomalies as A
 from themetide.operators import reports, rollup, scoring
 from themetide.plans.preparation import facts
+from themetide.plans.stored import stored
 from themetide.schemas import LEVELS
-from themetide.session import fresh_folder, work_root
+from themetide.session import fresh_folder
 from themetide.sources.tables import write_table
 
 HOUSE_COLUMNS = ("level", "date", "house", "tid", "count", "mean", "std_dev", "median",
@@ -29,10 +29,9 @@ POOLED_COLUMNS = ("level", "date", "house", "tid", "count", "mean_count", "std_c
 
 
 def daily_levels(spark: SparkSession, folder: str) -> DataFrame:
-    """Levels 1..5 of the daily rollup as one long table, checkpointed."""
-    work_root(spark)
-    levels = rollup.daily_levels(rollup.daily_full_tid(facts(spark, folder)))
-    return levels.checkpoint()
+    """Levels 1..5 of the daily rollup as one long table, stored once per session and input."""
+    return stored(spark, folder, "daily_levels", ("observations",),
+                  lambda: rollup.daily_levels(rollup.daily_full_tid(facts(spark, folder))))
 
 
 def active_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +62,14 @@ def _scores_by_level(spark: SparkSession, scored: DataFrame, output: str,
     """
     staged = os.path.join(output, "_scored")
     write_table(scored, staged, partition_by=["level"])
-    stored = spark.read.parquet(staged)
-    present = {r["level"] for r in stored.select("level").distinct().collect()}
-    cols = [c for c in scored.columns]
+    written = spark.read.parquet(staged)
+    present = {r["level"] for r in written.select("level").distinct().collect()}
+    cols = list(scored.columns)
     for lv in LEVELS:
-        part = stored.where(F.col("level") == lv).select(*cols)
+        part = written.where(F.col("level") == lv).select(*cols)
         if lv in present or write_empty:
             write_table(part, os.path.join(output, f"anomalies_{lv}"))
-    return stored.select(*cols)
+    return written.select(*cols)
 
 
 def house_scores(spark: SparkSession, folder: str, output: str | None = None,
@@ -99,13 +98,15 @@ def weekday_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagged per-house rows of all levels, checkpointed: every report reads them."""
-    scored = scoring.house_scores(daily_levels(spark, folder))
-    return A.anomaly_records(scored).checkpoint()
+    """Flagged per-house rows of all levels, stored once: every per-house report reads them."""
+    return stored(spark, folder, "anomaly_records", ("observations",),
+                  lambda: A.anomaly_records(scoring.house_scores(daily_levels(spark, folder))))
 
 
 def _flagged_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.pooled_scores(daily_levels(spark, folder))
+    """Pooled scores (all rows), stored once: every pooled report reads them."""
+    return stored(spark, folder, "pooled_scores", ("observations",),
+                  lambda: scoring.pooled_scores(daily_levels(spark, folder)))
 
 
 def anomaly_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +164,7 @@ def top_pooled_codes(spark: SparkSession, folder: str, limit: int = 30) -> DataF
 
 def level_summary(spark: SparkSession, folder: str) -> DataFrame:
     levels = daily_levels(spark, folder)
-    return A.level_summary(scoring.pooled_scores(levels), scoring.pooled_baseline(levels))
+    return A.level_summary(_flagged_pooled(spark, folder), scoring.pooled_baseline(levels))
 
 
 def _write_report(spark: SparkSession, report: DataFrame, output: str | None,
@@ -184,6 +185,6 @@ def pooled_summary(spark: SparkSession, folder: str, output: str | None = None,
                    run_time: datetime | None = None) -> DataFrame:
     """Build the pooled report, write it as one JSON document and return it."""
     levels = daily_levels(spark, folder)
-    scored = scoring.pooled_scores(levels).checkpoint()
-    report = reports.pooled_summary(scored, scoring.pooled_baseline(levels), run_time)
+    report = reports.pooled_summary(_flagged_pooled(spark, folder),
+                                    scoring.pooled_baseline(levels), run_time)
     return _write_report(spark, report, output, "pooled_summary")

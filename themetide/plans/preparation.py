@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.operators import deliveries, profiling, rollup, taxonomy, validation
+from themetide.plans.stored import stored
 from themetide.session import fresh_folder
 from themetide.sources import feed
 from themetide.sources.tables import (read_observation_lines, read_observations, read_taxonomy,
@@ -57,11 +58,17 @@ def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- validated facts
 
-def facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated fact table, computed (not stored)."""
+def computed_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated fact table as a plan over the raw observations (not stored)."""
     return validation.validated_raw(current_rows(spark, folder))
 
 
+def facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated fact table, written once per session and input and then reused."""
+    return stored(spark, folder, "validated_raw", ("observations",),
+                  lambda: computed_facts(spark, folder))
+
+
 def lookup(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.taxonomy_lookup(taxonomy.taxonomy_codes(read_taxonomy(spark, folder)))
 
@@ -77,13 +84,13 @@ def validated_raw(spark: SparkSession, folder: str, output: str | None = None,
     """
     root = _out(spark, output, "validated")
     path = os.path.join(root, "validated_raw")
-    write_table(facts(spark, folder), path, compression)
-    stored = spark.read.parquet(path)
-    write_table(validation.invalid_codes(stored), os.path.join(root, "invalid_codes"))
-    write_table(profiling.null_profile(stored), os.path.join(root, "null_profile"))
-    write_table(taxonomy.taxonomy_coverage(stored, lookup(spark, folder)),
+    write_table(computed_facts(spark, folder), path, compression)
+    written = spark.read.parquet(path)
+    write_table(validation.invalid_codes(written), os.path.join(root, "invalid_codes"))
+    write_table(profiling.null_profile(written), os.path.join(root, "null_profile"))
+    write_table(taxonomy.taxonomy_coverage(written, lookup(spark, folder)),
                 os.path.join(root, "taxonomy_coverage"))
-    return stored
+    return written
 
 
 def split_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +256,7 @@ def prepare(spark: SparkSession, folder: str, output: str, compression: str = "s
         paths[name] = write_table(df, os.path.join(output, name), codec)
         return paths[name]
 
-    put("validated_raw", facts(spark, folder), compression)
+    put("validated_raw", computed_facts(spark, folder), compression)
     stored = spark.read.parquet(paths["validated_raw"])
     put("invalid_codes", validation.invalid_codes(stored))
     put("null_profile", profiling.null_profile(stored))
