@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -207,3 +207,63 @@ def quality_table(spark: SparkSession, root: str) -> DataFrame:
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in
                    ("rows", "missing_codes", "malformed_codes", "bad_dates", "repeated_rows",
                     "late_rows")]))
+
+
+def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
+                          delay_days: int = LATE_DAYS) -> None:
+    """Early daily totals: count each id's first landing unless it lands too late.
+
+    Deliveries are taken in landing order; a micro-batch may hold several
+    landing days. The watermark of a landing day is the latest sitting date
+    seen on all earlier landing days (earlier batches and earlier days of this
+    batch), minus ``delay_days``. Only an id's first landing counts (ties at
+    its first landing time broken as in ``current_observations``); counted
+    rows dated before the watermark are dropped.
+    """
+    spark = batch.sparkSession
+    rows = (batch.select(*ROW_COLUMNS)
+            .withColumn("landing_date", F.to_date("loaded_at"))
+            .withColumn("date", sitting_date("year", "mon", "day")))
+    state_path = os.path.join(root, "watermark_state")
+    seen_path = os.path.join(root, "seen_ids")
+    prior = _read_before(spark, state_path, epoch, "max_date date")
+    prior_max = prior.agg(F.max("max_date")).scalar()
+    days = rows.groupBy("landing_date").agg(F.max("date").alias("day_max"))
+    earlier = Window.orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = days.select(
+        "landing_date",
+        F.date_sub(F.greatest(F.max("day_max").over(earlier), prior_max), delay_days)
+        .alias("watermark"))
+    order = [F.col("loaded_at").asc_nulls_last()] + [
+        F.col(c).desc_nulls_last() for c in ("tot", "tid", "filename", "house", "year", "mon",
+                                             "day")]
+    first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
+             .where(F.col("_r") == 1).drop("_r"))
+    ids = bounded_broadcast(first.select("id"))
+    seen = _read_before(spark, seen_path, epoch, "id long").join(ids, "id", "left_semi")
+    fresh = first.join(seen, "id", "left_anti")
+    counted = (fresh.where(F.col("date").isNotNull())
+               .join(bounded_broadcast(marks), "landing_date")
+               .where(F.col("watermark").isNull() | (F.col("date") >= F.col("watermark"))))
+    totals = (counted.groupBy("date", "house")
+              .agg(F.sum(F.coalesce("tot", F.lit(0))).alias("total_count"),
+                   F.count("*").alias("rows")))
+    _write_epoch(totals, os.path.join(root, "early_totals"), epoch)
+    _write_epoch(fresh.select("id"), seen_path, epoch)
+    _write_epoch(days.agg(F.max("day_max").alias("max_date")), state_path, epoch)
+
+
+def start_watermarked_totals(stream: DataFrame, root: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, epoch: apply_watermark_batch(df, epoch, root))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def watermarked_totals_table(spark: SparkSession, root: str) -> DataFrame:
+    t = spark.read.parquet(os.path.join(root, "early_totals"))
+    return (t.groupBy("date", "house")
+            .agg(F.sum("total_count").cast("bigint").alias("total_count"),
+                 F.sum("rows").cast("bigint").alias("rows")))
