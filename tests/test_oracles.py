@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows DuckDB computes from it."""
+"""Every query with expected-result SQL returns exactly the rows DuckDB computes from it."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ CASES = ([(preparation, name, sql) for name, sql in preparation_sql.ORACLES.item
 
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, sub, module, name, sql):
+def test_matches_expected_sql(spark, data_dir, sub, module, name, sql):
     path = os.path.join(data_dir, sub)
     if not os.path.isdir(path):
         pytest.skip(f"no {sub} folder")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the detection queries in ``detection``.
+"""Expected-result SQL (DuckDB dialect) for the detection queries in ``detection``.
 
 Baselines use ``avg``, ``stddev_samp`` and ``quantile_cont``; flags are decided
 on exact 128-bit integer moments, as the Spark plans do with decimals.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation queries.
+"""Expected-result SQL (DuckDB dialect) for the preparation queries.
 
 Each constant states, over views named ``observations``, ``observation_lines``
 and ``taxonomy``, what the query of the same name in ``preparation`` returns.
