@@ -36,9 +36,11 @@ def test_approx_median_rank_error(facts):
     assert sum(v > got for v in vals) <= n / 2 + 0.01 * n
 
 
-def test_exact_quartiles_match_brute_force(spark, facts):
-    got = {r["column"]: r for r in exact_quantiles(facts, ["id", "tot"], [0.25, 0.5, 0.75],
-                                                   rows_per_range=500).collect()}
+@pytest.mark.parametrize("max_counted_values", [0, 100_000])
+def test_exact_quartiles_match_brute_force(spark, facts, max_counted_values):
+    got = {r["column"]: r for r in exact_quantiles(
+        facts, ["id", "tot"], [0.25, 0.5, 0.75], rows_per_range=500,
+        max_counted_values=max_counted_values).collect()}
     for c in ("id", "tot"):
         vals = sorted(r[c] for r in facts.where(F.col(c).isNotNull()).select(c).collect())
         for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):

@@ -35,11 +35,16 @@ def current_observations(observations: DataFrame) -> DataFrame:
 
 
 def delivery_changes(observations: DataFrame) -> DataFrame:
-    """Ids delivered more than once: landings, first and last landing, and changed counts."""
+    """Ids delivered more than once: landings, first and last landing, and changed counts.
+
+    One aggregation per id; the per-id sets of landing times and counts are
+    as small as the id's number of deliveries, so no distinct-count expansion
+    of the rows is needed.
+    """
     return (observations.groupBy("id")
-            .agg(F.count_distinct("loaded_at").alias("deliveries"),
+            .agg(F.size(F.collect_set("loaded_at")).cast("bigint").alias("deliveries"),
                  F.min("loaded_at").alias("first_loaded_at"),
                  F.max("loaded_at").alias("last_loaded_at"),
-                 F.count_distinct("tot").alias("tot_values"))
+                 F.size(F.collect_set("tot")).cast("bigint").alias("tot_values"))
             .where(F.col("deliveries") >= 2)
             .withColumn("changed", F.col("tot_values") > 1))

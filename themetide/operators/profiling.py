@@ -90,13 +90,24 @@ def house_distribution(validated: DataFrame) -> DataFrame:
 
 
 def level_profile(validated: DataFrame) -> DataFrame:
-    """Facts reaching each level and distinct segment values at that level."""
-    aggs = []
-    for s in LEVELS:
-        aggs += [F.count(s).alias(f"_n_{s}"), F.count_distinct(s).alias(f"_u_{s}")]
-    wide = validated.agg(*aggs)
-    return _long(wide, [F.struct(F.lit(s).alias("level"), F.col(f"_n_{s}").alias("non_null"),
-                                 F.col(f"_u_{s}").alias("unique_segments")) for s in LEVELS])
+    """Facts reaching each level and distinct segment values at that level.
+
+    Each fact is unpivoted into its (level, segment) pairs and counted per
+    pair first; partial aggregation collapses the pairs on every task, since
+    segment values are few, so only a small table is shuffled and no
+    distinct-count expansion of the facts is needed.
+    """
+    pairs = validated.select(F.inline(F.array(*[
+        F.struct(F.lit(s).alias("level"), F.col(s).alias("segment")) for s in LEVELS])))
+    per_segment = (pairs.where(F.col("segment").isNotNull())
+                   .groupBy("level", "segment").agg(F.count("*").alias("n")))
+    per_level = per_segment.groupBy("level").agg(
+        F.sum("n").cast("bigint").alias("non_null"),
+        F.count("*").alias("unique_segments"))
+    all_levels = validated.sparkSession.createDataFrame([(s,) for s in LEVELS], "level string")
+    return all_levels.join(per_level, "level", "left").select(
+        "level", F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce("unique_segments", F.lit(0)).cast("bigint").alias("unique_segments"))
 
 
 def _describe(df: DataFrame, columns, quartiles) -> DataFrame:

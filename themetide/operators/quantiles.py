@@ -1,11 +1,13 @@
 """Exact quantiles without gathering a column into one task.
 
-The values are range-partitioned (Spark samples the bounds), so partition
-``i`` holds the i-th slice of the sorted column. A small per-partition count
-table gives each partition's starting rank; only the partitions that contain a
-wanted rank are then sorted internally to read off the order statistics.
-Every step is bounded by the size of one range partition, which is sized
-from the row count.
+A column with few distinct values (checked with a HyperLogLog estimate) is
+summarised by Spark's exact ``percentile`` aggregate, whose buffer holds one
+counter per distinct value. Any other column is range-partitioned (Spark
+samples the bounds), so partition ``i`` holds the i-th slice of the sorted
+column; a small per-partition count table gives each partition's starting
+rank, and only the partitions that contain a wanted rank are sorted internally
+to read off the order statistics. Every step is bounded either by the
+distinct-value limit or by the size of one range partition.
 """
 
 from __future__ import annotations
@@ -15,14 +17,20 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from themetide.session import fresh_folder
+
 ROWS_PER_RANGE = 2_000_000
 """Target rows per range partition; bounds the rows any one task sorts."""
 
+MAX_COUNTED_VALUES = 100_000
+"""Largest estimated number of distinct values summarised by one ``percentile`` buffer."""
+
 NAMES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                    rows_per_range: int = ROWS_PER_RANGE,
+                    max_counted_values: int = MAX_COUNTED_VALUES) -> DataFrame:
     """One row per column with the linearly interpolated quantiles (position p*(n-1)).
 
     Output columns are ``column`` and one double per probability, named
@@ -30,15 +38,41 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     Columns with no non-null value get nulls.
     """
     names = [NAMES.get(p, f"p{p}") for p in probs]
+    spark = df.sparkSession
+    distinct = df.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in columns]).first()
+    small = [c for c in columns if distinct[c] <= max_counted_values]
+    large = [c for c in columns if c not in small]
+    parts = []
+    if small:
+        agg = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c)
+                       for c in small])
+        parts.append(agg.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"),
+                     *[F.get(c, i).alias(n) for i, n in enumerate(names)])
+            for c in small]))))
+    if large:
+        parts.append(_ranked_quantiles(df, large, probs, names, rows_per_range))
+    all_cols = spark.createDataFrame([(c,) for c in columns], "column string")
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    return all_cols.join(found, "column", "left")
+
+
+def _ranked_quantiles(df: DataFrame, columns: list[str], probs: list[float], names: list[str],
+                      rows_per_range: int) -> DataFrame:
+    spark = df.sparkSession
     long = (df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
         for c in columns])))
         .where(F.col("value").isNotNull()))
     total = long.count()
     parts_n = max(1, math.ceil(total / rows_per_range))
-    ranged = (long.repartitionByRange(parts_n, "column", "value")
-              .withColumn("pid", F.spark_partition_id())
-              .checkpoint())
+    staged = fresh_folder(spark, "ranked")
+    (long.repartitionByRange(parts_n, "column", "value")
+     .withColumn("pid", F.spark_partition_id())
+     .write.parquet(staged))
+    ranged = spark.read.parquet(staged)
     counts = ranged.groupBy("column", "pid").agg(F.count("*").alias("cnt"))
     before = Window.partitionBy("column").orderBy("pid").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -63,8 +97,5 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
               .groupBy("column", "q", "pos")
               .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
     interp = F.col("lo") + (F.col("pos") - F.floor("pos")) * (F.col("hi") - F.col("lo"))
-    result = picked.groupBy("column").agg(
+    return picked.groupBy("column").agg(
         *[F.max(F.when(F.col("q") == i, interp)).alias(name) for i, name in enumerate(names)])
-    spark = df.sparkSession
-    all_cols = spark.createDataFrame([(c,) for c in columns], "column string")
-    return all_cols.join(result, "column", "left")
