@@ -22,7 +22,7 @@ from themetide.session import fresh_folder
 ROWS_PER_RANGE = 2_000_000
 """Target rows per range partition; bounds the rows any one task sorts."""
 
-MAX_COUNTED_VALUES = 100_000
+MAX_COUNTED_VALUES = 1_000_000
 """Largest estimated number of distinct values summarised by one ``percentile`` buffer."""
 
 NAMES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from themetide.functions.codes import (NULL_TOKENS, clean_code, code_depth, code_segments,
                                        invalid_reason)
 from themetide.functions.dates import month_number, sitting_date
-from themetide.schemas import LEVELS, VALIDATED_COLUMNS
 
 
 def validated_raw(current: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
@@ -53,11 +52,3 @@ def invalid_codes(validated: DataFrame) -> DataFrame:
 def invalid_code_sample(validated: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` invalid facts with the smallest ids (a top-k, not a full sort)."""
     return invalid_codes(validated).orderBy("id").limit(limit)
-
-
-def validated_columns() -> tuple[str, ...]:
-    return VALIDATED_COLUMNS
-
-
-__all__ = ["validated_raw", "split_hierarchy", "assemble_date", "invalid_codes",
-           "invalid_code_sample", "LEVELS"]
