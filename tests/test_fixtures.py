@@ -204,3 +204,36 @@ def test_empty_input_keeps_schemas(spark):
     assert (totals["total_anomalies"], totals["unique_dates_with_anomalies"]) == (0, 0)
     assert A.top_anomalies(records).count() == 0
     assert scoring.pooled_scores(levels).columns[-1] == "day_of_week"
+
+
+def test_csv_round_trip(spark, tmp_path):
+    from themetide.sources.tables import read_observations_csv, read_taxonomy_csv
+    rows = [(1, "Commons", 2001, "apr", 2, "QA:01", 3), (2, "Lords", 2001, "feb", 30, "NULL", None),
+            (3, "Commons", 2002, "dec", 1, "", 5)]
+    src = obs(spark, rows).drop("loaded_at")
+    out = str(tmp_path / "obs_csv")
+    src.write.option("header", True).csv(out)
+    back = read_observations_csv(spark, out)
+    v = {r["id"]: r for r in validation.validated_raw(back).collect()}
+    assert v[1]["s2"] == "01" and v[1]["date"] == dt.date(2001, 4, 2)
+    assert v[2]["tid"] is None and v[2]["tot"] is None and v[2]["date"] is None
+    assert v[3]["tid"] is None
+    tax_out = str(tmp_path / "tax_csv")
+    spark.createDataFrame([("QA", "01", None, None, None, "first"),
+                           ("QA", "01", None, None, None, "second")],
+                          "s1 string, s2 string, s3 string, s4 string, s5 string, "
+                          "thematicheading string").coalesce(1).write.option("header", True).csv(tax_out)
+    lookup = taxonomy.taxonomy_lookup(taxonomy.taxonomy_codes(read_taxonomy_csv(spark, tax_out)))
+    assert [(r["tid"], r["thematicheading"]) for r in lookup.collect()] == [("QA:01", "second")]
+
+
+def test_report_from_written_level_tables(spark, data_dir, tmp_path):
+    import os
+    from themetide.plans import detection
+    folder = os.path.join(data_dir, "sf0.001")
+    scores = str(tmp_path / "scores")
+    detection.house_scores(spark, folder, scores)
+    direct = detection.house_summary(spark, folder, str(tmp_path / "a"), dt.datetime(2001, 1, 1))
+    again = detection.house_summary_from_scores(spark, scores, str(tmp_path / "b"),
+                                                dt.datetime(2001, 1, 1))
+    assert direct.collect() == again.collect()

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from themetide.operators import anomalies as A
 from themetide.operators import reports, rollup, scoring
 from themetide.plans.preparation import facts
-from themetide.plans.stored import stored
+from themetide.plans.stored import concurrently, stored
 from themetide.schemas import LEVELS
 from themetide.session import fresh_folder
-from themetide.sources.tables import write_table
+from themetide.sources.tables import read_level, write_table
 
 HOUSE_COLUMNS = ("level", "date", "house", "tid", "count", "mean", "std_dev", "median",
                  "percentile_95", "z_score", "is_anomaly")
+SCORE_SCHEMA = ("level string, date date, house string, tid string, count bigint, mean double, "
+                "std_dev double, median double, percentile_95 double, z_score double, "
+                "is_anomaly boolean")
 POOLED_COLUMNS = ("level", "date", "house", "tid", "count", "mean_count", "std_count",
                   "median_count", "p95_count", "z_score", "is_anomaly", "day_of_week")
 
@@ -65,10 +68,10 @@ def _scores_by_level(spark: SparkSession, scored: DataFrame, output: str,
     written = spark.read.parquet(staged)
     present = {r["level"] for r in written.select("level").distinct().collect()}
     cols = list(scored.columns)
-    for lv in LEVELS:
-        part = written.where(F.col("level") == lv).select(*cols)
-        if lv in present or write_empty:
-            write_table(part, os.path.join(output, f"anomalies_{lv}"))
+    concurrently([
+        lambda lv=lv: write_table(written.where(F.col("level") == lv).select(*cols),
+                                  os.path.join(output, f"anomalies_{lv}"))
+        for lv in LEVELS if lv in present or write_empty])
     return written.select(*cols)
 
 
@@ -188,3 +191,25 @@ def pooled_summary(spark: SparkSession, folder: str, output: str | None = None,
     report = reports.pooled_summary(_flagged_pooled(spark, folder),
                                     scoring.pooled_baseline(levels), run_time)
     return _write_report(spark, report, output, "pooled_summary")
+
+
+def written_scores(spark: SparkSession, scores_folder: str) -> DataFrame | None:
+    """Union of the ``anomalies_s1..s5`` tables a scoring job wrote; missing levels are skipped."""
+    tables = [t for t in (read_level(spark, scores_folder, f"anomalies_{lv}") for lv in LEVELS)
+              if t is not None]
+    if not tables:
+        return None
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
+def house_summary_from_scores(spark: SparkSession, scores_folder: str, output: str,
+                              run_time: datetime | None = None) -> DataFrame:
+    """Build the per-house report from stored per-house score tables (as a separate step)."""
+    scores = written_scores(spark, scores_folder)
+    if scores is None:
+        scores = spark.createDataFrame([], SCORE_SCHEMA)
+    report = reports.house_summary(A.anomaly_records(scores), run_time)
+    return _write_report(spark, report, output, "house_summary")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.operators import deliveries, profiling, rollup, taxonomy, validation
-from themetide.plans.stored import stored
+from themetide.plans.stored import concurrently, stored
 from themetide.session import fresh_folder
 from themetide.sources import feed
 from themetide.sources.tables import (read_observation_lines, read_observations, read_taxonomy,
@@ -258,20 +258,26 @@ def prepare(spark: SparkSession, folder: str, output: str, compression: str = "s
 
     put("validated_raw", facts(spark, folder), compression)
     stored = spark.read.parquet(paths["validated_raw"])
-    put("invalid_codes", validation.invalid_codes(stored))
-    put("null_profile", profiling.null_profile(stored))
-    put("calendar_profile", profiling.calendar_profile(stored))
-    put("code_profile", profiling.code_profile(stored))
-    put("measure_profile", profiling.measure_profile(stored))
-    put("house_distribution", profiling.house_distribution(stored))
-    put("level_profile", profiling.level_profile(stored))
-    put("taxonomy_coverage", taxonomy.taxonomy_coverage(stored, lookup(spark, folder)))
-    put("daily_full_tid", rollup.daily_full_tid(stored), compression)
-    full = spark.read.parquet(paths["daily_full_tid"])
-    put("daily_levels", rollup.daily_levels(full), compression)
-    levels = spark.read.parquet(paths["daily_levels"])
-    for k in range(1, 6):
-        put(f"daily_s{k}", rollup.daily_level(levels, k), compression)
+
+    def rollups() -> None:
+        put("daily_full_tid", rollup.daily_full_tid(stored), compression)
+        full = spark.read.parquet(paths["daily_full_tid"])
+        put("daily_levels", rollup.daily_levels(full), compression)
+        levels = spark.read.parquet(paths["daily_levels"])
+        concurrently([lambda k=k: put(f"daily_s{k}", rollup.daily_level(levels, k), compression)
+                      for k in range(1, 6)])
+
+    reports = {
+        "invalid_codes": lambda: validation.invalid_codes(stored),
+        "null_profile": lambda: profiling.null_profile(stored),
+        "calendar_profile": lambda: profiling.calendar_profile(stored),
+        "code_profile": lambda: profiling.code_profile(stored),
+        "measure_profile": lambda: profiling.measure_profile(stored),
+        "house_distribution": lambda: profiling.house_distribution(stored),
+        "level_profile": lambda: profiling.level_profile(stored),
+        "taxonomy_coverage": lambda: taxonomy.taxonomy_coverage(stored, lookup(spark, folder)),
+    }
+    concurrently([rollups] + [lambda n=n, f=f: put(n, f()) for n, f in reports.items()])
     return paths
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +57,15 @@ def stored(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]
         path = write_table(build(), fresh_folder(spark, label))
         _WRITTEN[key] = path
     return spark.read.parquet(path)
+
+
+def concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark jobs from a few driver threads and return their results.
+
+    Small jobs (reports, per-level writes) each use a handful of tasks; submitting
+    them together lets the scheduler fill the cluster instead of running them
+    one after another. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -11,6 +11,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from themetide import schemas
 
@@ -43,6 +44,35 @@ def read_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     return read_declared(spark, table_path(folder, "taxonomy"), schemas.TAXONOMY)
 
 
+def read_observations_csv(spark: SparkSession, path: str, null_token: str = "NULL"
+                          ) -> DataFrame:
+    """Read observation CSV files (with a header) against the declared schema.
+
+    No type inference: the header is checked against the schema's names and
+    the ``null_token`` spelling (and empty fields) read as null. Codes spelt
+    ``NULL`` are nulled again by the validation step in any case.
+    """
+    fields = [f for f in schemas.OBSERVATIONS.fields if f.name in schemas.OBSERVATION_COLUMNS]
+    schema = T.StructType(fields)
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("nullValue", null_token).option("mode", "PERMISSIVE").csv(path)
+            .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+
+
+def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headings CSV file (header ``s1..s5,thematicheading``) with every segment as text.
+
+    Segments stay strings, so ``01`` keeps its zero. ``line_no`` is an ordinal
+    that increases with the position in the file (Spark reads a file's splits
+    in order), which is all "the later line wins" needs; it is not contiguous.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in
+                         (*schemas.LEVELS, "thematicheading")])
+    df = spark.read.schema(text).option("header", True).csv(path)
+    return df.select(F.monotonically_increasing_id().alias("line_no"), *schemas.LEVELS,
+                     "thematicheading")
+
+
 def read_level(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read one written table; ``None`` when it does not exist (a skipped level)."""
     try:
