@@ -23,15 +23,19 @@ def current_observations(observations: DataFrame) -> DataFrame:
     code point. The result does not depend on row order, identical repeats
     count once, and adding older deliveries of an id changes nothing.
 
-    Plan: one shuffle on ``id`` and a sort within each partition, then the
-    first row of each id is kept. Ids are near-unique, so no partition holds a
-    hot key, and no aggregation buffer has to hold whole rows.
+    Plan: one shuffle on ``id``; within each id the greatest
+    ``(loaded_at, tot, tid, ...)`` struct is found by a window maximum (the
+    partition is sorted on ``id`` alone), rows equal to it are kept, and
+    identical copies are merged by a distinct that reuses the ``id``
+    partitioning, so no second shuffle and no map-side pre-sort are planned.
+    Ids are near-unique, so no partition holds a hot key.
     """
-    order = [F.col(c).desc_nulls_last() for c in ("loaded_at", *TIE_ORDER)]
-    latest = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    return (observations.withColumn("_rank", latest)
-            .where(F.col("_rank") == 1)
-            .select("id", "filename", "house", "year", "mon", "day", "tid", "tot", "loaded_at"))
+    key = F.struct(F.col("loaded_at"), *[F.col(c) for c in TIE_ORDER])
+    latest = F.max(key).over(Window.partitionBy("id"))
+    return (observations.withColumn("_key", key).withColumn("_latest", latest)
+            .where(F.col("_key") == F.col("_latest"))
+            .select("id", "filename", "house", "year", "mon", "day", "tid", "tot", "loaded_at")
+            .distinct())
 
 
 def delivery_changes(observations: DataFrame) -> DataFrame:
