@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from themetide.operators import anomalies as A
 from themetide.operators import reports, rollup, scoring
-from themetide.plans.preparation import facts
+from themetide.plans.preparation import levels_table
 from themetide.plans.stored import concurrently, stored
 from themetide.schemas import LEVELS
 from themetide.session import fresh_folder
@@ -33,8 +33,7 @@ POOLED_COLUMNS = ("level", "date", "house", "tid", "count", "mean_count", "std_c
 
 def daily_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Levels 1..5 of the daily rollup as one long table, stored once per session and input."""
-    return stored(spark, folder, "daily_levels", ("observations",),
-                  lambda: rollup.daily_levels(rollup.daily_full_tid(facts(spark, folder))))
+    return levels_table(spark, folder)
 
 
 def active_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,23 +209,31 @@ def taxonomy_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------------- rollups
 
-def _write_level(spark, levels: DataFrame, k: int, output: str | None) -> DataFrame:
-    path = _out(spark, output, f"daily_s{k}")
-    write_table(rollup.daily_level(levels, k), path)
-    return spark.read.parquet(path)
+def full_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily full-code rollup, stored once per session and input."""
+    return stored(spark, folder, "daily_full_tid", ("observations",),
+                  lambda: rollup.daily_full_tid(facts(spark, folder)))
+
+
+def levels_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels 1..5 of the daily rollup as one long table, summed from the stored
+    full-code rollup and stored once per session and input."""
+    return stored(spark, folder, "daily_levels", ("observations",),
+                  lambda: rollup.daily_levels(full_table(spark, folder)))
 
 
 def daily_full_tid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return the daily full-code rollup."""
     path = _out(spark, output, "daily_full_tid")
-    write_table(rollup.daily_full_tid(facts(spark, folder)), path)
+    write_table(full_table(spark, folder), path)
     return spark.read.parquet(path)
 
 
 def _daily_sk(k: int):
     def job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-        full = rollup.daily_full_tid(facts(spark, folder))
-        return _write_level(spark, rollup.daily_levels(full), k, output)
+        path = _out(spark, output, f"daily_s{k}")
+        write_table(rollup.daily_level(levels_table(spark, folder), k), path)
+        return spark.read.parquet(path)
     job.__name__ = f"daily_s{k}"
     job.__doc__ = f"Write and return the level-{k} daily rollup (date, house, s1..s{k})."
     return job
@@ -247,8 +255,9 @@ def prepare(spark: SparkSession, folder: str, output: str, compression: str = "s
     calendar, code, measure, house and level profiles) and the taxonomy
     coverage report; write ``daily_full_tid`` and ``daily_s1..daily_s5``.
     Every write overwrites, so a rerun after a stop leaves no duplicates.
-    The level tables come from the stored full-code table, which is itself
-    summed from the stored facts: the raw rows are scanned once.
+    The level tables are summed from the full-code table, which is summed
+    from the validated facts; each is computed once per session and input
+    (see ``stored``), so the raw rows are merged once.
     """
     paths: dict[str, str] = {}
 
@@ -257,25 +266,24 @@ def prepare(spark: SparkSession, folder: str, output: str, compression: str = "s
         return paths[name]
 
     put("validated_raw", facts(spark, folder), compression)
-    stored = spark.read.parquet(paths["validated_raw"])
+    validated = spark.read.parquet(paths["validated_raw"])
 
     def rollups() -> None:
-        put("daily_full_tid", rollup.daily_full_tid(stored), compression)
-        full = spark.read.parquet(paths["daily_full_tid"])
-        put("daily_levels", rollup.daily_levels(full), compression)
+        put("daily_full_tid", full_table(spark, folder), compression)
+        put("daily_levels", levels_table(spark, folder), compression)
         levels = spark.read.parquet(paths["daily_levels"])
         concurrently([lambda k=k: put(f"daily_s{k}", rollup.daily_level(levels, k), compression)
                       for k in range(1, 6)])
 
     reports = {
-        "invalid_codes": lambda: validation.invalid_codes(stored),
-        "null_profile": lambda: profiling.null_profile(stored),
-        "calendar_profile": lambda: profiling.calendar_profile(stored),
-        "code_profile": lambda: profiling.code_profile(stored),
-        "measure_profile": lambda: profiling.measure_profile(stored),
-        "house_distribution": lambda: profiling.house_distribution(stored),
-        "level_profile": lambda: profiling.level_profile(stored),
-        "taxonomy_coverage": lambda: taxonomy.taxonomy_coverage(stored, lookup(spark, folder)),
+        "invalid_codes": lambda: validation.invalid_codes(validated),
+        "null_profile": lambda: profiling.null_profile(validated),
+        "calendar_profile": lambda: profiling.calendar_profile(validated),
+        "code_profile": lambda: profiling.code_profile(validated),
+        "measure_profile": lambda: profiling.measure_profile(validated),
+        "house_distribution": lambda: profiling.house_distribution(validated),
+        "level_profile": lambda: profiling.level_profile(validated),
+        "taxonomy_coverage": lambda: taxonomy.taxonomy_coverage(validated, lookup(spark, folder)),
     }
     concurrently([rollups] + [lambda n=n, f=f: put(n, f()) for n, f in reports.items()])
     return paths
