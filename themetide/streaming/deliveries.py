@@ -58,7 +58,7 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 def _read_before(spark: SparkSession, path: str, epoch: int, schema) -> DataFrame:
     """Rows of epochs before ``epoch``; an empty frame before the first batch."""
-    if not os.path.exists(path) and not _exists(spark, path):
+    if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).where(F.col("epoch") < epoch).drop("epoch")
 
