@@ -34,16 +34,17 @@ def daily_full_tid(validated: DataFrame) -> DataFrame:
             .select("date", "house", "tid", *code_segments("tid"), "total_count"))
 
 
-def level_prefixes(full: DataFrame) -> DataFrame:
-    """One row per full-code row and level it reaches: ``level``, ``tid`` = s1..sk joined."""
+def level_prefixes(full: DataFrame, measures: tuple[str, ...] = ("total_count",)) -> DataFrame:
+    """One row per full-code row and level it reaches: ``level``, ``tid`` = s1..sk joined,
+    and the row's ``measures``."""
     prefixes = F.array(*[
         F.when(F.col(s).isNotNull(), F.struct(F.lit(s).alias("level"),
                                               prefix_code(k).alias("tid")))
         for k, s in enumerate(LEVELS, start=1)])
-    return (full.select("date", "house", "total_count",
+    return (full.select("date", "house", *measures,
                         F.explode(F.filter(prefixes, lambda p: p.isNotNull())).alias("_p"))
             .select(F.col("_p.level").alias("level"), "date", "house",
-                    F.col("_p.tid").alias("tid"), "total_count"))
+                    F.col("_p.tid").alias("tid"), *measures))
 
 
 def daily_levels(full: DataFrame) -> DataFrame:

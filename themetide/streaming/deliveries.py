@@ -114,24 +114,71 @@ def start_incremental_rollup(stream: DataFrame, root: str, checkpoint: str,
     return writer.start()
 
 
-def apply_rescore_batch(batch: DataFrame, epoch: int, root: str) -> None:
-    """Fold the batch into the rollup, then rescore from the (small) daily rollup.
+SERIES = ("level", "house", "tid")
 
-    A new or corrected day moves its series' baseline, and a date's activity
-    can move other series' baselines; scores are therefore recomputed from the
-    daily rollup, which is far smaller than the deliveries, and the stored
-    scores and per-house report are replaced.
+
+def _level_changes(changes: DataFrame) -> DataFrame:
+    """Full-code rollup changes carried to every level a code reaches."""
+    framed = changes.select("date", "house", *code_segments("tid"), "total_delta", "rows_delta")
+    return (rollup.level_prefixes(framed, ("total_delta", "rows_delta"))
+            .groupBy("level", "date", "house", "tid")
+            .agg(F.sum("total_delta").alias("total_delta"),
+                 F.sum("rows_delta").alias("rows_delta")))
+
+
+def level_table(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Levels 1..5 of the streamed daily rollup, as of batch ``upto`` (default: all)."""
+    ch = spark.read.parquet(os.path.join(root, "level_changes"))
+    if upto is not None:
+        ch = ch.where(F.col("epoch") <= upto)
+    return (ch.groupBy("level", "date", "house", "tid")
+            .agg(F.sum("total_delta").cast("bigint").alias("total_count"),
+                 F.sum("rows_delta").alias("_rows"))
+            .where(F.col("_rows") > 0).drop("_rows"))
+
+
+def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int = 10,
+                        threshold: float = 2.0) -> None:
+    """Fold the batch into the rollup and rescore only the series it touches.
+
+    A series is touched when one of its daily rows changed, or when a date
+    it has a row on became active or inactive at its level (that changes
+    which rows its baseline uses). Touched series are rescored from the
+    current level rollup and stored under this batch id, together with the
+    list of touched series; a series' current scores are those of the latest
+    batch that touched it, so a series that fell below the minimum simply has
+    none. The per-house report is rebuilt from the current scores.
     """
     from themetide.operators import anomalies, reports
-    apply_rollup_batch(batch, epoch, root)
     spark = batch.sparkSession
-    full = rollup_table(spark, root)
-    levels = rollup.daily_levels(full)
-    scores_path = os.path.join(root, "scores")
-    scored = scoring.house_scores(levels)
-    scored.write.mode("overwrite").partitionBy("level").parquet(scores_path)
-    stored = spark.read.parquet(scores_path)
-    report = reports.house_summary(anomalies.anomaly_records(stored))
+    apply_rollup_batch(batch, epoch, root)
+    changes = (spark.read.parquet(os.path.join(root, "changes"))
+               .where(F.col("epoch") == epoch).drop("epoch"))
+    _write_epoch(_level_changes(changes), os.path.join(root, "level_changes"), epoch)
+    touched = (spark.read.parquet(os.path.join(root, "level_changes"))
+               .where(F.col("epoch") == epoch).drop("epoch").persist())
+    levels = level_table(spark, root, epoch).persist()
+    day_delta = (touched.where(F.col("date").isNotNull()).groupBy("level", "date")
+                 .agg(F.sum("total_delta").alias("_delta")))
+    day_now = (levels.join(bounded_broadcast(day_delta.select("level", "date")),
+                           ["level", "date"], "left_semi")
+               .groupBy("level", "date").agg(F.sum("total_count").alias("_now")))
+    flipped = (day_delta.join(day_now, ["level", "date"], "left")
+               .select("level", "date", F.coalesce("_now", F.lit(0)).alias("_now"), "_delta")
+               .where((F.col("_now") > 0) != (F.col("_now") - F.col("_delta") > 0))
+               .select("level", "date"))
+    on_flipped = levels.join(bounded_broadcast(flipped), ["level", "date"], "left_semi")
+    series = (touched.select(*SERIES).unionByName(on_flipped.select(*SERIES))
+              .where(F.col("house").isNotNull()).distinct())
+    series = bounded_broadcast(series)
+    rows = scoring.house_series_rows(levels).join(series, list(SERIES), "left_semi")
+    scored = scoring.score(rows, scoring.HOUSE, min_rows, threshold)
+    _write_epoch(scored, os.path.join(root, "scores"), epoch)
+    _write_epoch(series, os.path.join(root, "scored_series"), epoch)
+    touched.unpersist()
+    levels.unpersist()
+    current = scores_table(spark, root)
+    report = reports.house_summary(anomalies.anomaly_records(current))
     report.coalesce(1).write.mode("overwrite").json(os.path.join(root, "report"))
 
 
@@ -144,9 +191,13 @@ def start_rescore(stream: DataFrame, root: str, checkpoint: str,
 
 
 def scores_table(spark: SparkSession, root: str) -> DataFrame:
+    """Current per-house scores: for each series, the rows of the latest batch that touched it."""
+    latest = (spark.read.parquet(os.path.join(root, "scored_series"))
+              .groupBy(*SERIES).agg(F.max("epoch").alias("epoch")))
     scores = spark.read.parquet(os.path.join(root, "scores"))
-    return scores.select("level", "date", "house", "tid", "count", "mean", "std_dev", "median",
-                         "percentile_95", "z_score", "is_anomaly")
+    return (scores.join(latest, [*SERIES, "epoch"], "left_semi")
+            .select("level", "date", "house", "tid", "count", "mean", "std_dev", "median",
+                    "percentile_95", "z_score", "is_anomaly"))
 
 
 def apply_quality_batch(batch: DataFrame, epoch: int, root: str,
