@@ -10,10 +10,14 @@ failure replaces its own output instead of adding to it.
 
 Tables under a job's ``root`` folder:
 
-* ``log``      every landed row, partitioned by ``epoch`` (the batch id);
-* ``changes``  signed changes to the daily full-code rollup: when an id's
+* ``log``            every landed row, partitioned by ``epoch`` (the batch id);
+* ``changes``        signed changes to the daily full-code rollup: when an id's
   current row changes, its old row is subtracted and its new row added;
-* ``quality``  per batch and landing day, the row and problem counts.
+* ``level_changes``  the same changes carried to levels 1..5;
+* ``scores``, ``scored_series``  rescored rows of the series each batch touched;
+* ``quality``, ``seen``  per landing day row and problem counts, and the
+  distinct rows already counted;
+* ``early_totals``, ``seen_ids``, ``watermark_state``  watermarked early totals.
 
 The current state is ``current_observations`` over the log, which does not
 depend on arrival order; the rollup is the sum of the changes per group, so
