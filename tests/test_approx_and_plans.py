@@ -79,3 +79,23 @@ def test_scan_prunes_columns(spark, data_dir):
     df = preparation.code_profile(spark, os.path.join(data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in text
+
+
+def test_profile_table_sections(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    prof = preparation.profile_table(spark, folder)
+    obs = spark.read.parquet(os.path.join(folder, "observations.parquet"))
+    got = {(r["section"], r["column"], r["metric"]): r["value"] for r in prof.collect()
+           if r["section"] != "head"}
+    assert got[("shape", None, "rows")] == str(obs.count())
+    assert got[("missing", "tid", "missing")] == str(obs.where("tid IS NULL").count())
+    assert got[("describe", "tot", "max")] == str(float(obs.agg(F.max("tot")).first()[0]))
+    assert prof.where("section = 'head'").select("position").distinct().count() == 10
+
+
+def test_command_line_prepare(spark, data_dir, tmp_path):
+    from themetide.__main__ import main
+    out = str(tmp_path / "prepared")
+    main(["prepare", os.path.join(data_dir, "sf0.001"), out])
+    written = sorted(os.listdir(out))
+    assert {"validated_raw", "daily_full_tid", "daily_s5", "taxonomy_coverage"} <= set(written)

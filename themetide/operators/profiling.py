@@ -193,15 +193,17 @@ def profile_table(df: DataFrame, n: int = 10) -> DataFrame:
     shape = table_shape(df).select(
         F.lit("shape").alias("section"), "position", "column",
         F.lit("type").alias("metric"), "type")
-    shape_rows = table_shape(df).where(F.col("position") == 1).select(
+    shape_rows = df.agg(F.count("*").alias("rows")).select(
         F.lit("shape").alias("section"), F.lit(0).alias("position"), F.lit(None).cast("string"),
         F.lit("rows").alias("metric"), F.col("rows").cast("string"))
     numeric = [f.name for f in df.schema.fields
                if isinstance(f.dataType, T.NumericType)]
     key = df.schema.fields[0].name
     head = head_rows(df, n, key)
-    head_long = head.select(
-        F.row_number().over(Window.orderBy(key)).cast("int").alias("position"),
+    numbered = head.withColumn("_position",
+                               F.row_number().over(Window.orderBy(key)).cast("int"))
+    head_long = numbered.select(
+        F.col("_position").alias("position"),
         F.explode(F.map_from_arrays(
             F.array(*[F.lit(f.name) for f in df.schema.fields]),
             F.array(*[F.col(f.name).cast("string") for f in df.schema.fields]))))
