@@ -237,3 +237,20 @@ def test_report_from_written_level_tables(spark, data_dir, tmp_path):
     again = detection.house_summary_from_scores(spark, scores, str(tmp_path / "b"),
                                                 dt.datetime(2001, 1, 1))
     assert direct.collect() == again.collect()
+
+
+def test_weekday_baseline_finds_an_unusual_monday(spark):
+    start = dt.date(2001, 1, 1)  # a Monday
+    rows, i = [], 0
+    for week in range(10):
+        for wd in range(5):
+            day = start + dt.timedelta(days=7 * week + wd)
+            count = 5 if wd == 1 or (wd == 0 and week == 9) else 1
+            rows.append((i, "Commons", day.year, day.strftime("%b").lower(), day.day, "QA", count))
+            i += 1
+    levels = levels_from(spark, rows)
+    assert scoring.house_scores(levels).where("is_anomaly").count() == 0
+    weekly = scoring.weekday_scores(levels)
+    assert weekly.count() == 50
+    flagged = weekly.where("is_anomaly").collect()
+    assert [(r["date"], r["day_of_week"]) for r in flagged] == [(dt.date(2001, 3, 5), "Monday")]
