@@ -166,3 +166,20 @@ def weekday_scores(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0
     det = replace(HOUSE, keys=HOUSE.keys + ("day_of_week",))
     return (score(rows, det, min_rows, threshold)
             .withColumn("day_of_week", weekday_name("date")))
+
+
+def house_share_by_code(levels: DataFrame) -> DataFrame:
+    """Each house's share of a code's total on a sitting day, at every level.
+
+    Shows which chamber drives a theme on a given day. The day total sums all
+    houses, a missing house included; the share is null when that total is 0.
+    The window runs over one (level, date, code) group, which holds at most
+    one row per house.
+    """
+    day = Window.partitionBy("level", "date", "tid")
+    total = F.sum("total_count").over(day)
+    return (_levels_only(levels)
+            .select("level", "date", "house", "tid", "total_count",
+                    total.cast("bigint").alias("day_total"))
+            .withColumn("share", F.try_divide(F.col("total_count").cast("double"),
+                                              F.col("day_total").cast("double"))))

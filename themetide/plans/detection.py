@@ -99,6 +99,11 @@ def weekday_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.weekday_scores(daily_levels(spark, folder))
 
 
+def house_share_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Each house's share of a code's daily total, at every level."""
+    return scoring.house_share_by_code(daily_levels(spark, folder))
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged per-house rows of all levels, stored once: every per-house report reads them."""
     return stored(spark, folder, "anomaly_records", ("observations",),

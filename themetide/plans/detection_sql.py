@@ -159,7 +159,15 @@ SELECT lv.level, coalesce(rows, 0) AS total_observations, coalesce(anomalies, 0)
        coalesce(m, 0.0) AS max_z_score_absolute
 FROM lv LEFT JOIN sc USING (level) LEFT JOIN se USING (level)"""
 
+HOUSE_SHARE_BY_CODE_SQL = f"""{BASE}
+SELECT level, date, house, tid, total_count,
+       CAST(sum(total_count) OVER (PARTITION BY level, date, tid) AS BIGINT) AS day_total,
+       CASE WHEN sum(total_count) OVER (PARTITION BY level, date, tid) = 0 THEN NULL
+            ELSE total_count / sum(total_count) OVER (PARTITION BY level, date, tid) END AS share
+FROM levels"""
+
 ORACLES = {
+    "house_share_by_code": HOUSE_SHARE_BY_CODE_SQL,
     "active_days": ACTIVE_DAYS_SQL,
     "house_baseline": HOUSE_BASELINE_SQL,
     "pooled_baseline": POOLED_BASELINE_SQL,
