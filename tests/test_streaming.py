@@ -9,6 +9,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from tests.conftest import rows_of
 from themetide.operators import rollup, validation
 from themetide.operators.deliveries import current_observations
@@ -71,3 +73,17 @@ def test_watermark_drops_late_first_landings(spark, tmp_path):
     # 2001-02-01 is more than 14 days before the 2001-03-01 seen in the first batch.
     assert got == {(dt.date(2001, 3, 1), "Commons"): (2, 1),
                    (dt.date(2001, 2, 20), "Commons"): (7, 1)}
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_snapshots_do_not_change_results(spark, tmp_path, every):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "live")
+    batches = _deliveries()
+    now = time.time() - 100
+    for i, b in enumerate(batches):
+        _land(spark, landing, f"d{i}", b, now + i)
+    S.start_rescore(S.delivery_stream(spark, landing, 1), root, os.path.join(root, "_cp"),
+                    snapshot_every=every).awaitTermination()
+    assert rows_of(S.rollup_table(spark, root, every)) == rows_of(_batch_rollup(spark, batches))
+    want = rollup.daily_levels(_batch_rollup(spark, batches))
+    assert rows_of(S.level_table(spark, root, len(batches) - 1, every)) == rows_of(want)

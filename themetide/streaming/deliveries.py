@@ -30,6 +30,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from themetide.functions.codes import NULL_TOKENS, code_is_valid, code_segments
@@ -41,6 +42,17 @@ from themetide.operators.validation import validated_raw
 from themetide.schemas import OBSERVATIONS
 
 ROW_COLUMNS = tuple(f.name for f in OBSERVATIONS.fields)
+CHANGE_SCHEMA = "date date, house string, tid string, total_delta bigint, rows_delta bigint"
+LEVEL_CHANGE_SCHEMA = ("level string, date date, house string, tid string, "
+                       "total_delta bigint, rows_delta bigint")
+SERIES_SCHEMA = "level string, house string, tid string"
+SCORE_SCHEMA = ("level string, date date, house string, tid string, count bigint, "
+                "mean double, std_dev double, median double, percentile_95 double, "
+                "z_score double, is_anomaly boolean")
+QUALITY_SCHEMA = ("landing_date date, rows bigint, missing_codes bigint, "
+                  "malformed_codes bigint, bad_dates bigint, late_rows bigint, "
+                  "repeated_rows bigint")
+EARLY_SCHEMA = "date date, house string, total_count bigint, rows bigint"
 GROUP = ("date", "house", "tid")
 LATE_DAYS = 14
 
@@ -60,11 +72,24 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
      .partitionBy("epoch").parquet(path))
 
 
+def _with_epoch(schema):
+    """The schema (a StructType or a DDL string) with the batch id column added."""
+    if isinstance(schema, T.StructType):
+        return T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    return f"{schema}, epoch bigint"
+
+
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A batch-partitioned table read with its declared schema, so a table whose batches
+    all wrote no rows (no data files yet) still reads as empty."""
+    return spark.read.schema(_with_epoch(schema)).parquet(path)
+
+
 def _read_before(spark: SparkSession, path: str, epoch: int, schema) -> DataFrame:
     """Rows of epochs before ``epoch``; an empty frame before the first batch."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("epoch") < epoch).drop("epoch")
+    return _read(spark, path, schema).where(F.col("epoch") < epoch).drop("epoch")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -74,35 +99,87 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+SNAPSHOT_EVERY = 16
+"""Every this many batches a change table is folded into a snapshot, so a batch
+reads one snapshot plus at most this many recent partitions, not the whole history."""
+
+
+def _last_snapshot(epoch: int, every: int) -> int:
+    """The latest snapshot batch before ``epoch`` (snapshots close batches every-1,
+    2*every-1, ...); -1 when there is none yet."""
+    return (epoch // every) * every - 1
+
+
+def _history_before(spark: SparkSession, root: str, name: str, epoch: int, schema,
+                    every: int = SNAPSHOT_EVERY, snap: int | None = None) -> DataFrame:
+    """Rows of table ``name`` from batches before ``epoch``: the latest snapshot (or the
+    given one) plus the partitions written since. Readers fold them (sum per key, latest
+    row per id), and a snapshot is itself such a fold, so the result is the same as
+    folding every partition."""
+    snap = _last_snapshot(epoch, every) if snap is None else snap
+    recent_path = os.path.join(root, name)
+    if not _exists(spark, recent_path):
+        return spark.createDataFrame([], schema)
+    recent = (_read(spark, recent_path, schema)
+              .where((F.col("epoch") > snap) & (F.col("epoch") < epoch)).drop("epoch"))
+    if snap < 0:
+        return recent
+    base = (_read(spark, os.path.join(root, f"{name}_snapshot"), schema)
+            .where(F.col("epoch") == snap).drop("epoch"))
+    return base.unionByName(recent)
+
+
+def _maybe_snapshot(spark: SparkSession, root: str, name: str, epoch: int, schema, fold,
+                    every: int = SNAPSHOT_EVERY) -> None:
+    """After batch ``epoch``, write the folded history when a snapshot is due."""
+    if (epoch + 1) % every == 0:
+        previous = _last_snapshot(epoch, every)
+        folded = fold(_history_before(spark, root, name, epoch + 1, schema, every, previous))
+        _write_epoch(folded, os.path.join(root, f"{name}_snapshot"), epoch)
+
+
+def _history(spark: SparkSession, root: str, name: str, every: int = SNAPSHOT_EVERY
+             ) -> DataFrame:
+    """All rows of change table ``name``: latest snapshot plus later partitions."""
+    schema = LEVEL_CHANGE_SCHEMA if name == "level_changes" else CHANGE_SCHEMA
+    latest = _read(spark, os.path.join(root, name), schema).agg(F.max("epoch")).first()[0]
+    return _history_before(spark, root, name, (latest or 0) + 1, schema, every)
+
+
+def _sum_changes(changes: DataFrame, keys) -> DataFrame:
+    return (changes.groupBy(*keys)
+            .agg(F.sum("total_delta").alias("total_delta"),
+                 F.sum("rows_delta").alias("rows_delta"))
+            .where((F.col("total_delta") != 0) | (F.col("rows_delta") != 0)))
+
+
 def _rollup_rows(current: DataFrame, sign: int) -> DataFrame:
     facts = validated_raw(current)
     return facts.select(*GROUP, (F.coalesce("tot", F.lit(0)) * sign).alias("total_delta"),
                         F.lit(sign).cast("bigint").alias("rows_delta"))
 
 
-def apply_rollup_batch(batch: DataFrame, epoch: int, root: str) -> None:
+def apply_rollup_batch(batch: DataFrame, epoch: int, root: str,
+                       every: int = SNAPSHOT_EVERY) -> None:
     """Fold one micro-batch of deliveries into the log and the rollup changes."""
     spark = batch.sparkSession
     batch = batch.select(*ROW_COLUMNS).persist()
-    log_path, changes_path = os.path.join(root, "log"), os.path.join(root, "changes")
-    earlier = _read_before(spark, log_path, epoch, OBSERVATIONS)
+    earlier = _history_before(spark, root, "log", epoch, OBSERVATIONS, every)
     touched = bounded_broadcast(batch.select("id").distinct())
     before = current_observations(earlier.join(touched, "id", "left_semi"))
     after = current_observations(earlier.join(touched, "id", "left_semi").unionByName(batch))
-    changes = _rollup_rows(before, -1).unionByName(_rollup_rows(after, 1))
-    changes = (changes.groupBy(*GROUP)
-               .agg(F.sum("total_delta").alias("total_delta"),
-                    F.sum("rows_delta").alias("rows_delta"))
-               .where((F.col("total_delta") != 0) | (F.col("rows_delta") != 0)))
-    _write_epoch(changes, changes_path, epoch)
-    _write_epoch(batch, log_path, epoch)
+    changes = _sum_changes(_rollup_rows(before, -1).unionByName(_rollup_rows(after, 1)), GROUP)
+    _write_epoch(changes, os.path.join(root, "changes"), epoch)
+    _write_epoch(batch, os.path.join(root, "log"), epoch)
     batch.unpersist()
+    _maybe_snapshot(spark, root, "log", epoch, OBSERVATIONS, current_observations, every)
+    _maybe_snapshot(spark, root, "changes", epoch, CHANGE_SCHEMA,
+                    lambda df: _sum_changes(df, GROUP), every)
 
 
-def rollup_table(spark: SparkSession, root: str) -> DataFrame:
+def rollup_table(spark: SparkSession, root: str, every: int = SNAPSHOT_EVERY) -> DataFrame:
     """The daily full-code rollup as of the last committed batch."""
-    changes = spark.read.parquet(os.path.join(root, "changes"))
-    return (changes.groupBy(*GROUP)
+    return (_history(spark, root, "changes", every).groupBy(*GROUP)
             .agg(F.sum("total_delta").cast("bigint").alias("total_count"),
                  F.sum("rows_delta").alias("_rows"))
             .where(F.col("_rows") > 0)
@@ -110,9 +187,11 @@ def rollup_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_incremental_rollup(stream: DataFrame, root: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+                             ) -> StreamingQuery:
     """Keep the daily full-code rollup under ``root`` current as deliveries land."""
-    writer = (stream.writeStream.foreachBatch(lambda df, epoch: apply_rollup_batch(df, epoch, root))
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, epoch: apply_rollup_batch(df, epoch, root, snapshot_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -130,11 +209,10 @@ def _level_changes(changes: DataFrame) -> DataFrame:
                  F.sum("rows_delta").alias("rows_delta")))
 
 
-def level_table(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """Levels 1..5 of the streamed daily rollup, as of batch ``upto`` (default: all)."""
-    ch = spark.read.parquet(os.path.join(root, "level_changes"))
-    if upto is not None:
-        ch = ch.where(F.col("epoch") <= upto)
+def level_table(spark: SparkSession, root: str, upto: int, every: int = SNAPSHOT_EVERY
+                ) -> DataFrame:
+    """Levels 1..5 of the streamed daily rollup as of batch ``upto``."""
+    ch = _history_before(spark, root, "level_changes", upto + 1, LEVEL_CHANGE_SCHEMA, every)
     return (ch.groupBy("level", "date", "house", "tid")
             .agg(F.sum("total_delta").cast("bigint").alias("total_count"),
                  F.sum("rows_delta").alias("_rows"))
@@ -142,7 +220,7 @@ def level_table(spark: SparkSession, root: str, upto: int | None = None) -> Data
 
 
 def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int = 10,
-                        threshold: float = 2.0) -> None:
+                        threshold: float = 2.0, every: int = SNAPSHOT_EVERY) -> None:
     """Fold the batch into the rollup and rescore only the series it touches.
 
     A series is touched when one of its daily rows changed, or when a date
@@ -155,13 +233,15 @@ def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int =
     """
     from themetide.operators import anomalies, reports
     spark = batch.sparkSession
-    apply_rollup_batch(batch, epoch, root)
-    changes = (spark.read.parquet(os.path.join(root, "changes"))
+    apply_rollup_batch(batch, epoch, root, every)
+    changes = (_read(spark, os.path.join(root, "changes"), CHANGE_SCHEMA)
                .where(F.col("epoch") == epoch).drop("epoch"))
     _write_epoch(_level_changes(changes), os.path.join(root, "level_changes"), epoch)
-    touched = (spark.read.parquet(os.path.join(root, "level_changes"))
+    _maybe_snapshot(spark, root, "level_changes", epoch, LEVEL_CHANGE_SCHEMA,
+                    lambda df: _sum_changes(df, ("level", "date", "house", "tid")), every)
+    touched = (_read(spark, os.path.join(root, "level_changes"), LEVEL_CHANGE_SCHEMA)
                .where(F.col("epoch") == epoch).drop("epoch").persist())
-    levels = level_table(spark, root, epoch).persist()
+    levels = level_table(spark, root, epoch, every).persist()
     day_delta = (touched.where(F.col("date").isNotNull()).groupBy("level", "date")
                  .agg(F.sum("total_delta").alias("_delta")))
     day_now = (levels.join(bounded_broadcast(day_delta.select("level", "date")),
@@ -187,8 +267,12 @@ def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int =
 
 
 def start_rescore(stream: DataFrame, root: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(lambda df, epoch: apply_rescore_batch(df, epoch, root))
+                  available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY
+                  ) -> StreamingQuery:
+    """Keep per-house scores and the report under ``root`` current as deliveries land."""
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, epoch: apply_rescore_batch(
+                  df, epoch, root, every=snapshot_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -196,9 +280,9 @@ def start_rescore(stream: DataFrame, root: str, checkpoint: str,
 
 def scores_table(spark: SparkSession, root: str) -> DataFrame:
     """Current per-house scores: for each series, the rows of the latest batch that touched it."""
-    latest = (spark.read.parquet(os.path.join(root, "scored_series"))
+    latest = (_read(spark, os.path.join(root, "scored_series"), SERIES_SCHEMA)
               .groupBy(*SERIES).agg(F.max("epoch").alias("epoch")))
-    scores = spark.read.parquet(os.path.join(root, "scores"))
+    scores = _read(spark, os.path.join(root, "scores"), SCORE_SCHEMA)
     return (scores.join(latest, [*SERIES, "epoch"], "left_semi")
             .select("level", "date", "house", "tid", "count", "mean", "std_dev", "median",
                     "percentile_95", "z_score", "is_anomaly"))
@@ -257,7 +341,7 @@ def start_landing_quality(stream: DataFrame, root: str, checkpoint: str,
 
 def quality_table(spark: SparkSession, root: str) -> DataFrame:
     """Landing-day quality counts summed over all committed batches."""
-    q = spark.read.parquet(os.path.join(root, "quality"))
+    q = _read(spark, os.path.join(root, "quality"), QUALITY_SCHEMA)
     return (q.groupBy("landing_date")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in
                    ("rows", "missing_codes", "malformed_codes", "bad_dates", "repeated_rows",
@@ -318,7 +402,7 @@ def start_watermarked_totals(stream: DataFrame, root: str, checkpoint: str,
 
 
 def watermarked_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    t = spark.read.parquet(os.path.join(root, "early_totals"))
+    t = _read(spark, os.path.join(root, "early_totals"), EARLY_SCHEMA)
     return (t.groupBy("date", "house")
             .agg(F.sum("total_count").cast("bigint").alias("total_count"),
                  F.sum("rows").cast("bigint").alias("rows")))
