@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark.sql import SparkSession
+
 from themetide.plans import detection, preparation
 from themetide.session import build_session
 
@@ -25,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder the job writes to")
     parser.add_argument("--compression", default="snappy")
     args = parser.parse_args(argv)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session()
     if args.job == "prepare":
         preparation.prepare(spark, args.folder, args.output, args.compression)
@@ -36,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
         detection.pooled_summary(spark, args.folder, os.path.join(args.output, "report"))
     else:
         preparation.csv_feed_rollup(spark, args.folder, args.output)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":
