@@ -254,3 +254,14 @@ def test_weekday_baseline_finds_an_unusual_monday(spark):
     assert weekly.count() == 50
     flagged = weekly.where("is_anomaly").collect()
     assert [(r["date"], r["day_of_week"]) for r in flagged] == [(dt.date(2001, 3, 5), "Monday")]
+
+
+def test_series_history_uses_only_earlier_days(spark):
+    levels = levels_from(spark, series_rows([1] * 10 + [11] + [1]))
+    rows = scoring.series_history(levels).orderBy("date").collect()
+    assert [r["prior_days"] for r in rows] == list(range(12))
+    assert rows[0]["prior_mean"] is None and rows[9]["z_score"] is None
+    assert rows[10]["z_score"] == pytest.approx(10.0) and rows[10]["is_anomaly"]
+    # The spike is now part of the history: 1 is well inside the widened spread.
+    assert not rows[11]["is_anomaly"]
+    assert rows[11]["prior_mean"] == pytest.approx(21 / 11)

@@ -53,3 +53,15 @@ def exceeds(x: Column, n: Column, s: Column, v: Column, threshold: float) -> Col
     lhs = dev * dev * (n - F.lit(1)).cast(EXACT) * F.lit(10 ** scale).cast(EXACT)
     rhs = F.lit(numerator).cast(EXACT) * n.cast(EXACT) * v
     return F.coalesce((v > 0) & (lhs > rhs), F.lit(False))
+
+
+def exceeds_unit(x: Column, n: Column, s: Column, threshold: float) -> Column:
+    """Exact ``|x - S/n| > threshold``: the test when the deviation is guarded to 1.0."""
+    t = Decimal(repr(float(threshold)))
+    t2 = t * t
+    scale = max(0, -t2.as_tuple().exponent)
+    numerator = int(t2.scaleb(scale))
+    dev = n.cast(EXACT) * x.cast(EXACT) - s
+    nd = n.cast(EXACT)
+    return F.coalesce((n > 0) & (dev * dev * F.lit(10 ** scale).cast(EXACT)
+                                 > F.lit(numerator).cast(EXACT) * nd * nd), F.lit(False))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themetide.functions.dates import weekday_name
-from themetide.functions.stats import EXACT, exceeds, guarded_deviation, spread
+from themetide.functions.stats import EXACT, exceeds, exceeds_unit, guarded_deviation, spread
 from themetide.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 from themetide.operators.rollup import FULL, active_days
 from themetide.schemas import LEVELS
@@ -183,3 +183,40 @@ def house_share_by_code(levels: DataFrame) -> DataFrame:
                     total.cast("bigint").alias("day_total"))
             .withColumn("share", F.try_divide(F.col("total_count").cast("double"),
                                               F.col("day_total").cast("double"))))
+
+
+def series_history(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Per-house scores against earlier days only, for alerting without look-ahead.
+
+    Each daily row of a per-house series (active days, as ``house_scores``)
+    is compared with the rows of the same series on earlier dates:
+    ``prior_days``, ``prior_mean`` and ``prior_std`` (sample deviation, 1.0
+    when 0 or undefined). ``z_score`` and ``is_anomaly`` (exact test; with a
+    constant history the guarded deviation 1.0 is used, so any move of more
+    than the threshold from a flat history is flagged) are
+    given once ``prior_days`` reaches ``min_rows``; before that z is null and
+    the row is not flagged. The running window is ordered by date within a
+    series, so it holds at most one row per sitting day.
+    """
+    rows = house_series_rows(levels, max_broadcast_rows)
+    earlier = (Window.partitionBy(*HOUSE.keys).orderBy("date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    x = F.col("total_count")
+    xd = x.cast(EXACT)
+    stats = rows.select(
+        "level", "date", "house", "tid", x.alias("count"),
+        F.count(x).over(earlier).alias("_n"),
+        F.coalesce(F.sum(xd).over(earlier), F.lit(0).cast(EXACT)).alias("_s"),
+        F.coalesce(F.sum(xd * xd).over(earlier), F.lit(0).cast(EXACT)).alias("_q"))
+    n, s_ = F.col("_n"), F.col("_s")
+    v = spread(n, s_, F.col("_q"))
+    mean = F.when(n > 0, s_.cast("double") / n)
+    sd = guarded_deviation(n, v)
+    enough = n >= min_rows
+    return stats.select(
+        "level", "date", "house", "tid", "count", n.alias("prior_days"),
+        mean.alias("prior_mean"), F.when(n > 0, sd).alias("prior_std"),
+        F.when(enough, (F.col("count") - mean) / sd).alias("z_score"),
+        (enough & F.when(v > 0, exceeds(F.col("count"), n, s_, v, threshold))
+         .otherwise(exceeds_unit(F.col("count"), n, s_, threshold))).alias("is_anomaly"))

@@ -104,6 +104,11 @@ def house_share_by_code(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.house_share_by_code(daily_levels(spark, folder))
 
 
+def series_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-house scores against earlier days only (no look-ahead)."""
+    return scoring.series_history(daily_levels(spark, folder))
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged per-house rows of all levels, stored once: every per-house report reads them."""
     return stored(spark, folder, "anomaly_records", ("observations",),

@@ -166,7 +166,27 @@ SELECT level, date, house, tid, total_count,
             ELSE total_count / sum(total_count) OVER (PARTITION BY level, date, tid) END AS share
 FROM levels"""
 
+SERIES_HISTORY_SQL = f"""{BASE},
+h AS (
+  SELECT level, date, house, tid, total_count AS count,
+         count(*) OVER w AS n,
+         coalesce(sum(CAST(total_count AS HUGEINT)) OVER w, 0) AS s,
+         coalesce(sum(CAST(total_count AS HUGEINT) * total_count) OVER w, 0) AS q,
+         avg(total_count) OVER w AS m, stddev_samp(total_count) OVER w AS sd
+  FROM house_rows
+  WINDOW w AS (PARTITION BY level, house, tid ORDER BY date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT level, date, house, tid, count, n AS prior_days, m AS prior_mean,
+       CASE WHEN n = 0 THEN NULL WHEN sd IS NULL OR sd = 0 THEN 1.0 ELSE sd END AS prior_std,
+       CASE WHEN n >= 10 THEN (count - m) / CASE WHEN sd IS NULL OR sd = 0 THEN 1.0 ELSE sd END
+       END AS z_score,
+       coalesce(n >= 10 AND CASE WHEN n * q - s * s > 0
+                THEN (n * count - s) * (n * count - s) * (n - 1) > 4 * n * (n * q - s * s)
+                ELSE (n * count - s) * (n * count - s) > 4 * n * n END, false) AS is_anomaly
+FROM h"""
+
 ORACLES = {
+    "series_history": SERIES_HISTORY_SQL,
     "house_share_by_code": HOUSE_SHARE_BY_CODE_SQL,
     "active_days": ACTIVE_DAYS_SQL,
     "house_baseline": HOUSE_BASELINE_SQL,
