@@ -116,7 +116,7 @@ class Segment:
         """(phrase, first position) of every occurrence; ``phrases`` has a row of terms for each."""
         rows, slots, order = self._known(phrases)
         found = []
-        for phrase, start in self._anchors(slots, order[:, 0] if len(order) else order):
+        for phrase, start in self._anchors(slots, order[:, 0]):
             start = start - order[phrase, 0]
             for k in range(1, phrases.shape[1]):
                 place = order[phrase, k]
@@ -135,7 +135,7 @@ class Segment:
         """
         rows, slots, order = self._known(phrases)
         found = []
-        for phrase, anchor in self._anchors(slots, order[:, 0] if len(order) else order):
+        for phrase, anchor in self._anchors(slots, order[:, 0]):
             for back in range(within):
                 start = anchor - back
                 ok = (start >= 0) & (self.document(start) == self.document(anchor))

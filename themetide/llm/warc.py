@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themetide.llm.blocks import batch_of, keep, rows_of
+from themetide.llm.filters import cells_for, key_filter, with_match
 
 _PIECE = 1 << 20
 _HEADER_END = b"\r\n\r\n"
@@ -87,11 +88,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                              F.monotonically_increasing_id().alias("row"))
                 .withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload")}), "pages")
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
-    firsts = (rows.where(F.col("size") >= min_bytes).groupBy("sha1").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("sha1", "first"))
+    firsts = keep(rows.where(F.col("size") >= min_bytes).groupBy("sha1").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+                  .where("n > 1").select("sha1", "first"), "repeated-payloads")
+    # Payloads that miss the filter occur once; only the others have to meet their first copy.
+    cells = cells_for(firsts.count())
+    marked = with_match(rows, "sha1", key_filter(firsts, "sha1", cells), cells, "repeated")
+    paired = marked.where("repeated").join(firsts, "sha1", "left")
     revisit = F.col("first").isNotNull() & (F.col("first.row") != F.col("row"))
-    records = rows.join(firsts, "sha1", "left").select(
-        "id", "url", F.when(~revisit, F.col("payload")).alias("payload"), "size", "sha1", F.col("first.id").alias("first"))
+    no_first = F.lit(None).cast(rows.schema["id"].dataType).alias("first")
+    records = (marked.where("not repeated").select("id", "url", "payload", "size", "sha1", no_first)
+               .unionByName(paired.select("id", "url", F.when(~revisit, F.col("payload")).alias("payload"), "size", "sha1",
+                                          F.col("first.id").alias("first"))))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/pages-{TaskContext.get().partitionId():05d}.warc.gz"
