@@ -84,6 +84,6 @@ def test_snapshots_do_not_change_results(spark, tmp_path, every):
         _land(spark, landing, f"d{i}", b, now + i)
     S.start_rescore(S.delivery_stream(spark, landing, 1), root, os.path.join(root, "_cp"),
                     snapshot_every=every).awaitTermination()
-    assert rows_of(S.rollup_table(spark, root, every)) == rows_of(_batch_rollup(spark, batches))
+    assert rows_of(S.rollup_table(spark, root)) == rows_of(_batch_rollup(spark, batches))
     want = rollup.daily_levels(_batch_rollup(spark, batches))
-    assert rows_of(S.level_table(spark, root, len(batches) - 1, every)) == rows_of(want)
+    assert rows_of(S.level_table(spark, root, len(batches) - 1)) == rows_of(want)

@@ -23,18 +23,18 @@ def current_observations(observations: DataFrame) -> DataFrame:
     code point. The result does not depend on row order, identical repeats
     count once, and adding older deliveries of an id changes nothing.
 
-    Plan: one shuffle on ``id``; within each id the greatest
+    Plan: one shuffle on ``id`` that carries each row once, as that struct; within each id the greatest
     ``(loaded_at, tot, tid, ...)`` struct is found by a window maximum (the
     partition is sorted on ``id`` alone), rows equal to it are kept, and
     identical copies are merged by a distinct that reuses the ``id``
     partitioning, so no second shuffle and no map-side pre-sort are planned.
     Ids are near-unique, so no partition holds a hot key.
     """
-    key = F.struct(F.col("loaded_at"), *[F.col(c) for c in TIE_ORDER])
-    latest = F.max(key).over(Window.partitionBy("id"))
-    return (observations.withColumn("_key", key).withColumn("_latest", latest)
-            .where(F.col("_key") == F.col("_latest"))
-            .select("id", "filename", "house", "year", "mon", "day", "tid", "tot", "loaded_at")
+    rows = observations.select("id", F.struct("loaded_at", *TIE_ORDER).alias("row"))
+    latest = F.max("row").over(Window.partitionBy("id"))
+    return (rows.withColumn("latest", latest).where(F.col("row") == F.col("latest"))
+            .select("id", *(F.col(f"row.{c}").alias(c) for c in
+                            ("filename", "house", "year", "mon", "day", "tid", "tot", "loaded_at")))
             .distinct())
 
 

@@ -19,7 +19,8 @@ DAY = "yyyy-MM-dd"
 
 
 def _run_time(run_time: datetime | None) -> Column:
-    ts = F.lit(run_time).cast("timestamp_ntz") if run_time else F.localtimestamp()
+    # From its text, so that no time zone of the driver or the session shifts it.
+    ts = F.lit(run_time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz") if run_time else F.localtimestamp()
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 

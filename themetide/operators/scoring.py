@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from themetide.functions.dates import weekday_name
 from themetide.functions.stats import EXACT, exceeds, exceeds_unit, guarded_deviation, spread
-from themetide.operators.joins import DEFAULT_BROADCAST_ROWS, semi_join
 from themetide.operators.rollup import FULL, active_days
 from themetide.schemas import LEVELS
 
@@ -56,13 +55,12 @@ def _levels_only(levels: DataFrame) -> DataFrame:
     return levels.where(F.col("level") != FULL)
 
 
-def house_series_rows(levels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-                      ) -> DataFrame:
+def house_series_rows(levels: DataFrame) -> DataFrame:
     """Daily rows the per-house baselines use: active non-null date and non-null house."""
     lv = _levels_only(levels)
     active = active_days(lv)
     kept = lv.where(F.col("date").isNotNull() & F.col("house").isNotNull())
-    return semi_join(kept, active, ["level", "date"], max_broadcast_rows)
+    return kept.join(active.select("level", "date"), ["level", "date"], "left_semi")
 
 
 def baseline(rows: DataFrame, det: Detector) -> DataFrame:
@@ -81,10 +79,9 @@ def baseline(rows: DataFrame, det: Detector) -> DataFrame:
                       F.get("_p", 1).alias(det.p95))
 
 
-def house_baseline(levels: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-                   ) -> DataFrame:
+def house_baseline(levels: DataFrame) -> DataFrame:
     """Per-house baselines of every series over active days, regardless of length."""
-    return baseline(house_series_rows(levels, max_broadcast_rows), HOUSE)
+    return baseline(house_series_rows(levels), HOUSE)
 
 
 def pooled_baseline(levels: DataFrame) -> DataFrame:
@@ -121,10 +118,9 @@ def score(rows: DataFrame, det: Detector, min_rows: int | None = None,
                     exceeds(F.col("count"), n, s, v, threshold).alias("is_anomaly")))
 
 
-def house_scores(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def house_scores(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0) -> DataFrame:
     """Every active daily row of a series with enough days, scored against its house baseline."""
-    return score(house_series_rows(levels, max_broadcast_rows), HOUSE, min_rows, threshold)
+    return score(house_series_rows(levels), HOUSE, min_rows, threshold)
 
 
 def pooled_scores(levels: DataFrame, min_rows: int = 2, threshold: float = 2.0) -> DataFrame:
@@ -153,15 +149,14 @@ def baseline_support(house_base: DataFrame, active: DataFrame, min_rows: int = 1
                     F.coalesce("active_rows", F.lit(0)).cast("bigint").alias("active_rows")))
 
 
-def weekday_scores(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def weekday_scores(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0) -> DataFrame:
     """Per-house scoring against a baseline per weekday.
 
     Each day is compared only with the same weekday of its series, so a code
     that is busy every Tuesday is not flagged every Tuesday. Columns are those
     of ``house_scores`` plus ``day_of_week``.
     """
-    rows = (house_series_rows(levels, max_broadcast_rows)
+    rows = (house_series_rows(levels)
             .withColumn("day_of_week", weekday_name("date")))
     det = replace(HOUSE, keys=HOUSE.keys + ("day_of_week",))
     return (score(rows, det, min_rows, threshold)
@@ -185,8 +180,7 @@ def house_share_by_code(levels: DataFrame) -> DataFrame:
                                               F.col("day_total").cast("double"))))
 
 
-def series_history(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def series_history(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0) -> DataFrame:
     """Per-house scores against earlier days only, for alerting without look-ahead.
 
     Each daily row of a per-house series (active days, as ``house_scores``)
@@ -199,7 +193,7 @@ def series_history(levels: DataFrame, min_rows: int = 10, threshold: float = 2.0
     the row is not flagged. The running window is ordered by date within a
     series, so it holds at most one row per sitting day.
     """
-    rows = house_series_rows(levels, max_broadcast_rows)
+    rows = house_series_rows(levels)
     earlier = (Window.partitionBy(*HOUSE.keys).orderBy("date")
                .rowsBetween(Window.unboundedPreceding, -1))
     x = F.col("total_count")

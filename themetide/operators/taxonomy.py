@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from themetide.functions.codes import SEPARATOR, code_depth
 from themetide.operators.anomalies import ranked
-from themetide.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from themetide.schemas import LEVELS
 
 
@@ -54,21 +53,15 @@ def distinct_codes(validated: DataFrame) -> DataFrame:
     return validated.groupBy("tid").agg(F.count("*").alias("rows"))
 
 
-def _lookup_side(lookup: DataFrame, max_rows: int) -> DataFrame:
-    return bounded_broadcast(lookup.select("tid", "thematicheading"), max_rows)
-
-
-def matched_codes(validated: DataFrame, lookup: DataFrame,
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def matched_codes(validated: DataFrame, lookup: DataFrame) -> DataFrame:
     """The data's distinct codes that have a heading, with that heading."""
     codes = validated.where(F.col("tid").isNotNull()).select("tid").distinct()
-    return codes.join(_lookup_side(lookup, max_rows), "tid")
+    return codes.join(lookup.select("tid", "thematicheading"), "tid")
 
 
-def unmatched_codes(validated: DataFrame, lookup: DataFrame,
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unmatched_codes(validated: DataFrame, lookup: DataFrame) -> DataFrame:
     """The data's codes without a heading, with fact counts; a null code is one of them."""
-    return distinct_codes(validated).join(_lookup_side(lookup, max_rows).select("tid"),
+    return distinct_codes(validated).join(lookup.select("tid"),
                                           "tid", "left_anti")
 
 
@@ -78,10 +71,9 @@ def unmatched_code_sample(unmatched: DataFrame, limit: int = 20) -> DataFrame:
     return top.select("position", "tid")
 
 
-def taxonomy_coverage(validated: DataFrame, lookup: DataFrame,
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def taxonomy_coverage(validated: DataFrame, lookup: DataFrame) -> DataFrame:
     """Distinct data codes (null counted once), lookup size, matched and unmatched with shares."""
-    side = _lookup_side(lookup, max_rows).select("tid", F.lit(True).alias("_hit"))
+    side = lookup.select("tid", F.lit(True).alias("_hit"))
     data = validated.select("tid").distinct().join(side, "tid", "left")
     in_taxonomy = lookup.agg(F.count("*")).scalar()
     counted = data.agg(F.count("*").alias("codes_in_data"),

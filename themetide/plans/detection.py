@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,22 +57,21 @@ def baseline_support(spark: SparkSession, folder: str, min_rows: int = 10) -> Da
 
 def _scores_by_level(spark: SparkSession, scored: DataFrame, output: str,
                      write_empty: bool) -> DataFrame:
-    """Write ``anomalies_s1..s5`` from one stored scoring pass and return their union.
+    """Write ``anomalies_s1..s5`` from one scoring pass and return their union.
 
-    The scores are written once partitioned by level; each level table is then
-    a cheap partition read. Per-house skips a level with no surviving series,
-    pooled writes an empty table for it.
+    Per-house skips a level with no surviving series, pooled writes an empty table
+    for it. A table that an earlier run left for a skipped level is emptied, so
+    that the folder always holds the scores of one run.
     """
-    staged = os.path.join(output, "_scored")
-    write_table(scored, staged, partition_by=["level"])
-    written = spark.read.parquet(staged)
-    present = {r["level"] for r in written.select("level").distinct().collect()}
-    cols = list(scored.columns)
-    concurrently([
-        lambda lv=lv: write_table(written.where(F.col("level") == lv).select(*cols),
-                                  os.path.join(output, f"anomalies_{lv}"))
-        for lv in LEVELS if lv in present or write_empty])
-    return written.select(*cols)
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    present = {r["level"] for r in scored.select("level").distinct().collect()}
+    wanted = [lv for lv in LEVELS if lv in present or write_empty
+              or read_level(spark, output, f"anomalies_{lv}") is not None]
+    paths = concurrently([
+        lambda lv=lv: write_table(scored.where(F.col("level") == lv), os.path.join(output, f"anomalies_{lv}"))
+        for lv in wanted])
+    scored.unpersist()
+    return spark.read.schema(scored.schema).parquet(*paths) if paths else spark.createDataFrame([], scored.schema)
 
 
 def house_scores(spark: SparkSession, folder: str, output: str | None = None,

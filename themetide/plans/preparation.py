@@ -19,7 +19,7 @@ from themetide.operators import deliveries, profiling, rollup, taxonomy, validat
 from themetide.plans.stored import concurrently, stored
 from themetide.session import fresh_folder
 from themetide.sources import feed
-from themetide.sources.tables import (read_observation_lines, read_observations, read_taxonomy,
+from themetide.sources.tables import (read_observation_lines, read_observations, read_level, read_taxonomy,
                                       write_table)
 
 
@@ -36,13 +36,21 @@ def current_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_observations(spark: SparkSession, folder: str, output: str | None = None
                          ) -> DataFrame:
-    """Write the current-state table and return it.
+    """Upsert the folder's deliveries by id into the current-state table and return it.
 
-    Rewriting from ``state ∪ deliveries`` is an upsert by id where the latest
-    delivery wins; applying the same deliveries twice leaves it unchanged.
+    A table that ``output`` already holds is the earlier state: ids that don't occur
+    in ``folder`` stay, and of the others the latest delivery wins. The new state is
+    written apart first, as the old one is read meanwhile. Applying the same
+    deliveries twice changes nothing.
     """
     path = _out(spark, output, "current_observations")
-    write_table(current_rows(spark, folder), path)
+    state = read_level(spark, path, "") if output else None
+    if state is not None:
+        merged = upsert_current(state, read_observations(spark, folder))
+        merged = spark.read.parquet(write_table(merged, fresh_folder(spark, "merged_observations")))
+    else:
+        merged = current_rows(spark, folder)
+    write_table(merged, path)
     return spark.read.parquet(path)
 
 

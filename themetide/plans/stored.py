@@ -59,6 +59,11 @@ def stored(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]
     return spark.read.parquet(path)
 
 
+def forget() -> None:
+    """Make later jobs of this process build their stored tables anew."""
+    _WRITTEN.clear()
+
+
 def concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list:
     """Run independent Spark jobs from a few driver threads and return their results.
 

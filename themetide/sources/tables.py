@@ -66,9 +66,7 @@ def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
     that increases with the position in the file (Spark reads a file's splits
     in order), which is all "the later line wins" needs; it is not contiguous.
     """
-    text = T.StructType([T.StructField(c, T.StringType()) for c in
-                         (*schemas.LEVELS, "thematicheading")])
-    df = spark.read.schema(text).option("header", True).csv(path)
+    df = spark.read.option("header", True).csv(path)  # columns by name; without inference all are text
     return df.select(F.monotonically_increasing_id().alias("line_no"), *schemas.LEVELS,
                      "thematicheading")
 

@@ -37,7 +37,6 @@ from themetide.functions.codes import NULL_TOKENS, code_is_valid, code_segments
 from themetide.functions.dates import sitting_date
 from themetide.operators import rollup, scoring
 from themetide.operators.deliveries import current_observations
-from themetide.operators.joins import bounded_broadcast
 from themetide.operators.validation import validated_raw
 from themetide.schemas import OBSERVATIONS
 
@@ -104,22 +103,27 @@ SNAPSHOT_EVERY = 16
 reads one snapshot plus at most this many recent partitions, not the whole history."""
 
 
-def _last_snapshot(epoch: int, every: int) -> int:
-    """The latest snapshot batch before ``epoch`` (snapshots close batches every-1,
-    2*every-1, ...); -1 when there is none yet."""
-    return (epoch // every) * every - 1
+def _last_snapshot(spark: SparkSession, root: str, name: str, epoch: int) -> int:
+    """The batch of the latest snapshot of table ``name`` written before batch ``epoch``; -1 if none.
+
+    It is read from the snapshots themselves, so the interval may change between runs.
+    """
+    path = os.path.join(root, f"{name}_snapshot")
+    if not _exists(spark, path):
+        return -1
+    written = spark.read.schema("epoch bigint").parquet(path).where(F.col("epoch") < epoch)
+    latest = written.agg(F.max("epoch")).first()[0]
+    return -1 if latest is None else latest
 
 
-def _history_before(spark: SparkSession, root: str, name: str, epoch: int, schema,
-                    every: int = SNAPSHOT_EVERY, snap: int | None = None) -> DataFrame:
-    """Rows of table ``name`` from batches before ``epoch``: the latest snapshot (or the
-    given one) plus the partitions written since. Readers fold them (sum per key, latest
-    row per id), and a snapshot is itself such a fold, so the result is the same as
-    folding every partition."""
-    snap = _last_snapshot(epoch, every) if snap is None else snap
+def _history_before(spark: SparkSession, root: str, name: str, epoch: int, schema) -> DataFrame:
+    """Rows of table ``name`` from batches before ``epoch``: the latest snapshot plus the
+    partitions written since. Readers fold them (sum per key, latest row per id), and a
+    snapshot is itself such a fold, so the result is the same as folding every partition."""
     recent_path = os.path.join(root, name)
     if not _exists(spark, recent_path):
         return spark.createDataFrame([], schema)
+    snap = _last_snapshot(spark, root, name, epoch)
     recent = (_read(spark, recent_path, schema)
               .where((F.col("epoch") > snap) & (F.col("epoch") < epoch)).drop("epoch"))
     if snap < 0:
@@ -131,19 +135,23 @@ def _history_before(spark: SparkSession, root: str, name: str, epoch: int, schem
 
 def _maybe_snapshot(spark: SparkSession, root: str, name: str, epoch: int, schema, fold,
                     every: int = SNAPSHOT_EVERY) -> None:
-    """After batch ``epoch``, write the folded history when a snapshot is due."""
-    if (epoch + 1) % every == 0:
-        previous = _last_snapshot(epoch, every)
-        folded = fold(_history_before(spark, root, name, epoch + 1, schema, every, previous))
-        _write_epoch(folded, os.path.join(root, f"{name}_snapshot"), epoch)
+    """After batch ``epoch``, write the folded history when a snapshot is due.
+
+    A batch that runs again folds from the snapshot before its own, never from the one it replaces.
+    """
+    if (epoch + 1) % every:
+        return
+    earlier = _history_before(spark, root, name, epoch, schema)
+    own = (_read(spark, os.path.join(root, name), schema)
+           .where(F.col("epoch") == epoch).drop("epoch"))
+    _write_epoch(fold(earlier.unionByName(own)), os.path.join(root, f"{name}_snapshot"), epoch)
 
 
-def _history(spark: SparkSession, root: str, name: str, every: int = SNAPSHOT_EVERY
-             ) -> DataFrame:
+def _history(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All rows of change table ``name``: latest snapshot plus later partitions."""
     schema = LEVEL_CHANGE_SCHEMA if name == "level_changes" else CHANGE_SCHEMA
     latest = _read(spark, os.path.join(root, name), schema).agg(F.max("epoch")).first()[0]
-    return _history_before(spark, root, name, (latest or 0) + 1, schema, every)
+    return _history_before(spark, root, name, (latest or 0) + 1, schema)
 
 
 def _sum_changes(changes: DataFrame, keys) -> DataFrame:
@@ -164,10 +172,10 @@ def apply_rollup_batch(batch: DataFrame, epoch: int, root: str,
     """Fold one micro-batch of deliveries into the log and the rollup changes."""
     spark = batch.sparkSession
     batch = batch.select(*ROW_COLUMNS).persist()
-    earlier = _history_before(spark, root, "log", epoch, OBSERVATIONS, every)
-    touched = bounded_broadcast(batch.select("id").distinct())
-    before = current_observations(earlier.join(touched, "id", "left_semi"))
-    after = current_observations(earlier.join(touched, "id", "left_semi").unionByName(batch))
+    earlier = _history_before(spark, root, "log", epoch, OBSERVATIONS)
+    earlier = earlier.join(batch.select("id").distinct(), "id", "left_semi")
+    before = current_observations(earlier)
+    after = current_observations(earlier.unionByName(batch))
     changes = _sum_changes(_rollup_rows(before, -1).unionByName(_rollup_rows(after, 1)), GROUP)
     _write_epoch(changes, os.path.join(root, "changes"), epoch)
     _write_epoch(batch, os.path.join(root, "log"), epoch)
@@ -177,9 +185,9 @@ def apply_rollup_batch(batch: DataFrame, epoch: int, root: str,
                     lambda df: _sum_changes(df, GROUP), every)
 
 
-def rollup_table(spark: SparkSession, root: str, every: int = SNAPSHOT_EVERY) -> DataFrame:
+def rollup_table(spark: SparkSession, root: str) -> DataFrame:
     """The daily full-code rollup as of the last committed batch."""
-    return (_history(spark, root, "changes", every).groupBy(*GROUP)
+    return (_history(spark, root, "changes").groupBy(*GROUP)
             .agg(F.sum("total_delta").cast("bigint").alias("total_count"),
                  F.sum("rows_delta").alias("_rows"))
             .where(F.col("_rows") > 0)
@@ -209,10 +217,9 @@ def _level_changes(changes: DataFrame) -> DataFrame:
                  F.sum("rows_delta").alias("rows_delta")))
 
 
-def level_table(spark: SparkSession, root: str, upto: int, every: int = SNAPSHOT_EVERY
-                ) -> DataFrame:
+def level_table(spark: SparkSession, root: str, upto: int) -> DataFrame:
     """Levels 1..5 of the streamed daily rollup as of batch ``upto``."""
-    ch = _history_before(spark, root, "level_changes", upto + 1, LEVEL_CHANGE_SCHEMA, every)
+    ch = _history_before(spark, root, "level_changes", upto + 1, LEVEL_CHANGE_SCHEMA)
     return (ch.groupBy("level", "date", "house", "tid")
             .agg(F.sum("total_delta").cast("bigint").alias("total_count"),
                  F.sum("rows_delta").alias("_rows"))
@@ -241,20 +248,20 @@ def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int =
                     lambda df: _sum_changes(df, ("level", "date", "house", "tid")), every)
     touched = (_read(spark, os.path.join(root, "level_changes"), LEVEL_CHANGE_SCHEMA)
                .where(F.col("epoch") == epoch).drop("epoch").persist())
-    levels = level_table(spark, root, epoch, every).persist()
+    levels = level_table(spark, root, epoch).persist()
     day_delta = (touched.where(F.col("date").isNotNull()).groupBy("level", "date")
                  .agg(F.sum("total_delta").alias("_delta")))
-    day_now = (levels.join(bounded_broadcast(day_delta.select("level", "date")),
+    day_now = (levels.join(day_delta.select("level", "date"),
                            ["level", "date"], "left_semi")
                .groupBy("level", "date").agg(F.sum("total_count").alias("_now")))
     flipped = (day_delta.join(day_now, ["level", "date"], "left")
                .select("level", "date", F.coalesce("_now", F.lit(0)).alias("_now"), "_delta")
                .where((F.col("_now") > 0) != (F.col("_now") - F.col("_delta") > 0))
                .select("level", "date"))
-    on_flipped = levels.join(bounded_broadcast(flipped), ["level", "date"], "left_semi")
+    on_flipped = levels.join(flipped, ["level", "date"], "left_semi")
     series = (touched.select(*SERIES).unionByName(on_flipped.select(*SERIES))
               .where(F.col("house").isNotNull()).distinct())
-    series = bounded_broadcast(series)
+    series = series
     rows = scoring.house_series_rows(levels).join(series, list(SERIES), "left_semi")
     scored = scoring.score(rows, scoring.HOUSE, min_rows, threshold)
     _write_epoch(scored, os.path.join(root, "scores"), epoch)
@@ -300,7 +307,7 @@ def apply_quality_batch(batch: DataFrame, epoch: int, root: str,
     rows = batch.select(*ROW_COLUMNS).withColumn("landing_date", F.to_date("loaded_at"))
     key = list(rows.columns)
     seen_path = os.path.join(root, "seen")
-    days = bounded_broadcast(rows.select("landing_date").distinct())
+    days = rows.select("landing_date").distinct()
     seen = (_read_before(spark, seen_path, epoch, rows.schema)
             .join(days, "landing_date", "left_semi"))
     distinct = rows.groupBy(*key).agg(F.count("*").alias("_n"))
@@ -353,11 +360,12 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
     """Early daily totals: count each id's first landing unless it lands too late.
 
     Deliveries are taken in landing order; a micro-batch may hold several
-    landing days. The watermark of a landing day is the latest sitting date
-    seen on all earlier landing days (earlier batches and earlier days of this
-    batch), minus ``delay_days``. Only an id's first landing counts (ties at
-    its first landing time broken as in ``current_observations``); counted
-    rows dated before the watermark are dropped.
+    landing days, and a day may span several micro-batches. The watermark of a
+    landing day is the latest sitting date seen on all earlier landing days,
+    minus ``delay_days``. Only an id's first landing counts (ties at its first
+    landing time broken as in ``current_observations``); counted rows dated
+    before the watermark are dropped. Ids whose first landing lies behind the
+    watermark are no longer looked up: their rows would be dropped as late.
     """
     spark = batch.sparkSession
     rows = (batch.select(*ROW_COLUMNS)
@@ -365,31 +373,32 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
             .withColumn("date", sitting_date("year", "mon", "day")))
     state_path = os.path.join(root, "watermark_state")
     seen_path = os.path.join(root, "seen_ids")
-    prior = _read_before(spark, state_path, epoch, "max_date date")
-    prior_max = prior.agg(F.max("max_date")).scalar()
-    days = rows.groupBy("landing_date").agg(F.max("date").alias("day_max"))
+    days = rows.groupBy("landing_date").agg(F.max("date").alias("max_date"))
+    prior = _read_before(spark, state_path, epoch, "landing_date date, max_date date")
+    known = (prior.withColumn("now", F.lit(False)).unionByName(days.withColumn("now", F.lit(True)))
+             .groupBy("landing_date").agg(F.max("max_date").alias("max_date"), F.max("now").alias("now")))
     earlier = Window.orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.select(
-        "landing_date",
-        F.date_sub(F.greatest(F.max("day_max").over(earlier), prior_max), delay_days)
-        .alias("watermark"))
+    marks = (known.withColumn("watermark", F.date_sub(F.max("max_date").over(earlier), delay_days))
+             .where("now").select("landing_date", "watermark"))
     order = [F.col("loaded_at").asc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in ("tot", "tid", "filename", "house", "year", "mon",
                                              "day")]
     first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
              .where(F.col("_r") == 1).drop("_r"))
-    ids = bounded_broadcast(first.select("id"))
-    seen = _read_before(spark, seen_path, epoch, "id long").join(ids, "id", "left_semi")
+    least = marks.agg(F.min("watermark")).first()[0]
+    seen = _read_before(spark, seen_path, epoch, "id long, date date")
+    if least is not None:
+        seen = seen.where(F.col("date") >= F.lit(least))
     fresh = first.join(seen, "id", "left_anti")
     counted = (fresh.where(F.col("date").isNotNull())
-               .join(bounded_broadcast(marks), "landing_date")
+               .join(marks, "landing_date")
                .where(F.col("watermark").isNull() | (F.col("date") >= F.col("watermark"))))
     totals = (counted.groupBy("date", "house")
               .agg(F.sum(F.coalesce("tot", F.lit(0))).alias("total_count"),
                    F.count("*").alias("rows")))
     _write_epoch(totals, os.path.join(root, "early_totals"), epoch)
-    _write_epoch(fresh.select("id"), seen_path, epoch)
-    _write_epoch(days.agg(F.max("day_max").alias("max_date")), state_path, epoch)
+    _write_epoch(fresh.select("id", F.coalesce("date", "landing_date").alias("date")), seen_path, epoch)
+    _write_epoch(days, state_path, epoch)
 
 
 def start_watermarked_totals(stream: DataFrame, root: str, checkpoint: str,
