@@ -3,7 +3,8 @@
 The first pass marks, in a filter of bounded size, the bits that two or more text
 hashes set. In the second, a row whose hash misses the filter is certainly unique
 and passes straight through; only the possibly repeated rows shuffle, to be grouped by
-their full hash. Everything is DataFrame functions.
+their full hash. Rows of very large groups meet their group's result by broadcast, so
+no task receives all copies of a text. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from themetide.llm.blocks import keep
 from themetide.llm.filters import cells_for, repeat_filter, with_match
 
+#: Groups that hold more than one of this many equal shares of the rows don't shuffle; there are fewer than that.
+SHARES = 1000
+
 
 def text_hash(text: Column) -> Column:
     """SHA-256 of the text after each run of ASCII white space became one space; null is empty."""
@@ -29,15 +33,21 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     rows = keep(docs.select(docs[id_col].alias("doc_id"), text_hash(docs[text_col]).alias("text_sha256"),
                             F.monotonically_increasing_id().alias("row")), "text-hashes")
-    cells = cells_for(rows.count())
+    n_rows = rows.count()
+    cells = cells_for(n_rows)
     marked = with_match(rows, "text_sha256", repeat_filter(rows, "text_sha256", cells), cells, "repeated")
     unique = marked.where("not repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     maybe = marked.where("repeated")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
-    groups = maybe.groupBy("text_sha256").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
-    return unique.unionByName(maybe.join(groups, "text_sha256").select(
+    groups = keep(maybe.groupBy("text_sha256").agg(F.min(order).alias("first"), F.count("*").alias("group_size")),
+                  "copy-groups")
+    is_large = F.col("group_size") > n_rows // SHARES
+    large = F.broadcast(groups.where(is_large))
+    members = maybe.join(large, "text_sha256").unionByName(
+        maybe.join(large, "text_sha256", "left_anti").join(groups.where(~is_large), "text_sha256"))
+    return unique.unionByName(members.select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"))
 
