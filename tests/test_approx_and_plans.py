@@ -36,11 +36,9 @@ def test_approx_median_rank_error(facts):
     assert sum(v > got for v in vals) <= n / 2 + 0.01 * n
 
 
-@pytest.mark.parametrize("max_counted_values", [0, 100_000])
-def test_exact_quartiles_match_brute_force(spark, facts, max_counted_values):
-    got = {r["column"]: r for r in exact_quantiles(
-        facts, ["id", "tot"], [0.25, 0.5, 0.75], rows_per_range=500,
-        max_counted_values=max_counted_values).collect()}
+@pytest.mark.parametrize("slices", [None, 7])
+def test_exact_quartiles_match_brute_force(facts, slices):
+    got = {r["column"]: r for r in exact_quantiles(facts, ["id", "tot"], [0.25, 0.5, 0.75], slices).collect()}
     for c in ("id", "tot"):
         vals = sorted(r[c] for r in facts.where(F.col(c).isNotNull()).select(c).collect())
         for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
@@ -75,10 +73,26 @@ def test_plans_have_no_python_and_top_k_is_bounded(spark, data_dir):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_scan_prunes_columns(spark, data_dir):
-    df = preparation.code_profile(spark, os.path.join(data_dir, "sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in text
+def test_quartiles_of_a_column_with_mostly_equal_values(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 800, 5).otherwise(F.col("id")).alias("x"),
+                                    F.lit(None).cast("int").alias("nothing"))
+    got = {r["column"]: tuple(r)[1:] for r in exact_quantiles(rows, ["x", "nothing"], [0.25, 0.5, 0.9], 4).collect()}
+    assert got == {"x": (5.0, 5.0, pytest.approx(899.1)), "nothing": (None, None, None)}
+
+
+def test_approx_quartiles_within_rank_error(facts):
+    got = {r["column"]: r for r in profiling.approx_describe_table(facts).collect()}
+    for c in ("id", "tot"):
+        values = [r[0] for r in facts.where(F.col(c).isNotNull()).select(c).collect()]
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert sum(v < got[c][name] for v in values) <= (p + 0.01) * len(values)
+            assert sum(v > got[c][name] for v in values) <= (1 - p + 0.01) * len(values)
+
+
+def test_scan_reads_only_the_columns_used(spark, facts, tmp_path):
+    facts.write.parquet(str(tmp_path / "facts"))
+    plan = _plan(profiling.code_profile(spark.read.parquet(str(tmp_path / "facts"))))
+    assert "ReadSchema: struct<tid:string>" in plan
 
 
 def test_profile_table_sections(spark, data_dir):

@@ -227,6 +227,15 @@ def test_csv_round_trip(spark, tmp_path):
     assert [(r["tid"], r["thematicheading"]) for r in lookup.collect()] == [("QA:01", "second")]
 
 
+def test_csv_lines_with_unreadable_values_are_kept(spark, tmp_path):
+    from themetide.sources.tables import read_observations_csv
+    # The bad count is made up for the test.
+    lines = ["id,filename,house,year,mon,day,tid,tot", "1,a.xml,Commons,2001,apr,2,QA,3", "2,a.xml,Commons,2001,apr,2,QA,2x"]
+    (tmp_path / "day.csv").write_text("\n".join(lines))
+    got = {r["id"]: (r["tot"], r["malformed_line"]) for r in read_observations_csv(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, None), 2: (None, lines[2])}
+
+
 def test_report_from_written_level_tables(spark, data_dir, tmp_path):
     import os
     from themetide.plans import detection

@@ -41,14 +41,14 @@ def current_observations(observations: DataFrame) -> DataFrame:
 def delivery_changes(observations: DataFrame) -> DataFrame:
     """Ids delivered more than once: landings, first and last landing, and changed counts.
 
-    One aggregation per id; the per-id sets of landing times and counts are
-    as small as the id's number of deliveries, so no distinct-count expansion
-    of the rows is needed.
+    The first and last landing of each id show which ones landed more than once; only
+    the rows of those few are then looked at closely.
     """
-    return (observations.groupBy("id")
-            .agg(F.size(F.collect_set("loaded_at")).cast("bigint").alias("deliveries"),
-                 F.min("loaded_at").alias("first_loaded_at"),
-                 F.max("loaded_at").alias("last_loaded_at"),
-                 F.size(F.collect_set("tot")).cast("bigint").alias("tot_values"))
-            .where(F.col("deliveries") >= 2)
-            .withColumn("changed", F.col("tot_values") > 1))
+    again = (observations.groupBy("id")
+             .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+             .where(F.col("first_loaded_at") < F.col("last_loaded_at")))
+    counts = (observations.select("id", "loaded_at", "tot").join(again.select("id"), "id", "left_semi").groupBy("id")
+              .agg(F.size(F.collect_set("loaded_at")).cast("bigint").alias("deliveries"),
+                   F.size(F.collect_set("tot")).cast("bigint").alias("tot_values")))
+    return again.join(counts, "id").select("id", "deliveries", "first_loaded_at", "last_loaded_at", "tot_values",
+                                           (F.col("tot_values") > 1).alias("changed"))

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from themetide.operators.anomalies import ranked
+from themetide.operators.quantiles import exact_quantiles
 from themetide.schemas import LEVELS
 
 DESCRIBED_COLUMNS = ("id", "year", "day", "tot")
 QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 """``percentile_approx`` accuracy: rank error at most n / 10,000."""
+TRACKED_CODES = 10_000
+"""Codes that the sketch of frequent codes tracks: counts are off by less than 0.1% of all rows."""
+STATISTICS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _pct(part: Column, whole: Column, digits: int = 2) -> Column:
@@ -30,20 +34,19 @@ def _long(df: DataFrame, rows: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*rows)))
 
 
+def _missing(field: T.StructField) -> Column:
+    """How many values of a column are missing; NaN counts as missing for floating columns."""
+    missing = F.col(field.name).isNull()
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        missing = missing | F.isnan(field.name)
+    return F.count_if(missing)
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Missing values per column (NaN counts as missing for floating columns)."""
-    aggs = [F.count("*").alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        missing = c.isNull()
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            missing = missing | F.isnan(c)
-        aggs.append(F.count_if(missing).alias(f"_m{len(aggs)}"))
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column"), F.col(f"_m{i}").alias("missing"),
-                     _pct(F.col(f"_m{i}"), F.col("_rows")).alias("pct"))
-            for i, f in enumerate(df.schema.fields, start=1)]
-    return _long(wide, rows)
+    rows = [F.struct(F.lit(f.name).alias("column"), _missing(f).alias("missing"),
+                     _pct(_missing(f), F.count("*")).alias("pct")) for f in df.schema.fields]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def calendar_profile(validated: DataFrame) -> DataFrame:
@@ -61,16 +64,11 @@ def code_profile(validated: DataFrame) -> DataFrame:
 
 
 def measure_profile(validated: DataFrame) -> DataFrame:
-    """Rows, total, mean and exact median of ``tot``.
-
-    The exact median keeps one counter per distinct ``tot`` value, which the
-    small integer domain of counts bounds; ``approx_measure_profile`` is the
-    sketch-based form.
-    """
+    """Rows, total, mean and exact median of ``tot`` (see ``exact_quantiles``)."""
+    median = exact_quantiles(validated, ["tot"], [0.5]).select("q50").scalar()
     return validated.agg(F.count("*").alias("rows"),
                          F.coalesce(F.sum("tot"), F.lit(0)).cast("bigint").alias("total_tot"),
-                         F.avg("tot").alias("mean_tot"),
-                         F.median("tot").cast("double").alias("median_tot"))
+                         F.avg("tot").alias("mean_tot")).withColumn("median_tot", median)
 
 
 def approx_measure_profile(validated: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -110,34 +108,29 @@ def level_profile(validated: DataFrame) -> DataFrame:
         F.coalesce("unique_segments", F.lit(0)).cast("bigint").alias("unique_segments"))
 
 
+def _statistics(column: str, quartiles: Column) -> dict[str, Column]:
+    """The aggregates that describe a numeric column, by name."""
+    x = F.col(column).cast("double")
+    q25, q50, q75 = (F.get(quartiles, i).cast("double") for i in range(3))
+    return dict(zip(STATISTICS, (F.count(column), F.avg(x), F.stddev_samp(x), F.min(x), q25, q50, q75, F.max(x))))
+
+
 def _describe(df: DataFrame, columns, quartiles) -> DataFrame:
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(c).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 quartiles(F.col(c)).alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    return _long(wide, [F.struct(
-        F.lit(c).alias("column"), F.col(f"{c}__count").alias("count"),
-        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-        F.col(f"{c}__min").alias("min"),
-        *[F.get(f"{c}__q", i).cast("double").alias(name)
-          for i, name in enumerate(("q25", "q50", "q75"))],
-        F.col(f"{c}__max").alias("max")) for c in columns])
+    rows = [F.struct(F.lit(c).alias("column"), *[x.alias(name) for name, x in _statistics(c, quartiles(c)).items()])
+            for c in columns]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def describe_table(validated: DataFrame, columns=DESCRIBED_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    Quartiles are exact. They come from a range-partitioned rank search
-    (see ``exact_quartiles``), so no single task ever holds a whole column.
+    Quartiles are exact. They come from a rank search over counted values
+    (see ``exact_quantiles``), so no single task ever holds a whole column.
     """
-    from themetide.operators.quantiles import exact_quantiles
     base = _describe(validated, columns, lambda c: F.array(F.lit(None).cast("double")))
     q = exact_quantiles(validated, list(columns), list(QUARTILES))
     return (base.drop("q25", "q50", "q75").join(q, "column", "left")
-            .select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
+            .select("column", *STATISTICS))
 
 
 def approx_describe_table(validated: DataFrame, columns=DESCRIBED_COLUMNS,
@@ -165,12 +158,10 @@ def top_codes(validated: DataFrame, limit: int = 10) -> DataFrame:
     return top.select("position", "tid", "rows", _pct(F.col("rows"), total).alias("pct"))
 
 
-def approx_top_codes(validated: DataFrame, limit: int = 10) -> DataFrame:
-    """The most frequent codes; counts come from partial per-task hash counts, which are
-    exact and already cheaper than a sketch (the codes' domain is far smaller than the facts)."""
-    counts = (validated.where(F.col("tid").isNotNull())
-              .groupBy("tid").agg(F.count("*").alias("approx_rows")))
-    return counts.orderBy(F.desc("approx_rows"), F.asc("tid")).limit(limit)
+def approx_top_codes(validated: DataFrame, limit: int = 10, tracked: int = TRACKED_CODES) -> DataFrame:
+    """The most frequent codes from a mergeable sketch of ``tracked`` codes; nothing shuffles per code."""
+    top = validated.where(F.col("tid").isNotNull()).agg(F.expr(f"approx_top_k(tid, {limit}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("tid", "approx_rows")
 
 
 def approx_distinct_codes_daily(validated: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -188,47 +179,27 @@ def profile_table(df: DataFrame, n: int = 10) -> DataFrame:
     """Shape and types, first rows, numeric statistics and missing counts, as one long table.
 
     Columns: ``section`` (shape, head, describe, missing), ``position``,
-    ``column``, ``metric`` and ``value`` (text).
+    ``column``, ``metric`` and ``value`` (text). One aggregation gives all figures
+    and a top-k the first rows.
     """
-    shape = table_shape(df).select(
-        F.lit("shape").alias("section"), "position", "column",
-        F.lit("type").alias("metric"), "type")
-    shape_rows = df.agg(F.count("*").alias("rows")).select(
-        F.lit("shape").alias("section"), F.lit(0).alias("position"), F.lit(None).cast("string"),
-        F.lit("rows").alias("metric"), F.col("rows").cast("string"))
-    numeric = [f.name for f in df.schema.fields
-               if isinstance(f.dataType, T.NumericType)]
-    key = df.schema.fields[0].name
-    head = head_rows(df, n, key)
-    numbered = head.withColumn("_position",
-                               F.row_number().over(Window.orderBy(key)).cast("int"))
-    head_long = numbered.select(
-        F.col("_position").alias("position"),
-        F.explode(F.map_from_arrays(
-            F.array(*[F.lit(f.name) for f in df.schema.fields]),
-            F.array(*[F.col(f.name).cast("string") for f in df.schema.fields]))))
-    head_long = head_long.select(F.lit("head").alias("section"), "position",
-                                 F.col("key").alias("column"), F.lit("value").alias("metric"),
-                                 "value")
-    parts = [shape, shape_rows, head_long]
-    if numeric:
-        desc = approx_describe_table(df, numeric)
-        stats = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
-        parts.append(desc.select(
-            F.lit("describe").alias("section"), F.lit(None).cast("int").alias("position"),
-            "column", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"),
-                                                  F.col(m).cast("string").alias("value"))
-                                         for m in stats]))))
-    miss = null_profile(df)
-    parts.append(miss.select(F.lit("missing").alias("section"),
-                             F.lit(None).cast("int").alias("position"), "column",
-                             F.inline(F.array(
-                                 F.struct(F.lit("missing").alias("metric"),
-                                          F.col("missing").cast("string").alias("value")),
-                                 F.struct(F.lit("pct").alias("metric"),
-                                          F.col("pct").cast("string").alias("value"))))))
-    names = ["section", "position", "column", "metric", "value"]
-    out = parts[0].toDF(*names)
-    for p in parts[1:]:
-        out = out.unionByName(p.toDF(*names))
-    return out
+    def entry(section: str, position, column: str | None, metric: str, value: Column) -> Column:
+        position = position if isinstance(position, Column) else F.lit(position)
+        return F.struct(F.lit(section).alias("section"), position.cast("int").alias("position"),
+                        F.lit(column).cast("string").alias("column"), F.lit(metric).alias("metric"),
+                        value.cast("string").alias("value"))
+
+    fields = df.schema.fields
+    entries = [entry("shape", 0, None, "rows", F.count("*"))]
+    for i, f in enumerate(fields, start=1):
+        entries += [entry("shape", i, f.name, "type", F.lit(f.dataType.simpleString())),
+                    entry("missing", None, f.name, "missing", _missing(f)),
+                    entry("missing", None, f.name, "pct", _pct(_missing(f), F.count("*")))]
+        if isinstance(f.dataType, T.NumericType):
+            quartiles = F.percentile_approx(f.name, list(QUARTILES), APPROX_ACCURACY)
+            entries += [entry("describe", None, f.name, name, x) for name, x in _statistics(f.name, quartiles).items()]
+    figures = df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    key = fields[0].name
+    first = head_rows(df, n, key).withColumn("_position", F.row_number().over(Window.orderBy(key)))
+    cells = [entry("head", F.col("_position"), f.name, "value", F.col(f.name)) for f in fields]
+    return figures.unionByName(first.select(F.inline(F.array(*cells))))

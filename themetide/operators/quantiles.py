@@ -1,101 +1,57 @@
 """Exact quantiles without gathering a column into one task.
 
-A column with few distinct values (checked with a HyperLogLog estimate) is
-summarised by Spark's exact ``percentile`` aggregate, whose buffer holds one
-counter per distinct value. Any other column is range-partitioned (Spark
-samples the bounds), so partition ``i`` holds the i-th slice of the sorted
-column; a small per-partition count table gives each partition's starting
-rank, and only the partitions that contain a wanted rank are sorted internally
-to read off the order statistics. Every step is bounded either by the
-distinct-value limit or by the size of one range partition.
+Equal values are counted first, so a value that fills most of a column is one row.
+The counted values are range-partitioned (Spark samples the bounds), so slice ``i``
+holds the i-th part of the sorted column; the slices' row counts give each one's
+starting rank, and only the slices that contain a wanted rank are sorted to read off
+the order statistics.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themetide.session import fresh_folder
 
-ROWS_PER_RANGE = 2_000_000
-"""Target rows per range partition; bounds the rows any one task sorts."""
-
-MAX_COUNTED_VALUES = 1_000_000
-"""Largest estimated number of distinct values summarised by one ``percentile`` buffer."""
-
 NAMES = {0.25: "q25", 0.5: "q50", 0.75: "q75"}
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    rows_per_range: int = ROWS_PER_RANGE,
-                    max_counted_values: int = MAX_COUNTED_VALUES) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], slices: int | None = None) -> DataFrame:
     """One row per column with the linearly interpolated quantiles (position p*(n-1)).
 
     Output columns are ``column`` and one double per probability, named
     ``q25``/``q50``/``q75`` for the quartiles and ``p<prob>`` otherwise.
-    Columns with no non-null value get nulls.
+    Columns with no non-null value get nulls. ``slices`` defaults to the session's
+    number of shuffle partitions.
     """
     names = [NAMES.get(p, f"p{p}") for p in probs]
     spark = df.sparkSession
-    distinct = df.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in columns]).first()
-    small = [c for c in columns if distinct[c] <= max_counted_values]
-    large = [c for c in columns if c not in small]
-    parts = []
-    if small:
-        agg = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c)
-                       for c in small])
-        parts.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column"),
-                     *[F.get(c, i).alias(n) for i, n in enumerate(names)])
-            for c in small]))))
-    if large:
-        parts.append(_ranked_quantiles(df, large, probs, names, rows_per_range))
-    all_cols = spark.createDataFrame([(c,) for c in columns], "column string")
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    return all_cols.join(found, "column", "left")
-
-
-def _ranked_quantiles(df: DataFrame, columns: list[str], probs: list[float], names: list[str],
-                      rows_per_range: int) -> DataFrame:
-    spark = df.sparkSession
-    long = (df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-        for c in columns])))
-        .where(F.col("value").isNotNull()))
-    total = long.count()
-    parts_n = max(1, math.ceil(total / rows_per_range))
-    staged = fresh_folder(spark, "ranked")
-    (long.repartitionByRange(parts_n, "column", "value")
-     .withColumn("pid", F.spark_partition_id())
-     .write.parquet(staged))
-    ranged = spark.read.parquet(staged)
-    counts = ranged.groupBy("column", "pid").agg(F.count("*").alias("cnt"))
-    before = Window.partitionBy("column").orderBy("pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("start", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-    sizes = counts.groupBy("column").agg(F.sum("cnt").alias("n"))
-    wanted = sizes.select("column", "n", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("q"), F.lit(p).alias("p")) for i, p in enumerate(probs)])))
-    pos = F.col("p") * (F.col("n") - 1)
-    wanted = wanted.select("column", "q", pos.alias("pos"),
-                           F.inline(F.array(F.struct(F.floor(pos).cast("bigint").alias("rank")),
-                                            F.struct(F.ceil(pos).cast("bigint").alias("rank")))))
-    located = (wanted.join(counts, "column")
-               .where((F.col("rank") >= F.col("start"))
-                      & (F.col("rank") < F.col("start") + F.col("cnt"))))
-    hot = located.select("column", "pid").distinct()
-    in_part = Window.partitionBy("column", "pid").orderBy("value")
-    values = (ranged.join(F.broadcast(hot), ["column", "pid"], "left_semi")
-              .select("column", "pid", "value",
-                      (F.row_number().over(in_part) - 1).alias("local")))
-    picked = (located.join(values, ["column", "pid"])
-              .where(F.col("local") == F.col("rank") - F.col("start"))
-              .groupBy("column", "q", "pos")
-              .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
-    interp = F.col("lo") + (F.col("pos") - F.floor("pos")) * (F.col("hi") - F.col("lo"))
-    return picked.groupBy("column").agg(
-        *[F.max(F.when(F.col("q") == i, interp)).alias(name) for i, name in enumerate(names)])
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])))
+    counted = values.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count("*").alias("n"))
+    by_range = (counted.repartitionByRange(slices, "column", "value") if slices
+                else counted.repartitionByRange("column", "value"))
+    staged = fresh_folder(spark, "counted-values")
+    by_range.withColumn("slice", F.spark_partition_id()).write.parquet(staged)
+    stored = spark.read.parquet(staged)
+
+    before = Window.partitionBy("column").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (stored.groupBy("column", "slice").agg(F.sum("n").alias("rows"))
+             .withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0))))
+    position = F.col("p") * (F.col("total") - 1)
+    wanted = (sizes.groupBy("column").agg(F.sum("rows").alias("total"))
+              .select("column", "total", F.explode(F.array(*map(F.lit, probs))).alias("p"))
+              .select("column", "p", position.alias("position"),
+                      F.explode(F.array(F.floor(position), F.ceil(position))).alias("rank")))
+    located = wanted.join(sizes, "column").where("rank >= start and rank < start + rows")
+    up_to_value = Window.partitionBy("column", "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (stored.join(located.select("column", "slice", "start").distinct(), ["column", "slice"])
+            .select("column", "slice", "value", "n", (F.col("start") + F.sum("n").over(up_to_value)).alias("end")))
+    found = (located.select("column", "slice", "p", "position", "rank").join(ends, ["column", "slice"])
+             .where("rank < end and rank >= end - n")
+             .groupBy("column", "p", "position").agg(F.min("value").alias("low"), F.max("value").alias("high")))
+    between = F.col("low") + (F.col("position") - F.floor("position")) * (F.col("high") - F.col("low"))
+    quantiles = found.groupBy("column").agg(*[
+        F.max(F.when(F.col("p") == p, between)).alias(name) for p, name in zip(probs, names)])
+    return spark.createDataFrame([(c,) for c in columns], "column string").join(quantiles, "column", "left")

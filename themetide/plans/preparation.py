@@ -20,7 +20,7 @@ from themetide.plans.stored import concurrently, stored
 from themetide.session import fresh_folder
 from themetide.sources import feed
 from themetide.sources.tables import (read_observation_lines, read_observations, read_level, read_taxonomy,
-                                      write_table)
+                                      table_path, write_table)
 
 
 def _out(spark: SparkSession, output: str | None, label: str) -> str:
@@ -156,7 +156,8 @@ def approx_describe_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.table_shape(read_observations(spark, folder))
+    """Columns, types and row count of the observations as their files hold them."""
+    return profiling.table_shape(spark.read.parquet(table_path(folder, "observations")))
 
 
 def top_codes(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:

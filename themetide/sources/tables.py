@@ -50,12 +50,15 @@ def read_observations_csv(spark: SparkSession, path: str, null_token: str = "NUL
 
     No type inference: the header is checked against the schema's names and
     the ``null_token`` spelling (and empty fields) read as null. Codes spelt
-    ``NULL`` are nulled again by the validation step in any case.
+    ``NULL`` are nulled again by the validation step in any case. A line with an
+    unreadable value keeps its other values and stands whole in ``malformed_line``,
+    which is null for all other lines.
     """
     fields = [f for f in schemas.OBSERVATIONS.fields if f.name in schemas.OBSERVATION_COLUMNS]
-    schema = T.StructType(fields)
+    schema = T.StructType([*fields, T.StructField("malformed_line", T.StringType())])
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("nullValue", null_token).option("mode", "PERMISSIVE").csv(path)
+            .option("nullValue", null_token).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "malformed_line").csv(path)
             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
 
 
