@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("observations", "observation_lines", "taxonomy")
+TABLES = ("observations", "observation_lines", "taxonomy", "deliveries")
 
 
 @pytest.fixture(scope="session")

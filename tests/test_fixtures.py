@@ -227,6 +227,13 @@ def test_csv_round_trip(spark, tmp_path):
     assert [(r["tid"], r["thematicheading"]) for r in lookup.collect()] == [("QA:01", "second")]
 
 
+def test_headings_file_without_a_column_is_refused(spark, tmp_path):
+    from themetide.sources.tables import read_taxonomy_csv
+    (tmp_path / "short.csv").write_text("s1,s2,s3,s4,thematicheading\nQA,01,,,first\n")
+    with pytest.raises(ValueError, match="short.csv has no column s5"):
+        read_taxonomy_csv(spark, str(tmp_path))
+
+
 def test_csv_lines_with_unreadable_values_are_kept(spark, tmp_path):
     from themetide.sources.tables import read_observations_csv
     # The bad count is made up for the test.

@@ -15,12 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.operators import deliveries, profiling, rollup, taxonomy, validation
+from themetide.functions.codes import SEPARATOR
+from themetide.operators import debates, deliveries, profiling, rollup, taxonomy, validation
 from themetide.plans.stored import concurrently, stored
+from themetide.schemas import LEVELS
 from themetide.session import fresh_folder
 from themetide.sources import feed
-from themetide.sources.tables import (read_observation_lines, read_observations, read_level, read_taxonomy,
-                                      table_path, write_table)
+from themetide.sources.tables import (read_deliveries, read_observation_lines, read_observations, read_level, read_taxonomy,
+                                      read_taxonomy_csv, table_path, write_table)
 
 
 def _out(spark: SparkSession, output: str | None, label: str) -> str:
@@ -64,6 +66,17 @@ def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_changes(read_observations(spark, folder))
 
 
+def published_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals per house after every landing day that changed them, to reproduce earlier reports."""
+    return deliveries.published_totals(read_observations(spark, folder))
+
+
+def reconcile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced deliveries against what landed: missing, short and unannounced files."""
+    return deliveries.reconcile_deliveries(read_deliveries(spark, folder), read_observations(spark, folder),
+                                           read_observation_lines(spark, folder))
+
+
 # ------------------------------------------------------------- validated facts
 
 def computed_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,6 +204,12 @@ def taxonomy_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(spark, folder)
 
 
+def headings_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The headings of all CSV files under ``path``, read by column name, each with its code (null: no segment)."""
+    headings = read_taxonomy_csv(spark, path, line_col="line_no")
+    return headings.withColumn("tid", F.nullif(F.concat_ws(SEPARATOR, *LEVELS), F.lit("")))
+
+
 def taxonomy_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.taxonomy_duplicates(taxonomy.taxonomy_codes(read_taxonomy(spark, folder)))
 
@@ -216,6 +235,11 @@ def taxonomy_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.taxonomy_coverage(facts(spark, folder), lookup(spark, folder))
 
 
+def debate_key_themes(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The themes that set each debate apart from all others, with their headings."""
+    return debates.debate_key_themes(facts(spark, folder), lookup(spark, folder), limit)
+
+
 # -------------------------------------------------------------------- rollups
 
 def full_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,67 @@ SELECT id, count(DISTINCT loaded_at) AS deliveries, min(loaded_at) AS first_load
        count(DISTINCT tot) > 1 AS changed
 FROM observations GROUP BY id HAVING count(DISTINCT loaded_at) >= 2"""
 
+PUBLISHED_TOTALS_SQL = f"""
+WITH best AS (
+  SELECT *, CAST(loaded_at AS DATE) AS landed FROM observations
+  QUALIFY row_number() OVER (PARTITION BY id, CAST(loaded_at AS DATE) ORDER BY loaded_at DESC,
+    tot DESC NULLS LAST, tid DESC NULLS LAST, filename DESC NULLS LAST, house DESC NULLS LAST,
+    year DESC NULLS LAST, mon DESC NULLS LAST, day DESC NULLS LAST) = 1),
+valid AS (
+  SELECT {DATE_EXPR} AS date, house, coalesce(tot, 0) AS tot, landed,
+         coalesce(lead(landed) OVER (PARTITION BY id ORDER BY landed), DATE '9999-12-31') AS until
+  FROM best),
+states AS (
+  SELECT g.date, g.house, d.landed AS landing_date,
+         coalesce(sum(v.tot), 0) AS total_count, count(v.landed) AS facts
+  FROM (SELECT DISTINCT date, house FROM valid) g
+  CROSS JOIN (SELECT DISTINCT landed FROM valid) d
+  LEFT JOIN valid v ON coalesce(v.date, DATE '0001-01-01') = coalesce(g.date, DATE '0001-01-01')
+    AND coalesce(v.house, '') = coalesce(g.house, '') AND v.landed <= d.landed AND d.landed < v.until
+  GROUP BY ALL),
+steps AS (
+  SELECT *, lag(total_count, 1, 0) OVER w AS old_total, lag(facts, 1, 0) OVER w AS old_facts
+  FROM states WINDOW w AS (PARTITION BY date, house ORDER BY landing_date))
+SELECT date, house, landing_date, CAST(total_count AS BIGINT) AS total_count, facts,
+       CAST(total_count - old_total AS BIGINT) AS change
+FROM steps WHERE total_count <> old_total OR facts <> old_facts"""
+
+RECONCILE_DELIVERIES_SQL = r"""
+WITH landings AS (
+  SELECT filename AS file_name, loaded_at, false AS feed, count(DISTINCT id) AS landed_rows
+  FROM observations GROUP BY filename, loaded_at
+  UNION ALL
+  SELECT csv_file, NULL, true, count(DISTINCT CASE WHEN line_no <> 1 THEN nullif(regexp_replace(text, '\r$', ''), '') END)
+  FROM observation_lines GROUP BY csv_file),
+matched AS (
+  SELECT d.delivery_id, coalesce(d.file_name, l.file_name) AS file_name, coalesce(d.loaded_at, l.loaded_at) AS loaded_at,
+         d.row_count, l.landed_rows, l.file_name IS NOT NULL AS has_landing,
+         max(d.delivery_id) OVER (PARTITION BY l.file_name, l.loaded_at, l.feed) AS newest
+  FROM deliveries d FULL JOIN landings l
+    ON d.file_name = l.file_name AND d.loaded_at IS NOT NULL AND (l.feed OR d.loaded_at = l.loaded_at))
+SELECT delivery_id, file_name, loaded_at, row_count, landed_rows,
+       CASE WHEN delivery_id IS NULL THEN 'unannounced' WHEN NOT has_landing THEN 'missing'
+            WHEN newest > delivery_id THEN 'superseded' WHEN row_count IS NULL THEN 'uncounted'
+            WHEN landed_rows < row_count THEN 'short' WHEN landed_rows > row_count THEN 'surplus'
+            ELSE 'complete' END AS status
+FROM matched"""
+
+DEBATE_KEY_THEMES_SQL = f"""WITH {FACTS}, {LOOKUP},
+a AS (SELECT filename, s1 || ':' || s2 AS tid, CAST(coalesce(sum(tot), 0) AS DOUBLE) AS a
+      FROM facts WHERE s2 IS NOT NULL GROUP BY ALL),
+abcd AS (
+  SELECT filename, tid, a, sum(a) OVER (PARTITION BY tid) - a AS b, sum(a) OVER (PARTITION BY filename) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY filename) AS d FROM a),
+expected AS (SELECT *, c * (a + b) / (c + d) AS e1, d * (a + b) / (c + d) AS e2 FROM abcd WHERE a > 0),
+scored AS (
+  SELECT filename, tid, a, 2 * (a * ln(a / e1) + CASE WHEN b > 0 THEN b * ln(b / e2) ELSE 0 END) AS log_likelihood
+  FROM expected WHERE a * (c + d) > c * (a + b)),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY filename ORDER BY round(log_likelihood, 9) DESC, tid) AS position
+  FROM scored WHERE log_likelihood >= 3.84)
+SELECT filename, CAST(position AS INTEGER) AS position, tid, thematicheading, CAST(a AS BIGINT) AS count, log_likelihood
+FROM top LEFT JOIN lookup USING (tid) WHERE position <= 10"""
+
 VALIDATED_RAW_SQL = f"WITH {FACTS} SELECT * FROM facts"
 
 SPLIT_HIERARCHY_SQL = f"""WITH {FACTS}
@@ -248,6 +309,9 @@ FROM rows GROUP BY date, house, tid"""
 ORACLES = {
     "current_observations": CURRENT_OBSERVATIONS_SQL,
     "delivery_changes": DELIVERY_CHANGES_SQL,
+    "published_totals": PUBLISHED_TOTALS_SQL,
+    "reconcile_deliveries": RECONCILE_DELIVERIES_SQL,
+    "debate_key_themes": DEBATE_KEY_THEMES_SQL,
     "validated_raw": VALIDATED_RAW_SQL,
     "split_hierarchy": SPLIT_HIERARCHY_SQL,
     "assemble_date": ASSEMBLE_DATE_SQL,

@@ -30,6 +30,15 @@ OBSERVATION_LINES = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("exported_at", T.TimestampNTZType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("withdrawn", T.BooleanType()),
+])
+
 TAXONOMY = T.StructType([
     T.StructField("line_no", T.LongType()),
     *[T.StructField(s, T.StringType()) for s in LEVELS],

@@ -7,6 +7,7 @@ are selected, so column pruning reaches the Parquet scan.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,11 @@ def read_observation_lines(spark: SparkSession, folder: str) -> DataFrame:
                          schemas.OBSERVATION_LINES)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The source's own list of delivered files, one row per announcement."""
+    return read_declared(spark, table_path(folder, "deliveries"), schemas.DELIVERIES)
+
+
 def read_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     """The thematic headings file, one row per line, segments kept as text."""
     return read_declared(spark, table_path(folder, "taxonomy"), schemas.TAXONOMY)
@@ -62,16 +68,29 @@ def read_observations_csv(spark: SparkSession, path: str, null_token: str = "NUL
             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
 
 
-def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headings CSV file (header ``s1..s5,thematicheading``) with every segment as text.
+def read_taxonomy_csv(spark: SparkSession, path: str, line_col: str | None = None) -> DataFrame:
+    """Read headings CSV files (columns ``s1..s5`` and ``thematicheading``) with every segment as text.
 
-    Segments stay strings, so ``01`` keeps its zero. ``line_no`` is an ordinal
-    that increases with the position in the file (Spark reads a file's splits
-    in order), which is all "the later line wins" needs; it is not contiguous.
+    ``path`` is a file or a folder searched at any depth. Each file has its own header,
+    and columns are taken by name, so their order and further columns don't matter; a file
+    that lacks one is refused. Segments stay strings, so ``01`` keeps its zero; empty
+    fields are null. ``line_no`` comes from ``line_col``; without one it is an ordinal that
+    increases with the position in the file, which is all "the later line wins" needs.
     """
-    df = spark.read.option("header", True).csv(path)  # columns by name; without inference all are text
-    return df.select(F.monotonically_increasing_id().alias("line_no"), *schemas.LEVELS,
-                     "thematicheading")
+    wanted = [*([line_col] if line_col else []), *schemas.LEVELS, "thematicheading"]
+    found = None
+    for name in sorted(spark.read.option("recursiveFileLookup", True).text(path).inputFiles()):
+        file = unquote(name)
+        rows = spark.read.options(header=True, multiLine=True, escape='"').csv(file)
+        missing = [c for c in wanted if c not in rows.columns]
+        if missing:
+            raise ValueError(f"{file} has no column {', '.join(missing)}")
+        rows = rows.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in wanted))
+        found = rows if found is None else found.unionByName(rows)
+    if found is None:
+        return spark.createDataFrame([], schemas.TAXONOMY)
+    line_no = F.col(line_col).cast("bigint") if line_col else F.monotonically_increasing_id()
+    return found.select(line_no.alias("line_no"), *schemas.LEVELS, "thematicheading")
 
 
 def read_level(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
