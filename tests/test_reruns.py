@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tests.conftest import rows_of
 from themetide.operators import reports
 from themetide.operators.deliveries import current_observations
 from themetide.plans import detection, preparation
-from themetide.schemas import OBSERVATIONS
+from themetide.schemas import OBSERVATIONS, TAXONOMY
+from themetide.session import work_root
 from themetide.sources import tables
 from themetide.streaming import deliveries as S
 
@@ -22,6 +24,17 @@ def landed(spark, rows):
                                   for i, day, tot, at in rows], OBSERVATIONS)
 
 
+def test_preparation_writes_each_table_once(spark, tmp_path):
+    folder, work = str(tmp_path / "in"), work_root(spark).removeprefix("file:")
+    landed(spark, [(1, 5, 2, (1, 1)), (2, 5, 3, (1, 1))]).write.parquet(f"{folder}/observations.parquet")
+    spark.createDataFrame([(2, "KX", "01", None, None, None, "heading")], TAXONOMY).write.parquet(f"{folder}/taxonomy.parquet")
+    before = set(os.listdir(work)) if os.path.isdir(work) else set()
+    paths = preparation.prepare(spark, folder, str(tmp_path / "out"))
+    stored = {name.rsplit("-", 1)[0] for name in set(os.listdir(work)) - before}
+    assert stored == {"counted-values"}  # only what the exact median is read from
+    assert spark.read.parquet(paths["daily_s2"]).first()["total_count"] == 5
+
+
 def test_snapshot_interval_may_change_between_runs(spark, tmp_path):
     root = str(tmp_path)
     for epoch in range(19):

@@ -84,10 +84,10 @@ def computed_facts(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validated_raw(current_rows(spark, folder))
 
 
-def facts(spark: SparkSession, folder: str) -> DataFrame:
+def facts(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
     """The validated fact table, written once per session and input and then reused."""
     return stored(spark, folder, "validated_raw", ("observations",),
-                  lambda: computed_facts(spark, folder))
+                  lambda: computed_facts(spark, folder), write)
 
 
 def lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +101,14 @@ def validated_raw(spark: SparkSession, folder: str, output: str | None = None,
     ``output/validated_raw`` holds the facts; ``invalid_codes``,
     ``null_profile`` and ``taxonomy_coverage`` are written next to it. The
     reports are computed from the stored facts, so the raw deliveries are
-    read and merged once.
+    read and merged once. Without ``output`` the facts are the session's stored table.
     """
     root = _out(spark, output, "validated")
-    path = os.path.join(root, "validated_raw")
-    write_table(facts(spark, folder), path, compression)
-    written = spark.read.parquet(path)
+    if output is None:
+        written = facts(spark, folder)
+    else:
+        written = spark.read.parquet(write_table(facts(spark, folder, write=False),
+                                                 os.path.join(root, "validated_raw"), compression))
     write_table(validation.invalid_codes(written), os.path.join(root, "invalid_codes"))
     write_table(profiling.null_profile(written), os.path.join(root, "null_profile"))
     write_table(taxonomy.taxonomy_coverage(written, lookup(spark, folder)),
@@ -256,19 +258,18 @@ def levels_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_full_tid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write and return the daily full-code rollup."""
-    path = _out(spark, output, "daily_full_tid")
-    write_table(full_table(spark, folder), path)
-    return spark.read.parquet(path)
+    """The daily full-code rollup, written to ``output`` or stored for the session."""
+    full = full_table(spark, folder)
+    return full if output is None else spark.read.parquet(write_table(full, output))
 
 
 def _daily_sk(k: int):
     def job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-        path = _out(spark, output, f"daily_s{k}")
-        write_table(rollup.daily_level(levels_table(spark, folder), k), path)
-        return spark.read.parquet(path)
+        level = rollup.daily_level(levels_table(spark, folder), k)
+        return level if output is None else spark.read.parquet(write_table(level, output))
     job.__name__ = f"daily_s{k}"
-    job.__doc__ = f"Write and return the level-{k} daily rollup (date, house, s1..s{k})."
+    job.__doc__ = (f"The level-{k} daily rollup (date, house, s1..s{k}), written to ``output`` "
+                   "or read from the session's stored levels.")
     return job
 
 
@@ -288,9 +289,9 @@ def prepare(spark: SparkSession, folder: str, output: str, compression: str = "s
     calendar, code, measure, house and level profiles) and the taxonomy
     coverage report; write ``daily_full_tid`` and ``daily_s1..daily_s5``.
     Every write overwrites, so a rerun after a stop leaves no duplicates.
-    The level tables are summed from the full-code table, which is summed
-    from the validated facts; each is computed once per session and input
-    (see ``stored``), so the raw rows are merged once.
+    The level tables are summed from the written full-code table, which is
+    summed from the written facts, so the raw rows are merged once and each
+    table is written once, to ``output`` alone.
     """
     paths: dict[str, str] = {}
 
@@ -298,12 +299,13 @@ def prepare(spark: SparkSession, folder: str, output: str, compression: str = "s
         paths[name] = write_table(df, os.path.join(output, name), codec)
         return paths[name]
 
-    put("validated_raw", facts(spark, folder), compression)
+    put("validated_raw", facts(spark, folder, write=False), compression)
     validated = spark.read.parquet(paths["validated_raw"])
 
     def rollups() -> None:
-        put("daily_full_tid", full_table(spark, folder), compression)
-        put("daily_levels", levels_table(spark, folder), compression)
+        put("daily_full_tid", rollup.daily_full_tid(validated), compression)
+        full = spark.read.parquet(paths["daily_full_tid"])
+        put("daily_levels", rollup.daily_levels(full), compression)
         levels = spark.read.parquet(paths["daily_levels"])
         concurrently([lambda k=k: put(f"daily_s{k}", rollup.daily_level(levels, k), compression)
                       for k in range(1, 6)])

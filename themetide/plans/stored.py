@@ -44,8 +44,12 @@ def input_signature(spark: SparkSession, folder: str, tables: tuple[str, ...]) -
 
 
 def stored(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...],
-           build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``build()`` computes, written on first use for these inputs, then reused."""
+           build: Callable[[], DataFrame], write: bool = True) -> DataFrame:
+    """The table ``build()`` computes, written on first use for these inputs, then reused.
+
+    With ``write=False`` a table that isn't stored yet is only planned, for jobs
+    that write it to a place of their own.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), label,
            input_signature(spark, folder, tables))
     path = _WRITTEN.get(key)
@@ -53,6 +57,8 @@ def stored(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]
         p, fs = _hadoop_path(spark, path)
         if not fs.exists(p):
             path = None
+    if path is None and not write:
+        return build()
     if path is None:
         path = write_table(build(), fresh_folder(spark, label))
         _WRITTEN[key] = path
