@@ -94,3 +94,26 @@ def copies(docs):
     for doc_id, text in docs:
         groups.setdefault(sha(SPACE.sub(" ", text or "")), []).append(doc_id)
     return [(i, min((x for x in ids if x is not None), default=None), len(ids), key) for key, ids in groups.items() for i in ids]
+
+
+def without_repeated_lines(docs, min_words=5):
+    """(id, lines, lines removed, kept text) of each document, from all runs of worded lines; ids are distinct."""
+    seen, rows = set(), []
+    for doc_id, text in sorted(docs):
+        lines = text.split("\n")
+        worded = [k for k, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for b in range(len(worded)):  # by last line, so that runs higher up in the text are known
+            for a in range(b + 1):
+                run = tuple(lines[k].strip() for k in worded[a:b + 1])
+                if sum(len(line.split()) for line in run) >= min_words:
+                    if run in seen:
+                        gone.update(worded[a:b + 1])
+                    seen.add(run)
+        stay = [k for k in worded if k not in gone]
+        for k, line in enumerate(lines):
+            beside = [max((w for w in worded if w < k), default=-1), min((w for w in worded if w > k), default=-1)]
+            if not line.strip() and gone and not set(beside) & set(stay):
+                gone.add(k)
+        rows.append((doc_id, len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)))
+    return rows

@@ -110,6 +110,20 @@ def test_repeated_lines(spark):
     assert found[6].text == "q"
 
 
+def test_single_repeated_lines_go_and_tiny_ones_stay(spark):
+    notice = "copying of this text is free"
+    texts = [(1, f"a\n\n{notice}\n\nb\n}}"), (2, f"c\n\n {notice}\r\n\nd\n}}"), (3, notice), (4, "版权归作者所有"), (5, "版权归作者所有")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert found == {1: texts[0][1], 2: "c\n\n\nd\n}", 3: "", 4: texts[3][1], 5: ""}
+
+
+def test_repeated_lines_equal_plain_removal(spark):
+    rng = random.Random(8)
+    lines = ["", "", " ", "}", "x", "two words", "now three words", "a line of five words", "and here is one of seven words"]
+    texts = [(k, "\n".join(rng.choices(lines[:7] if k % 3 else lines, k=rng.randint(1, 12)))) for k in range(150)]
+    assert rows(line_dedup.remove_repeated_lines(frame(spark, texts))) == ordered(plain.without_repeated_lines(texts))
+
+
 def test_packing_round_trip(spark, texts):
     found = packing.pack_documents(frame(spark, texts), capacity=256).collect()
     encode = encoding(os.environ["TOKENIZER_DIR"]).encode_ordinary

@@ -1,10 +1,10 @@
-"""Removal of runs of lines that occur earlier, found by winnowed fingerprints.
+"""Removal of runs of lines that occur earlier, found by the hashes of their shortest parts.
 
-Every ``run`` consecutive lines have a hash, and of every ``window`` consecutive hashes
-the least is a fingerprint. Two equal runs of ``run + window - 1`` lines are thus
-sure to share one at the same place. Each later fingerprint is joined with its first
-occurrence only, and the match is extended line by line in both directions.
-Everything is DataFrame functions.
+A run counts if it has enough words. Any such run is made of shorter ones that have just
+enough: from each line on, and back from each line, as few lines as reach the limit. These
+have a hash each, at most two for a line, and those that don't stand at the first place of
+their hash are repeats. A repeated run of any length is thus found whole, wherever its lines
+stand first. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,67 +14,88 @@ from pyspark.sql import functions as F
 
 from themetide.llm.blocks import keep
 
+#: Runs that make up more than one of this many equal shares of all don't shuffle; there are fewer than that.
+SHARES = 1000
+_SPACE = " \t\r\f\v"
+#: Where a word ends: at spaces, and before each character of scripts that are written without them.
+_WORD_END = (r"[ \t\r\f\x0B]+|(?<=[^ \t\r\f\x0B])"
+             r"(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])")
 
-def _fingerprints(lines: Column, run: int, window: int) -> Column:
-    """(hash, -place) of the selected runs; of equal minima in a window, the last."""
-    places = F.sequence(F.lit(0), F.size(lines) - run)
-    hashes = F.transform(places, lambda i: F.struct(
-        F.xxhash64(F.slice(lines, i + 1, run)).alias("hash"), (-i).alias("back")))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - run - window + 2, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i, window))))
 
+def _worded_lines(lines: Column, min_words: int) -> Column:
+    """Place, hash and number of words (counted up to ``min_words``) of each line that isn't blank."""
+    def describe(line: Column, at: Column) -> Column:
+        text = F.trim(line, F.lit(_SPACE))
+        words = F.when(text == "", 0).otherwise(F.size(F.split(text, _WORD_END, min_words)))
+        return F.struct(at.alias("at"), F.xxhash64(text).alias("hash"), words.alias("words"))
 
-def _equal_until(a: Column, b: Column) -> Column:
-    """How many elements two arrays share from their start on."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_other = F.array_position(same, False)
-    return F.when(first_other == 0, F.size(same)).otherwise(first_other - 1).cast("int")
+    return F.filter(F.transform(lines, describe), lambda line: line["words"] > 0)
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3,
-                          window: int = 3) -> DataFrame:
-    """Delete runs of at least ``run`` lines that also stand earlier.
+def _shortest_run(lines: Column, min_words: int, seed: int) -> Column:
+    """Size, hash and words of the first lines that together have ``min_words``, or of all if they have fewer."""
+    start = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"), F.lit(seed).cast("long").alias("hash"))
+    return F.aggregate(lines, start, lambda run, line: F.when(run["words"] >= min_words, run).otherwise(F.struct(
+        (run["size"] + 1).alias("size"), (run["words"] + line["words"]).alias("words"),
+        F.xxhash64(run["hash"], line["hash"]).alias("hash"))))
+
+
+def _runs(lines: Column, min_words: int) -> Column:
+    """(hash, start, size) of the shortest runs from each line on and back from each line.
+
+    Both hash their lines in the order they take them, from different seeds.
+    """
+    def run(start: Column, found: Column) -> Column:
+        return F.struct(found["hash"].alias("hash"), start.cast("int").alias("start"),
+                        found["size"].alias("size"), found["words"].alias("words"))
+
+    def onwards(_: Column, i: Column) -> Column:
+        return run(i, _shortest_run(F.slice(lines, i + 1, min_words), min_words, 0))
+
+    def back(line: Column, i: Column) -> Column:
+        size = F.least(i + 1, F.lit(min_words))
+        found = _shortest_run(F.reverse(F.slice(lines, i - size + 2, size)), min_words, 1)
+        return F.when(line["words"] < min_words, run(i - found["size"] + 1, found))
+
+    return F.filter(F.concat(F.transform(lines, onwards), F.transform(lines, back)), lambda r: r["words"] >= min_words)
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          min_words: int = 5) -> DataFrame:
+    """Delete every run of lines with at least ``min_words`` words that also stands earlier.
 
     Earlier means in a document with a smaller id (null before all others; of rows that share
     an id, one comes first), or higher up in the same text. Lines are compared without
-    surrounding spaces. Within a repeated run of ``run + window - 1`` lines or more, all
-    lines go but, at most, ``window - 1`` at either end whose fingerprints first occur in
-    another place; shorter repeats may stay, and lines that don't repeat always do. Returns
-    ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` (the kept lines), a row for each
-    input row. Null texts have no lines and stay null.
+    surrounding white space and blank lines not at all: these stay beside a line that stays. A
+    single line is a run too; shorter repeats, such as lone brackets, stay. In scripts without
+    spaces each character is a word. Returns ``doc_id``, ``n_lines``, ``n_removed`` and
+    ``text`` (the kept lines), a row for each input row. Null texts have no lines and stay null.
     """
-    if window > run:
-        raise ValueError("fingerprints further apart than a run would leave gaps: window must not exceed run")
-    lines = F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.trim(x)))
-    rows = keep(docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"),
-                            docs[text_col].alias("text")).withColumn("lines", lines), "document-lines")
-
-    long_enough = rows.where(F.size("lines") >= run)
-    prints = keep(long_enough.select("row", "id", F.explode(_fingerprints(F.col("lines"), run, window)).alias("print"))
-                  .select("row", "id", F.col("print.hash").alias("hash"), (-F.col("print.back")).alias("place")), "fingerprints")
-    order = F.struct("id", "row", "place")
-    firsts = (prints.groupBy("hash").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select("hash", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
-    matches = prints.join(firsts, "hash").where("row != first_row or place != first_place")
-
-    hashes = rows.select("row", "lines")
-    pairs = (matches.select("row", "place", "first_row", "first_place")
-             .join(hashes, "row")
-             .join(hashes.select(F.col("row").alias("first_row"), F.col("lines").alias("first_lines")), "first_row"))
-    after = _equal_until(F.slice("lines", F.col("place") + 1, F.size("lines")),
-                         F.slice("first_lines", F.col("first_place") + 1, F.size("first_lines")))
-    before = _equal_until(F.reverse(F.slice("lines", F.lit(1), F.col("place"))),
-                          F.reverse(F.slice("first_lines", F.lit(1), F.col("first_place"))))
-    runs = (pairs.select("row", (F.col("place") - before).alias("start"), (F.col("place") + after).alias("end"))
-            .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
-
-    texts = rows.select("row", "id", "text").join(runs, "row", "left")
-    parts = F.split("text", "\n")
-    kept = F.when(F.col("runs").isNull(), parts).otherwise(F.filter(
-        parts, lambda _, i: ~F.exists("runs", lambda r: (i >= r["start"]) & (i < r["end"]))))
-    n_lines = F.coalesce(F.size(parts), F.lit(0))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long")
+    split = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"),
+                        F.split(docs[text_col], "\n").alias("lines"))
+    rows = keep(split.withColumn("worded", _worded_lines(F.col("lines"), min_words)), "document-lines")
+
+    runs = keep(rows.select("row", "id", F.explode(_runs(F.col("worded"), min_words)).alias("run"))
+                .select("row", "id", "run.hash", "run.start", "run.size"), "line-runs")
+    firsts = keep(runs.groupBy("hash").agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count("*").alias("n"))
+                  .where("n > 1").select("hash", "first.row", "first.start", "n")
+                  .toDF("hash", "first_row", "first_start", "n"), "first-runs")
+    is_large = F.col("n") > runs.count() // SHARES
+    large = F.broadcast(firsts.where(is_large))
+    repeats = (runs.join(large, "hash").unionByName(
+        runs.join(large, "hash", "left_anti").join(firsts.where(~is_large), "hash"))
+        .where("row != first_row or start != first_start"))
+    gone = repeats.groupBy("row").agg(F.collect_list(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("gone"))
+
+    # A worded line that stays keeps the blank ones around it: all between the worded lines before and after it.
+    edges = F.concat(F.array(F.lit(-1)), F.col("worded.at"), F.array(F.size("lines")))
+    texts = rows.select("row", "id", "lines", edges.alias("edges")).join(gone, "row", "left")
+    stays = F.array_except(F.sequence(F.lit(0), F.size("edges") - 3), F.flatten("gone"))
+    around = F.transform(stays, lambda k: F.sequence(F.get("edges", k) + 1, F.get("edges", k + 2) - 1))
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(
+        F.transform(F.array_distinct(F.flatten(around)), lambda at: F.get("lines", at)))
+    n_lines = F.coalesce(F.when(F.col("lines").isNotNull(), F.size("lines")), F.lit(0)).cast("long")
     return texts.withColumn("kept", kept).select(
         F.col("id").alias("doc_id"), n_lines.alias("n_lines"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts) - F.size("kept")).cast("long").alias("n_removed"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
         F.array_join("kept", "\n").alias("text"))
