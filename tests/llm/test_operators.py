@@ -6,7 +6,9 @@ import gzip
 import hashlib
 import os
 import random
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,8 +160,13 @@ def test_ids_equal_the_tokenizers_vocabulary(texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for _, text in texts:
-        assert encoding(folder).encode_ordinary(text or "") == reference.encode(text or "", add_special_tokens=False).ids
+    for _, text in [*texts, (99, "a <|endoftext|>\n<|endoftext|>b <|endoftext")]:
+        assert encoding(folder).encode(text or "", allowed_special="all") == reference.encode(text or "", add_special_tokens=False).ids
+
+
+def test_packed_texts_may_quote_special_tokens(spark):
+    found = packing.pack_documents(frame(spark, [(1, "<|endoftext|>")])).first()
+    assert (found.length, found.ids_crc32) == (2, zlib.crc32(np.array([50256, 0], "<u4").tobytes()))
 
 
 def test_toxicity_on_held_out_texts(spark):

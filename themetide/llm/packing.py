@@ -167,14 +167,14 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, end
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoding(tokenizer_dir).encode_ordinary, TaskContext.get().partitionId()
+        encode, task = encoding(tokenizer_dir).encode, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             schema = pa.schema([("doc_id", batch.schema.field("id").type), ("piece", pa.int32()), ("start", pa.int64()),
                                 ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()), ("rank", pa.int64())])
             rows = []
             for doc_id, text in rows_of([batch]):
-                ids = np.array([*encode(text), end_id], "<u4")
+                ids = np.array([*encode(text, allowed_special="all"), end_id], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), task, seen[b - a]))
