@@ -156,6 +156,15 @@ def test_bin_completion_is_never_worse_than_best_fit(seed):
     assert sum(n for n, _ in found) <= sum(n for n, _ in packing.best_fit(dict(counts), 60))
 
 
+def test_search_reaches_every_undominated_filling():
+    counts = np.zeros(31, np.int64)
+    counts[[11, 9, 8, 7, 6, 5, 4, 3]] = 1
+    found = [f for f in packing.fillings(counts, 30) if f]
+    assert {f for f in found if sum(f) == 30} == {(11, 9, 7, 3), (11, 8, 7, 4), (11, 8, 6, 5), (9, 8, 7, 6), (11, 9, 6, 4)}
+    assert len(set(found)) == len(found)
+    assert sum(n for n, _ in packing.complete_bins({7: 2, 8: 1, 11: 2, 13: 1}, 30)) == 2
+
+
 def test_ids_equal_the_tokenizers_vocabulary(texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]

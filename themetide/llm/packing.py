@@ -14,7 +14,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 from themetide.llm.blocks import batch_of, keep, rows_of
 from themetide.llm.tokens import encoding
 
-#: Partial solutions that the search looks at before it returns the best one so far.
+#: Partial solutions and fillings that the search looks at before it returns the best one so far.
 SEARCH_STEPS = 20_000
-#: Fillings compared for one sequence.
-FILLINGS = 6
 
 #: How often a sequence with these piece lengths is made.
 Patterns = list[tuple[int, tuple[int, ...]]]
@@ -51,43 +49,74 @@ def best_fit(counts: dict[int, int], capacity: int) -> Patterns:
     return [(n, held) for _, held, n in open_bins]
 
 
-def fillings(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to use ``room``, least waste first.
+def _spread(sums: int, n: int) -> int:
+    """The set of ``sums`` (a bit for each), each also with 1 to ``n`` added."""
+    done = 0
+    while done < n:
+        step = min(done + 1, n - done)
+        sums |= sums << step
+        done += step
+    return sums
+
+
+def _dominated(filling: tuple[int, ...], waste: int, free: int) -> bool:
+    """Whether a piece in the set ``free`` could take the place of none, one shorter or several in ``filling``."""
+    one = several = 0
+    for length in filling:
+        several |= (several | one) << length
+        one |= 1 << length
+    longer = _spread(1 | one, waste - 1) << 1 if waste else 0
+    return bool(free & (longer | _spread(several, waste)))
+
+
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated ways to use ``room``, least waste first, each made when it is asked for.
 
     A filling is dominated if some of its pieces could be exchanged for a single longer
-    piece that is at hand and fits: the short ones are easier to place later.
+    piece that is at hand and fits: the short ones are easier to place later. None stands for
+    a start that was given up for this, so that the caller can limit the work.
     """
-    if not room or not counts[1:room + 1].any():
-        return [()]
-    if counts[room]:
-        return [(room,)]
     sizes = np.flatnonzero(counts[:room + 1])[::-1]
-    found: set[tuple[int, ...]] = set()
+    if not room or not len(sizes):
+        return iter([()])
+    if counts[room]:
+        return iter([(room,)])
     other = room - sizes
-    exact = sizes[(counts[other] > (other == sizes)) & (other <= sizes) & (other > 0)]
-    found.update((int(a), room - int(a)) for a in exact[:FILLINGS])
-    for first in sizes[:FILLINGS].tolist():
-        filling, left = [first], room - first
-        while left:
-            fits = np.flatnonzero(counts[:left + 1])[::-1]
-            free = next((int(s) for s in fits if counts[s] > filling.count(s)), 0)
-            if not free:
-                break
-            filling.append(free)
-            left -= free
-        found.add(tuple(filling))
-
-    def dominated(filling: tuple[int, ...]) -> bool:
-        waste = room - sum(filling)
-        for n in range(1, min(len(filling), 3) + 1):
-            for part in combinations(filling, n):
-                longer = np.flatnonzero(counts[sum(part) + (n == 1):sum(part) + waste + 1])
-                if len(longer):
-                    return True
-        return False
-
-    kept = [f for f in found if not dominated(f)] or list(found)
-    return sorted(kept, key=lambda f: (room - sum(f), len(f), f))[:FILLINGS]
+    exact = sizes[(counts[other] > (other == sizes)) & (other <= sizes)]
+    return chain(((int(a), room - int(a)) for a in exact), _other_fillings(sizes, counts[sizes], room))
+
+
+def _other_fillings(sizes: np.ndarray, counts: np.ndarray, room: int) -> Iterator[tuple[int, ...] | None]:
+    """The undominated fillings but pairs without waste; ``sizes`` go from long to short."""
+    pieces = list(zip(sizes.tolist(), counts.tolist()))
+    within = (1 << room + 1) - 1
+    sums = [1]  # what the pieces from each size on can add up to
+    for length, n in reversed(pieces):
+        reach, step, n = sums[-1], 1, min(n, room // length)
+        while n:
+            step = min(step, n)
+            reach |= reach << step * length & within
+            n, step = n - step, step * 2
+        sums.append(reach)
+    sums.reverse()
+    every = sum(1 << length for length, _ in pieces)
+
+    for waste in range(room):
+        # Next size, room left for it, pieces so far, and the longer sizes of which some are still at hand.
+        open_parts = [(0, room - waste, (), 0)] if sums[0] >> room - waste & 1 else []
+        while open_parts:
+            at, left, held, free = open_parts.pop()
+            if not left:
+                free |= every & (2 << pieces[at][0]) - 1 if at < len(pieces) else 0
+            if _dominated(held, waste, free):
+                yield None
+            elif not left:
+                yield held if waste or len(held) != 2 else None
+            else:
+                length, n = pieces[at]
+                for k in range(min(n, left // length) + 1):
+                    if sums[at + 1] >> left - k * length & 1:
+                        open_parts.append((at + 1, left - k * length, held + (length,) * k, free | (k < n) << length))
 
 
 def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Patterns:
@@ -106,7 +135,7 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STE
         left[longest] -= 1
         ways = fillings(left, capacity - longest)
         left[longest] += 1
-        return iter([(longest, *way) for way in ways])
+        return ((longest, *way) if way is not None else () for way in ways)
 
     open_choices = [options()] if total else []
     while open_choices and fewest > bound and steps:
@@ -119,6 +148,8 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STE
                 np.add.at(left, list(undone), n)
                 used, wasted = used - n, wasted - n * (capacity - sum(undone))
             continue
+        if not lengths:
+            continue
         n = min(int(left[s]) // lengths.count(s) for s in set(lengths))
         np.subtract.at(left, list(lengths), n)
         path.append((n, lengths))
