@@ -75,6 +75,17 @@ def test_watermark_drops_late_first_landings(spark, tmp_path):
                    (dt.date(2001, 2, 20), "Commons"): (7, 1)}
 
 
+def test_first_landing_day_may_span_batches(spark, tmp_path):
+    d1, d2 = dt.datetime(2001, 3, 2, 8), dt.datetime(2001, 3, 3, 8)
+    old = (1, "a.xml", "Commons", 2001, "feb", 1, "QA", 2, d1)
+    batches = [[old, (2, "a.xml", "Commons", 2001, "mar", 1, "QA", 3, d1)],
+               [old, (3, "b.xml", "Commons", 2001, "mar", 1, "QA", 4, d2)]]
+    for epoch, rows in enumerate(batches):
+        S.apply_watermark_batch(spark.createDataFrame(rows, OBSERVATIONS), epoch, str(tmp_path))
+    got = {r["date"]: (r["total_count"], r["rows"]) for r in S.watermarked_totals_table(spark, str(tmp_path)).collect()}
+    assert got == {dt.date(2001, 2, 1): (2, 1), dt.date(2001, 3, 1): (7, 2)}
+
+
 @pytest.mark.parametrize("every", [1, 2])
 def test_snapshots_do_not_change_results(spark, tmp_path, every):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "live")

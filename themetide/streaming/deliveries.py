@@ -365,7 +365,8 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
     minus ``delay_days``. Only an id's first landing counts (ties at its first
     landing time broken as in ``current_observations``); counted rows dated
     before the watermark are dropped. Ids whose first landing lies behind the
-    watermark are no longer looked up: their rows would be dropped as late.
+    watermarks of all the batch's landing days are not looked up: their rows
+    would be dropped as late.
     """
     spark = batch.sparkSession
     rows = (batch.select(*ROW_COLUMNS)
@@ -385,9 +386,9 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
                                              "day")]
     first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
              .where(F.col("_r") == 1).drop("_r"))
-    least = marks.agg(F.min("watermark")).first()[0]
+    least, all_marked = marks.agg(F.min("watermark"), F.every(F.col("watermark").isNotNull())).first()
     seen = _read_before(spark, seen_path, epoch, "id long, date date")
-    if least is not None:
+    if all_marked:  # a landing day without a watermark counts rows of any date
         seen = seen.where(F.col("date") >= F.lit(least))
     fresh = first.join(seen, "id", "left_anti")
     counted = (fresh.where(F.col("date").isNotNull())
