@@ -117,3 +117,33 @@ def without_repeated_lines(docs, min_words=5):
                 gone.add(k)
         rows.append((doc_id, len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)))
     return rows
+
+
+def _tree(nodes):
+    """The root over ``nodes``, eight at a time, and the (run, slot) path of each."""
+    levels = [nodes]
+    while len(levels[-1]) > 1:
+        levels.append([sha("".join(levels[-1][k:k + 8])) for k in range(0, len(levels[-1]), 8)])
+    return levels[-1][0], [[(level[at // 8 ** (k + 1) * 8:][:8], at // 8 ** k % 8) for k, level in enumerate(levels[:-1])]
+                           for at in range(len(nodes))]
+
+
+def manifest(docs, copy):
+    """(id, leaf, group's root, root, proof, root from the copy's row, verified) for (id, group, text) rows with distinct ids."""
+    def leaf(row):
+        return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+    groups, claims, rows = {}, {r[:2]: leaf(r) for r in copy}, []
+    for row in sorted(docs):
+        groups.setdefault(row[1], []).append((row[0], leaf(row)))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [_tree([digest for _, digest in groups[g]]) for g in names]
+    root, upper = _tree([subroot for subroot, _ in trees])
+    for name, (subroot, paths), above in zip(names, trees, upper):
+        for (doc_id, digest), path in zip(groups[name], paths):
+            folded, siblings = claims.pop((doc_id, name), None), []
+            for run, slot in path + above:
+                siblings += run[:slot] + run[slot + 1:]
+                folded = folded and sha("".join(run[:slot] + [folded] + run[slot + 1:]))
+            rows.append((doc_id, digest, subroot, root, sha("".join(siblings)), folded, folded == root))
+    return rows + [(doc_id, None, None, None, None, None, False) for doc_id, _ in claims]

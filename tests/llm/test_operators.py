@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from themetide.llm import (chat, components, decontamination, exact_dedup, languages, line_dedup, near_duplicates,
-                           packing, substring_dedup, toxicity, warc)
+from themetide.llm import (chat, components, decontamination, exact_dedup, languages, line_dedup, manifest,
+                           near_duplicates, packing, substring_dedup, toxicity, warc)
 from themetide.llm.tokens import encoding
 
 DOCS = "doc_id long, text string, lang string, id long, row int"  # the last two clash with names used inside
@@ -254,3 +254,23 @@ def test_empty_tables(spark):
                   toxicity.score(docs, toxicity.train(docs, labels)), languages.identify(docs, languages.learn(docs)),
                   chat.format_conversations(turns)):
         assert found.count() == 0
+
+
+def test_manifest_of_a_tampered_copy(spark):
+    schema = "doc_id long, lang string, text string, tree string, index long"  # the last two clash with names used inside
+    docs = [(k * k - 50, ["en", "é", None, ""][k % 4 if k < 40 else 0], f"text {k}") for k in range(700)]
+    docs += [(9_000_000_000, "alone", None), (5, "zz", "x" * 50_000), (6, "zz", "")]
+    copy = [(i, g, t and t.upper() if i % 5 == 0 else t) for i, g, t in docs if i % 7] + [(123_456, "en", "added"), (7, "new", "")]
+    frames = [spark.createDataFrame([(*r, "t", 0) for r in rows], schema).repartition(5) for rows in (docs + docs[:30], copy)]
+    built = manifest.build(frames[0], ["doc_id", "lang", "text"])
+    assert rows(manifest.verify(built, frames[1], ["doc_id", "lang", "text"])) == ordered(plain.manifest(docs, copy))
+
+
+def test_manifest_of_few_rows(spark):
+    schema = "doc_id long, lang string, text string"
+    none = spark.createDataFrame([], schema)
+    assert manifest.verify(manifest.build(none, ["text"]), none, ["text"]).count() == 0
+    one = spark.createDataFrame([(1, None, None), (None, "en", "no id")], schema)
+    found = {r.doc_id: r for r in manifest.verify(manifest.build(one, ["text"]), one, ["text"]).collect()}
+    assert found[1].verified and found[1].leaf == found[1].root == plain.sha("-") and found[1].proof_sha256 == plain.sha("")
+    assert not found[None].verified

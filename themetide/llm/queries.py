@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.llm import (chat, decontamination, exact_dedup, languages, line_dedup, near_duplicates, packing,
-                           substring_dedup, toxicity, warc)
+from themetide.llm import (chat, decontamination, exact_dedup, languages, line_dedup, manifest, near_duplicates,
+                           packing, substring_dedup, toxicity, warc)
 from themetide.llm.blocks import batch_of, keep, rows_of
 from themetide.session import fresh_folder
 from themetide.sources.tables import table_path
@@ -121,3 +121,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
     return ordered.select("conv_id", "text", "repeated", "loss").mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def check_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Check each document of a copy against the manifest of ``docs``."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    return manifest.verify(manifest.build(docs, columns), copy, columns)
