@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import cache
 from itertools import combinations
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -147,3 +148,54 @@ def manifest(docs, copy):
                 folded = folded and sha("".join(run[:slot] + [folded] + run[slot + 1:]))
             rows.append((doc_id, digest, subroot, root, sha("".join(siblings)), folded, folded == root))
     return rows + [(doc_id, None, None, None, None, None, False) for doc_id, _ in claims]
+
+
+def cheapest_repair(turns):
+    """(cost, audit) for (initial, must be deleted, truncated) turns, from the last turn back with whole strings."""
+    @cache
+    def rest(read, before, inserts):
+        ways = [(0, "")] if read == len(turns) and before in ("", "a") else []
+
+        def add(cost, edit, role, *at):
+            if (before, role) in {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}:
+                ways.append((cost + rest(*at)[0], edit + rest(*at)[1]))
+
+        if inserts < 2:
+            for role in "ua":
+                add(3, "I", role, read, role, inserts + 1)
+        if read < len(turns):
+            role, doomed, truncated = turns[read]
+            ways.append((4 + rest(read + 1, before, 0)[0], "D" + rest(read + 1, before, 0)[1]))
+            for given, cost, edit in () if doomed else ((role, 0, "K"), ("u", 3, "R"), ("a", 3, "R")):
+                add(cost + 3 * truncated, edit, given, read + 1, given, 0)
+        return min(ways, default=(float("inf"), ""))
+
+    return rest(0, "", 0)
+
+
+def repaired(rows):
+    """{id: (gaps, blank, duplicate, truncated, illegal, cost, audit, repaired role:text lines)} of (id, turn, role, text) rows."""
+    talks, found = {}, {}
+    for conv, turn, role, text in rows:
+        talks.setdefault(conv, []).append((turn is not None, turn or 0, " " if role is None else role, " " if text is None else text))
+    for conv, turns in talks.items():
+        counts, seen, steps = [0, 0, 0], set(), []
+        for _, _, role, text in sorted(turns):
+            faults = [not words(text), (role, text) in seen, SPACE.sub(" ", text).rstrip()[-1:] not in (".", "!", "?")]
+            seen.add((role, text))
+            if any(faults):
+                counts[faults.index(True)] += 1
+            steps.append((role[:1], faults[0] or faults[1], faults[2]))
+        numbers = {n for known, n, *_ in turns if known}
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        illegal = sum(a[0] + b[0] not in ("su", "ua", "au") for a, b in zip(steps, steps[1:]))
+        cost, audit = cheapest_repair(steps)
+        left, lines = iter(sorted(turns)), []
+        for edit in audit:
+            _, _, role, text = (0, 0, "", "") if edit == "I" else next(left)
+            if edit in "IR":
+                role = "assistant" if lines and lines[-1][0] == "u" else "user"
+            if edit != "D":
+                lines.append(f"{role}:{text}")
+        found[conv] = (gaps, *counts, illegal, cost, audit, "\n".join(lines))
+    return found

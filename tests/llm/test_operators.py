@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from themetide.llm import (chat, components, decontamination, exact_dedup, languages, line_dedup, manifest,
-                           near_duplicates, packing, substring_dedup, toxicity, warc)
+from themetide.llm import (chat, components, conversation_repair, decontamination, exact_dedup, languages,
+                           line_dedup, manifest, near_duplicates, packing, substring_dedup, toxicity, warc)
 from themetide.llm.tokens import encoding
 
 DOCS = "doc_id long, text string, lang string, id long, row int"  # the last two clash with names used inside
@@ -274,3 +274,28 @@ def test_manifest_of_few_rows(spark):
     found = {r.doc_id: r for r in manifest.verify(manifest.build(one, ["text"]), one, ["text"]).collect()}
     assert found[1].verified and found[1].leaf == found[1].root == plain.sha("-") and found[1].proof_sha256 == plain.sha("")
     assert not found[None].verified
+
+
+@pytest.mark.parametrize("modulus", [(1 << 61) - 1, 7])  # with the second, different audits often have equal hashes
+def test_cheapest_repair_equals_plain_search(modulus):
+    for seed in range(800):
+        made_up = random.Random(seed)
+        turns = [(made_up.choice("suuaa "), made_up.random() < 0.2, made_up.random() < 0.3)
+                 for _ in range(made_up.randint(0, 9))]
+        found = conversation_repair.cheapest_repair(turns, conversation_repair.Audits(3, modulus))
+        assert found == plain.cheapest_repair(turns)
+
+
+def test_repaired_conversations(spark):
+    said = ["Yes.", "No", " \t", None, "Why?\n", "Good! ", ""]  # made-up chat turns
+    turns = [(k // 9, made.choice([None, *range(7)]), made.choice(["user", "assistant", "system", None, "tool"]), made.choice(said))
+             for k, made in ((k, random.Random(k)) for k in range(400))]
+    turns += [(None, 1, "user", "no id"), (99, 0, "assistant", "x" * 50_000), (100, 0, "", "")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("key", F.lit(1))
+    found = conversation_repair.repair(frame.repartition(3))
+    lines = {}
+    for r in sorted(found.turns.collect(), key=lambda r: r.position):
+        lines.setdefault(r.conv_id, []).append(f"{r.role}:{r.text}")
+    result = {r.conv_id: (*r[1:], "\n".join(lines.get(r.conv_id, []))) for r in found.audits.collect()}
+    assert result == plain.repaired(turns)
+    assert conversation_repair.repair(frame.limit(0)).turns.count() == 0

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.llm import (chat, decontamination, exact_dedup, languages, line_dedup, manifest, near_duplicates,
+from themetide.llm import (chat, conversation_repair, decontamination, exact_dedup, languages, line_dedup, manifest, near_duplicates,
                            packing, substring_dedup, toxicity, warc)
 from themetide.llm.blocks import batch_of, keep, rows_of
 from themetide.session import fresh_folder
@@ -127,3 +128,21 @@ def check_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
     """Check each document of a copy against the manifest of ``docs``."""
     columns = ["doc_id", "source", "lang", "n_chars", "text"]
     return manifest.verify(manifest.build(docs, columns), copy, columns)
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text of each of ``conversations`` (``conv_id``), also of those without turns."""
+    found = conversation_repair.repair(turns)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())])
+        for conv, said in groupby(rows_of(batches), key=lambda row: row[0]):
+            whole = hashlib.sha256()
+            for _, position, role, text in said:
+                whole.update(f"{chr(10) if position else ''}{role}:{text}".encode())
+            yield batch_of(schema, [(conv, whole.hexdigest())])
+
+    digests = (found.turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+               .mapInArrow(digest, "conv_id long, repaired_sha256 string"))
+    return (conversations.select("conv_id").distinct().join(found.audits, "conv_id", "left").join(digests, "conv_id", "left")
+            .na.fill(0).na.fill("", ["audit"]).na.fill(hashlib.sha256().hexdigest(), ["repaired_sha256"]))
