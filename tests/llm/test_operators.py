@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from themetide.llm import (chat, components, conversation_repair, decontamination, exact_dedup, languages,
-                           line_dedup, manifest, near_duplicates, packing, substring_dedup, toxicity, warc)
+                           line_dedup, manifest, near_duplicates, packing, similarity_join, substring_dedup, toxicity, warc)
 from themetide.llm.tokens import encoding
 
 DOCS = "doc_id long, text string, lang string, id long, row int"  # the last two clash with names used inside
@@ -83,16 +83,27 @@ def test_exact_copies(spark, texts):
     assert found.where("kept").count() == kept.count() == found.select("text_sha256").distinct().count()
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
-    known = [t for t in texts if t[0] is not None]
-    base = prose(20, 150).split()
-    for k in range(60):  # copies with ever more changed words, so that similarities lie around the limit
+@pytest.fixture(scope="module")
+def alike(texts):
+    """More copies, with ever more changed words, so that similarities lie around the limit."""
+    known, base = [t for t in texts if t[0] is not None], prose(20, 150).split()
+    for k in range(60):
         own = list(base)
         for place in random.Random(k).sample(range(150), k % 12):
             own[place] = f"w{k}x{place}"
         known.append((100 + k, " ".join(own)))
-    found = near_duplicates.near_duplicates(frame(spark, known))
-    assert rows(found) == ordered(plain.near_groups(known))
+    return known
+
+
+def test_near_duplicates_equal_all_pairs(spark, alike):
+    assert rows(near_duplicates.near_duplicates(frame(spark, alike))) == ordered(plain.near_groups(alike))
+
+
+@pytest.mark.parametrize("costly, size, percent", [(10 ** 9, 5, 80), (10, 3, 90)])
+def test_similarity_groups_equal_all_pairs(spark, alike, monkeypatch, costly, size, percent):
+    monkeypatch.setattr(similarity_join, "COSTLY", costly)
+    found = similarity_join.similarity_groups(frame(spark, alike), shingle_words=size, percent=percent)
+    assert rows(found) == ordered(plain.near_groups(alike, size, percent))
 
 
 def test_components_of_a_path(spark):

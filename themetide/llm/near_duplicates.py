@@ -57,7 +57,7 @@ def low_bits(least: np.ndarray) -> list[int]:
     return np.packbits((mixed >> np.uint32(16)) & np.uint32(1)).view(np.int64).tolist()
 
 
-def _estimate(a: str, b: str) -> Column:
+def estimate(a: str, b: str) -> Column:
     """Similarity of two packed signatures, corrected for bits that agree by chance."""
     unequal = sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(MINIMA // 64))
     return 1 - 2 * unequal / MINIMA
@@ -81,7 +81,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, bands: i
                 shingles = shingle_set(words, size)
                 least = minima(shingles, bands * BAND_ROWS)
                 keys = (least.reshape(bands, BAND_ROWS) * mixers).sum(axis=1, dtype=np.uint64)
-                rows.append((doc_id, len(shingles), _node(shingles), keys.view(np.int64).tolist()))
+                rows.append((doc_id, len(shingles), set_hash(shingles), keys.view(np.int64).tolist()))
             yield batch_of(schema, rows)
 
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -90,7 +90,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, bands: i
     return keep(signed, "signatures")
 
 
-def _node(shingles: np.ndarray) -> int:
+def set_hash(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
@@ -104,7 +104,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, nodes: DataFrame, size: i
         known = WordHashes()
         for batch in batches:
             sets = [shingle_set(known.of(text.lower().split()), size) for (text,) in rows_of([batch])]
-            yield pa.record_batch({"node": pa.array([_node(s) for s in sets], pa.int64()),
+            yield pa.record_batch({"node": pa.array([set_hash(s) for s in sets], pa.int64()),
                                    "shingles": pa.array([pack(np.diff(s, prepend=np.uint64(0))) for s in sets], pa.binary())})
 
     found = texts.where("wanted").select("text").mapInArrow(shingle, "node long, shingles binary")
@@ -136,7 +136,7 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return owners.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets share at least ``percent`` of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +194,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     both = F.least("common_a", "common_b")
     possible = ((100 * both >= percent * (F.col("size_a") + F.col("size_b") - both))
-                & (_estimate("bits_a", "bits_b") >= least))
+                & (estimate("bits_a", "bits_b") >= least))
     pairs = (members.where("node != pivot").select(F.col("node").alias("node_a"), F.col("pivot").alias("node_b")).distinct()
              .join(sided("a"), "node_a").join(sided("b"), "node_b").where(possible))
-    first = pairs.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", _estimate("bits_a", "bits_b")).alias("b"))
-    links = _confirmed(first, sets, percent)
+    first = pairs.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", estimate("bits_a", "bits_b")).alias("b"))
+    links = confirmed(first, sets, percent)
     grouped = components(links)
 
     label = F.coalesce("component", "node").alias("component")
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      & (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & possible
                      & (first_shared == F.col("band_a")))
     rest = keep(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "candidates")
-    grouped = components(links.unionByName(_confirmed(rest, sets, percent)))
+    grouped = components(links.unionByName(confirmed(rest, sets, percent)))
 
     named = nodes.select("node", "id").join(grouped, "node", "left").select("node", "id", label)
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))

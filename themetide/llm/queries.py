@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.llm import (chat, conversation_repair, decontamination, exact_dedup, languages, line_dedup, manifest, near_duplicates,
-                           packing, substring_dedup, toxicity, warc)
+from themetide.llm import (chat, conversation_repair, decontamination, exact_dedup, languages, line_dedup, manifest,
+                           near_duplicates, packing, similarity_join, substring_dedup, toxicity, warc)
 from themetide.llm.blocks import batch_of, keep, rows_of
 from themetide.session import fresh_folder
 from themetide.sources.tables import table_path
@@ -146,3 +146,8 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
                .mapInArrow(digest, "conv_id long, repaired_sha256 string"))
     return (conversations.select("conv_id").distinct().join(found.audits, "conv_id", "left").join(digests, "conv_id", "left")
             .na.fill(0).na.fill("", ["audit"]).na.fill(hashlib.sha256().hexdigest(), ["repaired_sha256"]))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % common three-word shingles."""
+    return similarity_join.similarity_groups(_table(spark, folder, "documents"), shingle_words=3, percent=90)
