@@ -55,6 +55,15 @@ def test_landing_day_over_two_batches_equals_one(spark, tmp_path):
     assert found[0] == found[1] and len(found[0]) == 3
 
 
+def test_correction_with_a_later_date_counts_no_id_again(spark, tmp_path):
+    first, later = [(1, 1, 3, (1, 1)), (2, 28, 1, (2, 1))], [(1, 27, 5, (3, 1))]
+    for name, batches in (("one", [first + later]), ("two", [first, later])):
+        for epoch, rows in enumerate(batches):
+            S.apply_watermark_batch(landed(spark, rows), epoch, f"{tmp_path}/{name}")
+        totals = {r.date.day: r.total_count for r in S.watermarked_totals_table(spark, f"{tmp_path}/{name}").collect()}
+        assert totals == {1: 3, 28: 1}
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     rows = landed(spark, [(k, k % 28 + 1, k % 5 + 1, (1, 1)) for k in range(60)])

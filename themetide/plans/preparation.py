@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from themetide.functions.codes import SEPARATOR
 from themetide.operators import debates, deliveries, profiling, rollup, taxonomy, validation
+from themetide.plans import merged_feeds
 from themetide.plans.stored import concurrently, stored
 from themetide.schemas import LEVELS
 from themetide.session import fresh_folder
@@ -71,6 +72,12 @@ def published_totals(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.published_totals(read_observations(spark, folder))
 
 
+def merge_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply both feeds and the list of deliveries to the merged state in ``output`` (or a new one) and return it."""
+    return merged_feeds.apply_deliveries(spark, _out(spark, output, "merged_feeds"), read_observations(spark, folder),
+                                         read_observation_lines(spark, folder), read_deliveries(spark, folder))
+
+
 def reconcile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Announced deliveries against what landed: missing, short and unannounced files."""
     return deliveries.reconcile_deliveries(read_deliveries(spark, folder), read_observations(spark, folder),

@@ -306,7 +306,25 @@ SELECT date, house, tid, string_split(tid, ':')[1] AS s1, string_split(tid, ':')
        string_split(tid, ':')[5] AS s5, CAST(coalesce(sum(tot), 0) AS BIGINT) AS total_count
 FROM rows GROUP BY date, house, tid"""
 
+MERGE_FEEDS_SQL = f"""WITH {FEED},
+landed AS (SELECT * FROM deliveries WHERE loaded_at IS NOT NULL),
+versions AS (
+  SELECT id, filename, house, year, mon, day, tid, tot, loaded_at AS landed_at,
+         (SELECT max(delivery_id) FROM landed l WHERE l.file_name = o.filename AND l.loaded_at = o.loaded_at) AS delivery_id
+  FROM observations o
+  UNION ALL
+  SELECT CAST(tid_ AS BIGINT), filename, house, CAST(ty AS INTEGER), mon, CAST(td AS INTEGER), tid, CAST(tt AS BIGINT),
+         NULL, (SELECT max(delivery_id) FROM landed l WHERE l.file_name = c.csv_file)
+  FROM classified c WHERE reason IS NULL AND id IS NOT NULL),
+dated AS (
+  SELECT v.* EXCLUDE (landed_at), d.exported_at, coalesce(landed_at, d.loaded_at) AS loaded_at
+  FROM versions v LEFT JOIN deliveries d USING (delivery_id) WHERE d.withdrawn IS NOT TRUE)
+SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC NULLS LAST,
+  loaded_at DESC NULLS LAST, tot DESC NULLS LAST, tid DESC NULLS LAST, filename DESC NULLS LAST, house DESC NULLS LAST,
+  year DESC NULLS LAST, mon DESC NULLS LAST, day DESC NULLS LAST, delivery_id DESC NULLS LAST) = 1"""
+
 ORACLES = {
+    "merge_feeds": MERGE_FEEDS_SQL,
     "current_observations": CURRENT_OBSERVATIONS_SQL,
     "delivery_changes": DELIVERY_CHANGES_SQL,
     "published_totals": PUBLISHED_TOTALS_SQL,

@@ -24,7 +24,8 @@ from themetide.sources.tables import table_path, write_table
 _WRITTEN: dict[tuple, str] = {}
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a path of its file system, and that file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +35,7 @@ def input_signature(spark: SparkSession, folder: str, tables: tuple[str, ...]) -
     """(path, bytes, modification time) of each input table; missing tables give None."""
     sig = []
     for name in tables:
-        p, fs = _hadoop_path(spark, table_path(folder, name))
+        p, fs = hadoop_path(spark, table_path(folder, name))
         if not fs.exists(p):
             sig.append((name, None))
             continue
@@ -54,7 +55,7 @@ def stored(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]
            input_signature(spark, folder, tables))
     path = _WRITTEN.get(key)
     if path is not None:
-        p, fs = _hadoop_path(spark, path)
+        p, fs = hadoop_path(spark, path)
         if not fs.exists(p):
             path = None
     if path is None and not write:

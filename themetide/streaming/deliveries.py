@@ -386,11 +386,7 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
                                              "day")]
     first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
              .where(F.col("_r") == 1).drop("_r"))
-    least, all_marked = marks.agg(F.min("watermark"), F.every(F.col("watermark").isNotNull())).first()
-    seen = _read_before(spark, seen_path, epoch, "id long, date date")
-    if all_marked:  # a landing day without a watermark counts rows of any date
-        seen = seen.where(F.col("date") >= F.lit(least))
-    fresh = first.join(seen, "id", "left_anti")
+    fresh = first.join(_read_before(spark, seen_path, epoch, "id long"), "id", "left_anti")
     counted = (fresh.where(F.col("date").isNotNull())
                .join(marks, "landing_date")
                .where(F.col("watermark").isNull() | (F.col("date") >= F.col("watermark"))))
@@ -398,7 +394,7 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
               .agg(F.sum(F.coalesce("tot", F.lit(0))).alias("total_count"),
                    F.count("*").alias("rows")))
     _write_epoch(totals, os.path.join(root, "early_totals"), epoch)
-    _write_epoch(fresh.select("id", F.coalesce("date", "landing_date").alias("date")), seen_path, epoch)
+    _write_epoch(fresh.select("id"), seen_path, epoch)
     _write_epoch(days, state_path, epoch)
 
 
