@@ -65,7 +65,7 @@ def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int =
             .parquet(landing))
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     (df.withColumn("epoch", F.lit(epoch).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("epoch").parquet(path))
@@ -144,7 +144,7 @@ def _maybe_snapshot(spark: SparkSession, root: str, name: str, epoch: int, schem
     earlier = _history_before(spark, root, name, epoch, schema)
     own = (_read(spark, os.path.join(root, name), schema)
            .where(F.col("epoch") == epoch).drop("epoch"))
-    _write_epoch(fold(earlier.unionByName(own)), os.path.join(root, f"{name}_snapshot"), epoch)
+    write_epoch(fold(earlier.unionByName(own)), os.path.join(root, f"{name}_snapshot"), epoch)
 
 
 def _history(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -177,8 +177,8 @@ def apply_rollup_batch(batch: DataFrame, epoch: int, root: str,
     before = current_observations(earlier)
     after = current_observations(earlier.unionByName(batch))
     changes = _sum_changes(_rollup_rows(before, -1).unionByName(_rollup_rows(after, 1)), GROUP)
-    _write_epoch(changes, os.path.join(root, "changes"), epoch)
-    _write_epoch(batch, os.path.join(root, "log"), epoch)
+    write_epoch(changes, os.path.join(root, "changes"), epoch)
+    write_epoch(batch, os.path.join(root, "log"), epoch)
     batch.unpersist()
     _maybe_snapshot(spark, root, "log", epoch, OBSERVATIONS, current_observations, every)
     _maybe_snapshot(spark, root, "changes", epoch, CHANGE_SCHEMA,
@@ -243,7 +243,7 @@ def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int =
     apply_rollup_batch(batch, epoch, root, every)
     changes = (_read(spark, os.path.join(root, "changes"), CHANGE_SCHEMA)
                .where(F.col("epoch") == epoch).drop("epoch"))
-    _write_epoch(_level_changes(changes), os.path.join(root, "level_changes"), epoch)
+    write_epoch(_level_changes(changes), os.path.join(root, "level_changes"), epoch)
     _maybe_snapshot(spark, root, "level_changes", epoch, LEVEL_CHANGE_SCHEMA,
                     lambda df: _sum_changes(df, ("level", "date", "house", "tid")), every)
     touched = (_read(spark, os.path.join(root, "level_changes"), LEVEL_CHANGE_SCHEMA)
@@ -264,8 +264,8 @@ def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int =
     series = series
     rows = scoring.house_series_rows(levels).join(series, list(SERIES), "left_semi")
     scored = scoring.score(rows, scoring.HOUSE, min_rows, threshold)
-    _write_epoch(scored, os.path.join(root, "scores"), epoch)
-    _write_epoch(series, os.path.join(root, "scored_series"), epoch)
+    write_epoch(scored, os.path.join(root, "scores"), epoch)
+    write_epoch(series, os.path.join(root, "scored_series"), epoch)
     touched.unpersist()
     levels.unpersist()
     current = scores_table(spark, root)
@@ -333,8 +333,8 @@ def apply_quality_batch(batch: DataFrame, epoch: int, root: str,
                     F.count_if(F.col("_date") < F.date_sub("landing_date", late_days))
                     .alias("late_rows"))
                .join(repeats, "landing_date", "left"))
-    _write_epoch(metrics, os.path.join(root, "quality"), epoch)
-    _write_epoch(new_distinct, seen_path, epoch)
+    write_epoch(metrics, os.path.join(root, "quality"), epoch)
+    write_epoch(new_distinct, seen_path, epoch)
 
 
 def start_landing_quality(stream: DataFrame, root: str, checkpoint: str,
@@ -393,9 +393,9 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
     totals = (counted.groupBy("date", "house")
               .agg(F.sum(F.coalesce("tot", F.lit(0))).alias("total_count"),
                    F.count("*").alias("rows")))
-    _write_epoch(totals, os.path.join(root, "early_totals"), epoch)
-    _write_epoch(fresh.select("id"), seen_path, epoch)
-    _write_epoch(days, state_path, epoch)
+    write_epoch(totals, os.path.join(root, "early_totals"), epoch)
+    write_epoch(fresh.select("id"), seen_path, epoch)
+    write_epoch(days, state_path, epoch)
 
 
 def start_watermarked_totals(stream: DataFrame, root: str, checkpoint: str,
