@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
+
 from tests.conftest import rows_of
 from themetide.schemas import OBSERVATIONS
 from themetide.streaming import deliveries, live_counts
@@ -57,6 +59,28 @@ def test_counts_do_not_depend_on_batches_or_restarts(spark, tmp_path):
             query = live_counts.start_live_counts(stream, root, f"{root}/_checkpoint")
             query.awaitTermination()
     assert set(rows_of(live_counts.live_counts_table(spark, root))) == expected(rows)
-    kept = query.lastProgress["stateOperators"][0]["numRowsTotal"]
-    last = max(r[-1] for r in rows)
-    assert kept <= len({r[0] for r in rows if last - r[-1] <= dt.timedelta(days=93)})
+
+
+def test_ids_are_forgotten_after_ninety_days():
+    class State:
+        """Stands in for the stored state of one bucket."""
+        exists, hasTimedOut, get, watermark = False, False, None, 0
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark * 86_400_000
+
+        def setTimeoutTimestamp(self, at):
+            self.ends = at // 86_400_000
+
+    state = State()
+    for day in (100, 150, 200):
+        row = (day, day, 0, *["1"] * len(live_counts.TIE_ORDER), "QA")
+        frame = pd.DataFrame([row], columns=["id", "landed", *live_counts._ROW])
+        list(live_counts._changes((0,), iter([frame]), state))
+        state.watermark = day
+    assert [(i, landed) for i, landed, *_ in state.get[0]] == [(100, 100), (150, 150), (200, 200)]
+    list(live_counts._changes((0,), iter([frame]), state))
+    assert [i for i, *_ in state.get[0]] == [150, 200] and state.ends == 291

@@ -1,9 +1,10 @@
 """Newly landed themes per day, for a live view of the delivery stream.
 
 An id counts on the day it lands, unless it also landed within the ninety days before; such
-landings are deliveries made again. Spark's state store holds, per id, its last landing day and the row
-that counted then, and forgets an id once ninety days have passed without it. So the memory depends on what lands
-in ninety days, not on how long the stream has run.
+landings are deliveries made again. Spark's state store holds, per id, its last landing day and, while
+that day lasts, the row that counted. It forgets an id once ninety days have passed without it, so the memory
+depends on what lands in ninety days, not on how long the stream has run. Ids share the state of
+a bucket, as calling Python for each id would cost far more than the counting.
 
 Each micro-batch adds signed changes under its batch id: when a later row of the same day replaces an id's
 row, the old one is taken back. Their sums don't depend on how the stream is cut into batches.
@@ -27,10 +28,10 @@ from themetide.streaming.deliveries import write_epoch
 
 #: Days within which a repeated landing is a delivery made again.
 MEMORY_DAYS = 90
-
 _NUMBERS = ("tot", "year", "day")  # text on their way to Python, where pandas has no null for integers
 _ROW = ("at", *TIE_ORDER, "s1")
-_STATE = "landed int, counted boolean, at long, " + ", ".join(f"{c} string" for c in _ROW[1:])
+_STATE = ("ids array<struct<id:long,landed:int,counted:boolean,row:struct<at:long,"
+          + ",".join(f"{c}:string" for c in _ROW[1:]) + ">>>")
 _CHANGES = "landed int, s1 string, new_rows long, total_count long"
 _DAY_MS = 86_400_000
 
@@ -42,41 +43,51 @@ def _rank(row: tuple) -> tuple:
 
 
 def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the landed rows of one id change in the counts."""
+    """What the landed rows of a bucket change in the counts."""
     if state.hasTimedOut:
         state.remove()
         return
-    landed, counted, *known = state.get if state.exists else (None, False)
+    known = {i: (landed, counted, row and tuple(row)) for i, landed, counted, row in (state.get[0] if state.exists else ())}
     changes = []
-    rows = [row for frame in frames for row in frame[["landed", *_ROW]].itertuples(index=False, name=None)]
-    for day, found in groupby(sorted(rows, key=lambda row: row[0]), key=lambda row: row[0]):
-        best = max((row[1:] for row in found), key=_rank)
-        if day == landed:
-            if _rank(best) <= _rank(known):
-                continue
-            replaced = [(known, -1)]
+    rows = sorted((row for frame in frames for row in frame[["id", "landed", *_ROW]].itertuples(index=False, name=None)),
+                  key=lambda row: row[:2])
+    for (i, day), found in groupby(rows, key=lambda row: row[:2]):
+        best = max((row[2:] for row in found), key=_rank)
+        landed, counted, row = known.get(i, (None, False, None))
+        replaced = []
+        if day != landed:
+            counted = landed is None or day - landed > MEMORY_DAYS
+        elif _rank(best) <= _rank(row):
+            continue
         else:
-            counted, replaced = landed is None or day - landed > MEMORY_DAYS, []
+            replaced = [(row, -1)]
         if counted:
             changes += [(day, row[-1], sign, sign * int(row[1] or 0)) for row, sign in [*replaced, (best, 1)]]
-        landed, known = day, best
-    state.update((landed, counted, *known))
-    state.setTimeoutTimestamp((landed + MEMORY_DAYS + 1) * _DAY_MS)
+        known[i] = day, counted, best
+    today = state.getCurrentWatermarkMs() // _DAY_MS  # no more rows come from earlier days
+    state.update(([(i, landed, counted, row if landed >= today else None)
+                   for i, (landed, counted, row) in known.items() if landed + MEMORY_DAYS >= today],))
+    state.setTimeoutTimestamp((max(landed for landed, *_ in known.values()) + MEMORY_DAYS + 1) * _DAY_MS)
     yield pd.DataFrame(changes, columns=["landed", "s1", "new_rows", "total_count"])
 
 
-def _landings(stream: DataFrame) -> DataFrame:
+def _landings(stream: DataFrame, buckets: int) -> DataFrame:
     """The rows with their landing day, as days since 1970, and landing time in microseconds."""
     at = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', loaded_at)")
     columns = [F.col(c).cast("string").alias(c) for c in TIE_ORDER]
-    return (stream.select("id", F.unix_date(F.to_date("loaded_at")).alias("landed"), at.alias("at"), *columns,
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")
+    return (stream.select(bucket, "id", F.unix_date(F.to_date("loaded_at")).alias("landed"), at.alias("at"), *columns,
                           code_segments(clean_code("tid"))[0])
             .withColumn("landed_at", F.timestamp_micros("at")).withWatermark("landed_at", "1 day"))
 
 
-def start_live_counts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the counts under ``root`` current. Rows land in the order of ``loaded_at``, give or take a day."""
-    changes = _landings(stream).groupBy("id").applyInPandasWithState(
+def start_live_counts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                      buckets: int = 512) -> StreamingQuery:
+    """Keep the counts under ``root`` current. Rows land in the order of ``loaded_at``, give or take a day.
+
+    A task holds the ids that one of the ``buckets`` got within ninety days; their number is fixed by the first start.
+    """
+    changes = _landings(stream, buckets).groupBy("bucket").applyInPandasWithState(
         _changes, _CHANGES, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
     def add(batch: DataFrame, epoch: int) -> None:
