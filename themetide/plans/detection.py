@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.operators import anomalies as A
+from themetide.operators import anomalies as A, shifts
 from themetide.operators import reports, rollup, scoring
 from themetide.plans.preparation import levels_table
 from themetide.plans.stored import concurrently, stored
@@ -109,6 +109,11 @@ def series_history(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.series_history(daily_levels(spark, folder))
 
 
+def theme_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When attention to each theme rose or fell for good, per house and at every level."""
+    return shifts.theme_shifts(daily_levels(spark, folder))
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged per-house rows of all levels, stored once: every per-house report reads them."""
     return stored(spark, folder, "anomaly_records", ("observations",),

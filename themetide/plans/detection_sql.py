@@ -185,7 +185,26 @@ SELECT level, date, house, tid, count, n AS prior_days, m AS prior_mean,
                 ELSE (n * count - s) * (n * count - s) > 4 * n * n END, false) AS is_anomaly
 FROM h"""
 
+THEME_SHIFTS_SQL = f"""WITH {FACTS}, {LEVELS},
+days AS (
+  SELECT house, date, row_number() OVER (PARTITION BY house ORDER BY date) AS k, count(*) OVER (PARTITION BY house) AS n
+  FROM (SELECT DISTINCT house, date FROM levels WHERE level = 's1' AND house IS NOT NULL AND date IS NOT NULL)),
+filled AS (
+  SELECT s.level, s.house, s.tid, d.date, d.k, d.n, CAST(coalesce(l.total_count, 0) AS HUGEINT) AS c
+  FROM (SELECT DISTINCT level, house, tid FROM levels WHERE date IS NOT NULL) s JOIN days d ON s.house = d.house AND d.n >= 20
+  LEFT JOIN levels l ON l.level = s.level AND l.house = s.house AND l.tid = s.tid AND l.date = d.date),
+sums AS (
+  SELECT *, coalesce(sum(c) OVER (w ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS a,
+         sum(c) OVER w AS t, sum(c * c) OVER w AS q
+  FROM filled WINDOW w AS (PARTITION BY level, house, tid)),
+splits AS (SELECT *, k - 1 AS m, n * a - (k - 1) * t AS apart FROM sums WHERE k - 1 BETWEEN 10 AND n - 10)
+SELECT level, house, tid, date AS shift_date, a / m AS mean_before, (t - a) / (n - m) AS mean_after,
+       CASE WHEN n * q = t * t THEN 0.0 ELSE CAST(apart * apart AS DOUBLE) / (m * (n - m)) / CAST(n * q - t * t AS DOUBLE) END AS explained
+FROM splits QUALIFY row_number() OVER (PARTITION BY level, house, tid
+  ORDER BY CAST(apart * apart AS HUGEINT) * 1000000000000 // CAST(m * (n - m) AS HUGEINT) DESC, k) = 1"""
+
 ORACLES = {
+    "theme_shifts": THEME_SHIFTS_SQL,
     "series_history": SERIES_HISTORY_SQL,
     "house_share_by_code": HOUSE_SHARE_BY_CODE_SQL,
     "active_days": ACTIVE_DAYS_SQL,
