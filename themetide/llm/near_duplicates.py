@@ -123,7 +123,7 @@ def _bits(sets: DataFrame) -> DataFrame:
     return sets.select("node", "shingles").mapInArrow(sign, "node long, bits array<long>")
 
 
-def _own_shingles(sets: DataFrame) -> DataFrame:
+def own_shingles(sets: DataFrame) -> DataFrame:
     """``node`` and ``own``: how many of its shingles no other set has."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = _sets(docs, id_col, text_col, members, shingle_words)
     own = F.coalesce("own", F.lit(0))
-    able = keep(nodes.join(_bits(sets), "node").join(_own_shingles(sets), "node", "left")
+    able = keep(nodes.join(_bits(sets), "node").join(own_shingles(sets), "node", "left")
                 .select("node", "size", (F.col("size") - own).alias("common"), "bits", "bands")
                 .where(100 * F.col("common") >= percent * F.col("size")), "able-nodes")
     members = members.select("node", "band", "key").join(

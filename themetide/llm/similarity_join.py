@@ -10,6 +10,7 @@ What is left pairs up by common prefix shingles, as long as the estimated number
 candidates, from the shingles' frequencies, is low. A document with a costly prefix takes
 its whole set instead and must match another in 16 shingles at once (at 90 %): each key joins
 the first shingles in 16 further orders, and 128 such keys miss a similar pair once in 10^11.
+Documents with too many shingles that no other costly one has are out here too.
 Of a large group of copies each one is first compared with the most typical text that
 it shares a key with; only documents that are still apart then meet each other.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from themetide.llm.blocks import WordHashes, batch_of, id_and_bytes, keep, pack, rows_of, unpack
 from themetide.llm.components import components
 from themetide.llm.filters import cells_for, key_filter, with_match
-from themetide.llm.near_duplicates import MINIMA, confirmed, estimate, low_bits, minima, set_hash, shingle_set
+from themetide.llm.near_duplicates import MINIMA, confirmed, estimate, low_bits, minima, own_shingles, set_hash, shingle_set
 
 #: Meetings by a common prefix shingle, from which on a document's prefix is too costly.
 COSTLY = 2000
@@ -157,14 +158,20 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                            "candidates"), sets, percent)
 
     costly = weights.where("costly").select("node", "size", (F.col("meetings") / F.col("size")).alias("typical"))
-    costly = keep(_keys(sets.join(costly, "node", "semi"), percent).join(costly, "node"), "costly-nodes")
+    costly_sets = keep(sets.join(costly, "node", "semi"), "costly-sets")
+    common = F.col("size") - F.coalesce("own", F.lit(0))  # what a costly node can share with another one
+    costly = (costly.join(own_shingles(costly_sets), "node", "left").withColumn("common", common).drop("own")
+              .where(100 * F.col("common") >= percent * F.col("size")))
+    costly = keep(_keys(costly_sets, percent).join(costly, "node"), "costly-nodes")
     places = costly.select("node", "typical", F.explode(F.array_distinct("keys")).alias("key"))
     pivots = places.groupBy("key").agg(F.max(F.struct("typical", "node")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
     places = keep(places.join(pivots, "key").select("key", "node", F.col("pivot.node").alias("pivot")), "keys")
     wanted = percent / 100
     least = wanted - 5 * math.sqrt((1 + wanted) * (1 - wanted) / MINIMA)  # five standard deviations below
-    alike = _sizes_fit(percent) & (estimate("bits_a", "bits_b") >= least)
-    signs = costly.select("node", "size", "bits")
+    both = F.least("common_a", "common_b")
+    alike = ((100 * both >= percent * (F.col("size_a") + F.col("size_b") - both))
+             & (estimate("bits_a", "bits_b") >= least))
+    signs = costly.select("node", "size", "common", "bits")
     pairs = (places.where("node != pivot").select(F.col("node").alias("node_a"), F.col("pivot").alias("node_b")).distinct()
              .join(_sided(signs, "a"), "node_a").join(_sided(signs, "b"), "node_b").where(alike))
     nearest = pairs.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", estimate("bits_a", "bits_b")).alias("b"))
@@ -174,11 +181,12 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     label = F.coalesce("component", "node").alias("component")
     labelled = keep(places.select("key", "node").join(grouped, "node", "left").select("key", "node", label), "labelled")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("key"), "key").select("key", "node", "component")
+    apart = keep(labelled.join(mixed.select("key"), "key").join(costly.drop("typical"), "node"), "apart")
+    first_common = F.array_position(F.zip_with("keys_a", "keys_b", lambda x, y: x == y), True).cast("int")
     rest = _sided(apart, "a").join(_sided(apart, "b"), (F.col("key_a") == F.col("key_b")) & (F.col("node_a") < F.col("node_b"))
-                                   & (F.col("component_a") != F.col("component_b"))).select("node_a", "node_b").distinct()
-    rest = keep(rest.join(_sided(signs, "a"), "node_a").join(_sided(signs, "b"), "node_b").where(alike)
-                .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "candidates")
+                                   & (F.col("component_a") != F.col("component_b")) & alike
+                                   & (F.get("keys_a", first_common - 1) == F.col("key_a")))  # each pair once
+    rest = keep(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "candidates")
     grouped = components(links.unionByName(confirmed(rest, sets, percent)))
 
     named = nodes.select("node", "id").join(grouped, "node", "left").select("node", "id", label)
