@@ -310,3 +310,19 @@ def test_repaired_conversations(spark):
     result = {r.conv_id: (*r[1:], "\n".join(lines.get(r.conv_id, []))) for r in found.audits.collect()}
     assert result == plain.repaired(turns)
     assert conversation_repair.repair(frame.limit(0)).turns.count() == 0
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    """A made-up archive with a description, blank lines between records and foreign record names."""
+    def record(kind, name, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", f"Content-Length: {len(block)}", *more]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    raw = (record("warcinfo", "a", b"software: x") + b"\r\n" + record("response", "b", http + b"page") + b"\r\n\r\n\r\n"
+           + record("revisit", "c", http, "WARC-Refers-To: <urn:uuid:b>") + b"\r\n")
+    (tmp_path / "x.warc.gz").write_bytes(gzip.compress(raw))
+    index = warc.normalise(spark.createDataFrame([(f"{tmp_path}/x.warc.gz",)], "path string"), str(tmp_path / "new"))
+    found = [tuple(r)[:4] for r in warc.read_records(index).collect()]
+    assert found == [("urn:uuid:a", "warcinfo", None, 11), ("urn:uuid:b", "response", None, 4),
+                     ("urn:uuid:c", "revisit", "urn:uuid:b", None)]

@@ -154,7 +154,7 @@ def _fields(header: bytes) -> dict[str, str]:
 
 
 def _named(urn: str | None) -> str | None:
-    return urn.removeprefix("<urn:record:").removesuffix(">") or None if urn else None
+    return urn.removeprefix("<").removesuffix(">").removeprefix("urn:record:") or None if urn else None
 
 
 def normalise(archives: DataFrame, folder: str) -> DataFrame:
@@ -173,7 +173,9 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
             with (files.open_input_stream(name, compression=None) as stream, _whole_file(path) as out,
                   _whole_file(f"{path}.index") as index):
                 archive = _Inflated(stream)
-                while (header := archive.until(_HEADER_END)).strip():
+                while header := archive.until(_HEADER_END):
+                    if not (header := header.lstrip()):  # blank lines between records
+                        continue
                     fields, member = _fields(header), zlib.compressobj(6, wbits=31)
                     size = out.write(member.compress(header))
                     for piece in archive.pieces(int(fields["content-length"]) + len(_HEADER_END)):
@@ -197,8 +199,9 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``record_type``, ``refers_to``, ``payload_bytes`` and
     ``payload_digest`` (base32 SHA-1): computed from the payload where the record holds it,
-    and taken from the record's headers for revisits. A payload that isn't the one its
-    header names is an error.
+    and taken from the record's headers for revisits (null if they don't say). The payload of a
+    record that isn't a web response, such as ``warcinfo``, is its whole block. A payload that isn't
+    the one its header names is an error.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
@@ -212,12 +215,14 @@ def read_records(index: DataFrame) -> DataFrame:
                     opened, file = path, files.open_input_file(name)
                 file.seek(offset)
                 header, _, block = zlib.decompress(file.read(length), 31).partition(_HEADER_END)
-                http, _, payload = block[:-len(_HEADER_END)].partition(_HEADER_END)
-                digest = _fields(header)["warc-payload-digest"].removeprefix("sha1:")
-                size = int(_fields(http)["content-length"])
-                if record_type == "response":
-                    found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                    if (len(payload), found) != (size, digest):
+                named, block = _fields(header).get("warc-payload-digest"), block[:-len(_HEADER_END)]
+                if record_type == "revisit":
+                    size = _fields(block.partition(_HEADER_END)[0]).get("content-length")
+                    size, digest = size and int(size), named and named.removeprefix("sha1:")
+                else:
+                    payload = block.partition(_HEADER_END)[2] if record_type == "response" else block
+                    size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                    if named and named.startswith("sha1:") and named != f"sha1:{digest}":
                         raise ValueError(f"record {record_id} in {path} is damaged")
                 rows.append((record_id, record_type, refers_to, size, digest))
             yield batch_of(schema, rows)
