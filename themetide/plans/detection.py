@@ -55,7 +55,7 @@ def baseline_support(spark: SparkSession, folder: str, min_rows: int = 10) -> Da
                                     min_rows)
 
 
-def _scores_by_level(spark: SparkSession, scored: DataFrame, output: str,
+def write_scores(spark: SparkSession, scored: DataFrame, output: str,
                      write_empty: bool) -> DataFrame:
     """Write ``anomalies_s1..s5`` from one scoring pass and return their union.
 
@@ -83,7 +83,7 @@ def house_scores(spark: SparkSession, folder: str, output: str | None = None,
     """
     root = output or fresh_folder(spark, "house_scores")
     scored = scoring.house_scores(daily_levels(spark, folder), min_rows, threshold)
-    return _scores_by_level(spark, scored.select(*HOUSE_COLUMNS), root, write_empty=False)
+    return write_scores(spark, scored.select(*HOUSE_COLUMNS), root, write_empty=False)
 
 
 def pooled_scores(spark: SparkSession, folder: str, output: str | None = None,
@@ -91,7 +91,7 @@ def pooled_scores(spark: SparkSession, folder: str, output: str | None = None,
     """Score every level against pooled baselines, in a folder apart from per-house output."""
     root = output or fresh_folder(spark, "pooled_scores")
     scored = scoring.pooled_scores(daily_levels(spark, folder), min_rows, threshold)
-    return _scores_by_level(spark, scored.select(*POOLED_COLUMNS), root, write_empty=True)
+    return write_scores(spark, scored.select(*POOLED_COLUMNS), root, write_empty=True)
 
 
 def weekday_baseline(spark: SparkSession, folder: str) -> DataFrame:

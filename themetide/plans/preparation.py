@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.functions.codes import SEPARATOR
-from themetide.operators import debates, deliveries, profiling, rollup, taxonomy, validation
+from themetide.operators import debates, deliveries, profiling, related, rollup, taxonomy, validation
 from themetide.plans import merged_feeds
 from themetide.plans.stored import concurrently, stored
 from themetide.schemas import LEVELS
@@ -249,6 +249,12 @@ def debate_key_themes(spark: SparkSession, folder: str, limit: int = 10) -> Data
     return debates.debate_key_themes(facts(spark, folder), lookup(spark, folder), limit)
 
 
+def related_debates(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """For each debate the others most alike in their themes."""
+    vectors = stored(spark, folder, "debate_vectors", ("observations",), lambda: related.debate_vectors(facts(spark, folder)))
+    return related.related_debates(vectors, limit)
+
+
 # -------------------------------------------------------------------- rollups
 
 def full_table(spark: SparkSession, folder: str) -> DataFrame:
