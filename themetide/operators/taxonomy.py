@@ -7,10 +7,12 @@ measure coverage; they are never joined onto results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themetide.functions.codes import SEPARATOR, code_depth
+from themetide.functions.codes import SEPARATOR, code_depth, code_is_valid
 from themetide.operators.anomalies import ranked
 from themetide.schemas import LEVELS
 
@@ -89,3 +91,32 @@ def taxonomy_coverage(validated: DataFrame, lookup: DataFrame) -> DataFrame:
         (n - F.col("matched")).alias("unmatched"),
         share(F.col("matched")).alias("matched_pct"),
         share(n - F.col("matched")).alias("unmatched_pct"))
+
+
+def _spellings(form: Column) -> Column:
+    """``form`` and all ways to delete one of its characters: any two forms one edit apart share one."""
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.length(form), F.lit(1))),
+                      lambda i: F.concat(F.substring(form, F.lit(1), i - 1), F.substring(form, i + 1, F.length(form))))
+    return F.array_distinct(F.array_append(cut, form))
+
+
+def code_suggestions(unmatched: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Headings that each misspelt code may stand for: those nearest to it, at most one edit away.
+
+    Only letters and digits are compared, and the case of A-Z doesn't matter. Well-formed codes right below a code with a heading
+    are no misspellings and are left out. Returns ``tid``, ``rows``, ``suggested_tid``, ``thematicheading`` and
+    ``distance``; ties give several rows, and a code without suggestion one row with nulls.
+    """
+    plain = F.translate(F.regexp_replace("tid", r"[^\p{L}\p{Nd}]", ""), ascii_uppercase, ascii_lowercase)
+    parent = F.regexp_extract("tid", r"(?s)^(.*):[^:]+\z", 1)
+    codes = unmatched.where(F.col("tid").isNotNull()).select(
+        "tid", "rows", plain.alias("form"), F.when(code_is_valid("tid") & F.col("tid").rlike(r"(?s):[^:]+\z"), parent).alias("parent"))
+    codes = codes.join(lookup.select(F.col("tid").alias("parent")), "parent", "left_anti").drop("parent")
+    headings = lookup.select(F.col("tid").alias("suggested_tid"), "thematicheading", plain.alias("heading_form"))
+    longest = headings.agg(F.max(F.length("heading_form"))).scalar()  # longer codes match nothing
+    near = (codes.where(F.length("form") <= longest + 1).select("tid", "form", F.explode(_spellings(F.col("form"))).alias("spelling"))
+            .join(headings.select("*", F.explode(_spellings(F.col("heading_form"))).alias("spelling")), "spelling")
+            .select("tid", "suggested_tid", "thematicheading", F.levenshtein("form", "heading_form").alias("distance"))
+            .where("distance <= 1").distinct())
+    nearest = near.withColumn("least", F.min("distance").over(Window.partitionBy("tid"))).where("distance = least")
+    return codes.select("tid", "rows").join(nearest.drop("least"), "tid", "left")
