@@ -176,6 +176,25 @@ def test_search_reaches_every_undominated_filling():
     assert sum(n for n, _ in packing.complete_bins({7: 2, 8: 1, 11: 2, 13: 1}, 30)) == 2
 
 
+def fewest_sequences(pieces: tuple[int, ...], capacity: int) -> int:
+    """The least number of sequences, by trying every place for every piece."""
+    open_rooms = {()}
+    for piece in pieces:
+        open_rooms = {tuple(sorted(r for r in (*rooms[:i], room - piece, *rooms[i + 1:]) if r < capacity))
+                      for held in open_rooms for rooms in [(*held, capacity)]
+                      for i, room in enumerate(rooms) if room >= piece}
+    return min(map(len, open_rooms))
+
+
+def test_search_finds_the_fewest_sequences():
+    assert sum(n for n, _ in packing.complete_bins({16: 2, 4: 2, 13: 3, 10: 4}, 30)) == 4
+    draw = random.Random(4)
+    for _ in range(150):
+        pieces = tuple(draw.choices(draw.sample(range(1, 21), 4), k=draw.randint(1, 9)))
+        counts = {length: pieces.count(length) for length in pieces}
+        assert sum(n for n, _ in packing.complete_bins(counts, 20)) == fewest_sequences(pieces, 20)
+
+
 def test_ids_equal_the_tokenizers_vocabulary(texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]

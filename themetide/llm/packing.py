@@ -3,7 +3,7 @@
 Pieces of equal length are interchangeable, so the search works on the number of
 pieces of each length, which has at most ``capacity`` entries at any input size. It
 fills the sequence of the longest piece left with a filling that no other
-dominates, as often as the counts allow; a partial solution is given up when its
+dominates, once or more often; a partial solution is given up when its
 waste already rules out an improvement on the best one known, at first that of
 best fit. Spark tokenises, counts, numbers the pieces of each length and places them.
 """
@@ -120,39 +120,58 @@ def _other_fillings(sizes: np.ndarray, counts: np.ndarray, room: int) -> Iterato
 
 
 def complete_bins(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Patterns:
-    """As few sequences as the search finds for ``counts`` pieces of each length."""
+    """As few sequences as the search finds for ``counts`` pieces of each length.
+
+    A first search uses every filling as often as the counts allow, which soon gets far with many pieces. Where it stays
+    above the lower bound, a second one also tries each filling fewer times and so can reach every packing.
+    """
+    best = best_fit(counts, capacity)
+    for fewer_uses in (False, True):
+        best = _search(counts, capacity, steps, best, fewer_uses)
+    return best
+
+
+def _search(counts: dict[int, int], capacity: int, steps: int, best: Patterns, fewer_uses: bool) -> Patterns:
+    """The best packing found in ``steps`` steps, or ``best`` if none has fewer sequences."""
     total = sum(length * n for length, n in counts.items())
     bound = -(-total // capacity)
-    best = best_fit(counts, capacity)
     fewest = sum(n for n, _ in best)
     left = np.zeros(capacity + 1, np.int64)
     left[list(counts)] = list(counts.values())
     path: Patterns = []
     used = wasted = 0
 
-    def options() -> Iterator[tuple[int, ...]]:
+    def options() -> Iterator[tuple[int, tuple[int, ...]]]:
+        """How often to use which filling; 0 times for a start that was given up."""
         longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
         ways = fillings(left, capacity - longest)
         left[longest] += 1
-        return ((longest, *way) if way is not None else () for way in ways)
+        for way in ways:
+            if way is None:
+                yield 0, ()
+                continue
+            lengths = (longest, *way)
+            most = min(int(left[s]) // lengths.count(s) for s in set(lengths))
+            for n in range(most, 0 if fewer_uses else most - 1, -1):
+                yield n, lengths
 
     open_choices = [options()] if total else []
     while open_choices and fewest > bound and steps:
         steps -= 1
-        lengths = next(open_choices[-1], None)
-        if lengths is None:
+        choice = next(open_choices[-1], None)
+        if choice is None:
             open_choices.pop()
             if path:
                 n, undone = path.pop()
                 np.add.at(left, list(undone), n)
                 used, wasted = used - n, wasted - n * (capacity - sum(undone))
             continue
-        if not lengths:
+        n, lengths = choice
+        if not n:
             continue
-        n = min(int(left[s]) // lengths.count(s) for s in set(lengths))
         np.subtract.at(left, list(lengths), n)
-        path.append((n, lengths))
+        path.append(choice)
         used, wasted = used + n, wasted + n * (capacity - sum(lengths))
         if wasted > (fewest - 1) * capacity - total:
             open_choices.append(iter(()))
