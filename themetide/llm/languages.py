@@ -68,7 +68,9 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", size:
     known = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text")).where("lang is not null and text is not null")
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    return counts.withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < size).drop("n")
+    # A filter on the row number itself lets every task keep its own first rows only.
+    first = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= size)
+    return first.select("lang", "gram", (F.col("place") - 1).alias("rank"))
 
 
 class Profiles:
