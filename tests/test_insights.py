@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import folder
-from themetide.operators import bursts, forecasts, groups, periods, taxonomy
+from themetide.operators import bursts, forecasts, groups, periods, scoring, taxonomy
 from themetide.plans import insights, preparation
 
 FACTS = "filename string, date date, house string, tid string, s1 string, s2 string, s3 string, s4 string, s5 string, tot int"
@@ -195,3 +195,23 @@ def test_code_suggestions(spark):
     found = taxonomy.code_suggestions(unmatched, lookup).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert taxonomy.code_suggestions(unmatched, lookup.limit(0)).count() == len(codes)
+
+
+# ------------------------------------------------------------------ anomaly drivers
+
+def test_anomaly_drivers(spark, data_dir):
+    path = folder(data_dir, "sf0.001")
+    debates = defaultdict(Counter)
+    for r in preparation.facts(spark, path).where("date is not null and house is not null and tid is not null").collect():
+        parts = r.tid.split(":")[:5]
+        for k in range(len(parts)):
+            debates[f"s{k + 1}", r.date, r.house, ":".join(parts[:k + 1])][r.filename] += r.tot or 0
+    expected = {}
+    for s in scoring.house_scores(preparation.levels_table(spark, path)).where("is_anomaly and z_score > 0").collect():
+        key = (s.level, s.date, s.house, s.tid)
+        top = sorted((-n, f) for f, n in debates[key].items() if n > 0)[:10]
+        expected |= {(*key, i): (f, -n, -n / s["count"], s.z_score, (s["count"] + n - s["mean"]) / s.std_dev)
+                     for i, (n, f) in enumerate(top, 1)}
+    found = {tuple(r[:5]): tuple(r[5:]) for r in insights.anomaly_drivers(spark, path).collect()}
+    assert found.keys() == expected.keys() and expected
+    assert all(found[k][:2] == expected[k][:2] and found[k][2:] == pytest.approx(expected[k][2:]) for k in expected)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themetide.functions.dates import week_start
+from themetide.operators.rollup import level_prefixes
 from themetide.schemas import LEVELS
 
 
@@ -155,3 +156,21 @@ def level_summary(pooled_scores: DataFrame, pooled_base: DataFrame,
                     F.coalesce("unique_tids", F.lit(0)).cast("bigint").alias("unique_tids"),
                     F.coalesce("_avg", F.lit(0.0)).alias("avg_z_score_absolute"),
                     F.coalesce("_max", F.lit(0.0)).alias("max_z_score_absolute")))
+
+
+def anomaly_drivers(house_scores: DataFrame, validated: DataFrame, limit: int = 10) -> DataFrame:
+    """The debates behind every unusually busy day: the ``limit`` with the highest counts, ties by file name.
+
+    ``share`` is the debate's part of the day's count, and ``z_without`` the score that the day would have had
+    without the debate: if that is low, this debate alone made the day unusual.
+    """
+    busy = house_scores.where(F.col("is_anomaly") & (F.col("z_score") > 0)).select(
+        "level", "date", "house", "tid", F.col("count").alias("day_count"), "mean", "std_dev", "z_score")
+    day = ["level", "date", "house", "tid"]
+    debates = (level_prefixes(validated.where("tot > 0 or tot < 0"), ("filename", "tot")).join(busy, day)
+               .groupBy(*day, "day_count", "mean", "std_dev", "z_score", "filename").agg(F.sum("tot").alias("count"))
+               .where("count > 0"))
+    place = F.row_number().over(Window.partitionBy(*day).orderBy(F.desc("count"), "filename"))
+    top = debates.withColumn("position", place).where(F.col("position") <= limit)
+    return top.select(*day, "position", "filename", "count", (F.col("count") / F.col("day_count")).alias("share"), "z_score",
+                      ((F.col("day_count") - F.col("count") - F.col("mean")) / F.col("std_dev")).alias("z_without"))

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themetide.operators import bursts, forecasts, groups, periods, taxonomy
+from themetide.operators import anomalies, bursts, forecasts, groups, periods, scoring, taxonomy
 from themetide.plans import preparation
 from themetide.plans.stored import stored
 from themetide.session import fresh_folder
@@ -58,3 +58,9 @@ def codes_over_period(spark: SparkSession, folder: str, output: str | None = Non
 def code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The headings that each misspelt code may stand for."""
     return taxonomy.code_suggestions(preparation.unmatched_codes(spark, folder), preparation.lookup(spark, folder))
+
+
+def anomaly_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The debates behind every unusually busy day, and how unusual it would have been without each of them."""
+    scores = scoring.house_scores(preparation.levels_table(spark, folder))
+    return anomalies.anomaly_drivers(scores, preparation.facts(spark, folder))
