@@ -98,3 +98,15 @@ def test_snapshots_do_not_change_results(spark, tmp_path, every):
     assert rows_of(S.rollup_table(spark, root)) == rows_of(_batch_rollup(spark, batches))
     want = rollup.daily_levels(_batch_rollup(spark, batches))
     assert rows_of(S.level_table(spark, root, len(batches) - 1)) == rows_of(want)
+
+
+def test_repeated_rows_are_known_by_id_and_digest(spark, tmp_path):
+    t1, t2 = dt.datetime(2001, 1, 2, 9), dt.datetime(2001, 1, 3, 9)
+    row = (1, "a", "QA", 2001, "jan", 1, None, 3, t1)
+    moved = (1, "a", None, 2001, "jan", 1, "QA", 3, t1)  # the same values, but another column is null
+    batches = [[row, row, (2, "a", "Lords", 2001, "jan", 1, "QA", None, t1)], [row, moved, (*row[:-1], t2)]]
+    for epoch, rows in [*enumerate(batches), (1, batches[1])]:  # the second batch runs again
+        S.apply_quality_batch(spark.createDataFrame(rows, OBSERVATIONS), epoch, str(tmp_path))
+    got = {r["landing_date"].day: (r["rows"], r["repeated_rows"]) for r in S.quality_table(spark, str(tmp_path)).collect()}
+    assert got == {2: (5, 2), 3: (1, 0)}
+    assert set(spark.read.parquet(str(tmp_path / "seen")).columns) == {"landing_date", "id", "digest", "epoch"}

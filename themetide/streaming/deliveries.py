@@ -16,7 +16,7 @@ Tables under a job's ``root`` folder:
 * ``level_changes``  the same changes carried to levels 1..5;
 * ``scores``, ``scored_series``  rescored rows of the series each batch touched;
 * ``quality``, ``seen``  per landing day row and problem counts, and the
-  distinct rows already counted;
+  ids and digests of the distinct rows already counted;
 * ``early_totals``, ``seen_ids``, ``watermark_state``  watermarked early totals.
 
 The current state is ``current_observations`` over the log, which does not
@@ -51,6 +51,7 @@ SCORE_SCHEMA = ("level string, date date, house string, tid string, count bigint
 QUALITY_SCHEMA = ("landing_date date, rows bigint, missing_codes bigint, "
                   "malformed_codes bigint, bad_dates bigint, late_rows bigint, "
                   "repeated_rows bigint")
+SEEN_SCHEMA = "landing_date date, id bigint, digest bigint"
 EARLY_SCHEMA = "date date, house string, total_count bigint, rows bigint"
 GROUP = ("date", "house", "tid")
 LATE_DAYS = 14
@@ -300,27 +301,23 @@ def apply_quality_batch(batch: DataFrame, epoch: int, root: str,
     """Per landing day: rows, missing and malformed codes, bad dates, repeats and late rows.
 
     A row repeats when an identical row (all nine columns) was counted
-    before, in this batch or an earlier one. Identical rows share their
+    before, in this batch or an earlier one. Rows are compared by id and a digest of all
+    columns, so only those travel and are kept. Identical rows share their
     landing time, so earlier rows are looked up only in the same landing days.
     """
     spark = batch.sparkSession
     rows = batch.select(*ROW_COLUMNS).withColumn("landing_date", F.to_date("loaded_at"))
-    key = list(rows.columns)
     seen_path = os.path.join(root, "seen")
-    days = rows.select("landing_date").distinct()
-    seen = (_read_before(spark, seen_path, epoch, rows.schema)
-            .join(days, "landing_date", "left_semi"))
-    distinct = rows.groupBy(*key).agg(F.count("*").alias("_n"))
-    new_distinct = (distinct.alias("d")
-                    .join(seen.alias("s"),
-                          [F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in key],
-                          "left_anti")
-                    .select(*key))
-    repeats = (distinct.groupBy("landing_date").agg(F.sum("_n").alias("_rows"))
-               .join(new_distinct.groupBy("landing_date").agg(F.count("*").alias("_new")),
-                     "landing_date", "left")
-               .select("landing_date",
-                       (F.col("_rows") - F.coalesce("_new", F.lit(0))).alias("repeated_rows")))
+    # The digest skips nulls, so it also covers which columns are null.
+    digest = F.xxhash64(*ROW_COLUMNS, *(F.col(c).isNull() for c in ROW_COLUMNS))
+    landed = rows.select("landing_date", F.coalesce("id", F.lit(0)).alias("id"), digest.alias("digest"))
+    seen = (_read_before(spark, seen_path, epoch, SEEN_SCHEMA)
+            .join(F.broadcast(rows.select("landing_date").distinct()), "landing_date", "left_semi"))
+    first = (landed.withColumn("first", F.lit(True)).unionByName(seen.withColumn("first", F.lit(False)))
+             .groupBy(*landed.columns).agg(F.min("first").alias("first")).where("first").drop("first"))
+    write_epoch(first, seen_path, epoch)
+    distinct = (_read(spark, seen_path, SEEN_SCHEMA).where(F.col("epoch") == epoch)
+                .groupBy("landing_date").agg(F.count("*").alias("distinct_rows")))
     tid = F.col("tid")
     missing = tid.isNull() | tid.isin(*NULL_TOKENS)
     dated = rows.withColumn("_date", sitting_date("year", "mon", "day"))
@@ -332,9 +329,10 @@ def apply_quality_batch(batch: DataFrame, epoch: int, root: str,
                     F.count_if(F.col("_date").isNull()).alias("bad_dates"),
                     F.count_if(F.col("_date") < F.date_sub("landing_date", late_days))
                     .alias("late_rows"))
-               .join(repeats, "landing_date", "left"))
+               .join(distinct, "landing_date", "left")
+               .withColumn("repeated_rows", F.col("rows") - F.coalesce("distinct_rows", F.lit(0)))
+               .drop("distinct_rows"))
     write_epoch(metrics, os.path.join(root, "quality"), epoch)
-    write_epoch(new_distinct, seen_path, epoch)
 
 
 def start_landing_quality(stream: DataFrame, root: str, checkpoint: str,
