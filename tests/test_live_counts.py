@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from types import SimpleNamespace
 
 import pandas as pd
 
@@ -84,3 +85,16 @@ def test_ids_are_forgotten_after_ninety_days():
     assert [(i, landed) for i, landed, *_ in state.get[0]] == [(100, 100), (150, 150), (200, 200)]
     list(live_counts._changes((0,), iter([frame]), state))
     assert [i for i, *_ in state.get[0]] == [150, 200] and state.ends == 291
+
+
+def test_rows_of_past_days_are_not_kept():
+    """A batch may span many days; the stored state holds whole rows of the last two only."""
+    kept = []
+    state = SimpleNamespace(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 0,
+                            update=kept.append, setTimeoutTimestamp=lambda at: None)
+    rows = [(i, day, 0, *["1"] * len(live_counts.TIE_ORDER), "QA") for i, day in enumerate((100, 148, 149, 150))]
+    frame = pd.DataFrame(rows, columns=["id", "landed", *live_counts._ROW])
+    changes = pd.concat(live_counts._changes((0,), iter([frame]), state))
+    assert changes["new_rows"].sum() == changes["total_count"].sum() == 4
+    ids, held = kept[0]
+    assert [i for i, *_ in ids] == [0, 1, 2, 3] and [i for i, *_ in held] == [2, 3]

@@ -1,10 +1,10 @@
 """Newly landed themes per day, for a live view of the delivery stream.
 
 An id counts on the day it lands, unless it also landed within the ninety days before; such
-landings are deliveries made again. Spark's state store holds, per id, its last landing day and, while
-that day lasts, the row that counted. It forgets an id once ninety days have passed without it, so the memory
-depends on what lands in ninety days, not on how long the stream has run. Ids share the state of
-a bucket, as calling Python for each id would cost far more than the counting.
+landings are deliveries made again. Spark's state store holds, per id, its last landing day and, for
+the last two days, the row that stands for the id. It forgets an id once ninety days have passed without it, so the
+memory depends on what lands in ninety days, not on how long the stream has run. Ids share the state of
+a bucket, whose landings are compared as whole columns: a step of Python for each row would cost far more than the counting.
 
 Each micro-batch adds signed changes under its batch id: when a later row of the same day replaces an id's
 row, the old one is taken back. Their sums don't depend on how the stream is cut into batches.
@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import groupby
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,10 @@ from themetide.streaming.deliveries import write_epoch
 MEMORY_DAYS = 90
 _NUMBERS = ("tot", "year", "day")  # text on their way to Python, where pandas has no null for integers
 _ROW = ("at", *TIE_ORDER, "s1")
-_STATE = ("ids array<struct<id:long,landed:int,counted:boolean,row:struct<at:long,"
-          + ",".join(f"{c}:string" for c in _ROW[1:]) + ">>>")
+_LANDING = ["id", "landed"]
+_HELD = [*_LANDING, "counted", *_ROW]
+_STATE = ("ids array<array<long>>, held array<struct<id:long,landed:long,counted:boolean,at:long,"
+          + ",".join(f"{c}:string" for c in _ROW[1:]) + ">>")
 _CHANGES = "landed int, s1 string, new_rows long, total_count long"
 _DAY_MS = 86_400_000
 
@@ -42,33 +44,41 @@ def _rank(row: tuple) -> tuple:
     return row[0], *((v is not None, v) for v in values)
 
 
+def _best(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per id and landing day, the greatest; only ids with several rows that day are ranked."""
+    several = rows.duplicated(_LANDING, keep=False)
+    if not several.any():
+        return rows
+    ranked = sorted(rows[several].itertuples(index=False, name=None), key=lambda row: _rank(row[2:]))
+    return pd.concat([rows[~several], pd.DataFrame(ranked, columns=rows.columns).drop_duplicates(_LANDING, keep="last")])
+
+
 def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """What the landed rows of a bucket change in the counts."""
     if state.hasTimedOut:
         state.remove()
         return
-    known = {i: (landed, counted, row and tuple(row)) for i, landed, counted, row in (state.get[0] if state.exists else ())}
-    changes = []
-    rows = sorted((row for frame in frames for row in frame[["id", "landed", *_ROW]].itertuples(index=False, name=None)),
-                  key=lambda row: row[:2])
-    for (i, day), found in groupby(rows, key=lambda row: row[:2]):
-        best = max((row[2:] for row in found), key=_rank)
-        landed, counted, row = known.get(i, (None, False, None))
-        replaced = []
-        if day != landed:
-            counted = landed is None or day - landed > MEMORY_DAYS
-        elif _rank(best) <= _rank(row):
-            continue
-        else:
-            replaced = [(row, -1)]
-        if counted:
-            changes += [(day, row[-1], sign, sign * int(row[1] or 0)) for row, sign in [*replaced, (best, 1)]]
-        known[i] = day, counted, best
+    ids, held = state.get if state.exists else ((), ())
+    known = pd.DataFrame(np.array(ids, np.int64).reshape(-1, 2), columns=_LANDING)
+    held = pd.DataFrame([tuple(row) for row in held], columns=_HELD).astype(
+        {"id": "int64", "landed": "int64", "counted": bool, "at": "int64"})
+    best = _best(pd.concat([frame[[*_LANDING, *_ROW]] for frame in (*frames, held)], ignore_index=True))
+
+    landings = pd.concat([known, best[_LANDING]]).drop_duplicates().sort_values(_LANDING, ignore_index=True)
+    again = landings["id"].eq(landings["id"].shift()) & (landings["landed"].diff() <= MEMORY_DAYS)
+    best = best.merge(landings.assign(counted=~again), on=_LANDING)
+    now, before = best[best["counted"]], held[held["counted"]]
+    yield pd.concat([pd.DataFrame({"landed": rows["landed"], "s1": rows["s1"], "new_rows": sign,
+                                   "total_count": sign * rows["tot"].fillna("0").astype("int64")})
+                     for rows, sign in ((now, 1), (before, -1))])
+
     today = state.getCurrentWatermarkMs() // _DAY_MS  # no more rows come from earlier days
-    state.update(([(i, landed, counted, row if landed >= today else None)
-                   for i, (landed, counted, row) in known.items() if landed + MEMORY_DAYS >= today],))
-    state.setTimeoutTimestamp((max(landed for landed, *_ in known.values()) + MEMORY_DAYS + 1) * _DAY_MS)
-    yield pd.DataFrame(changes, columns=["landed", "s1", "new_rows", "total_count"])
+    recent = landings["landed"].max() - 1  # nor from days before this one
+    last = landings["id"].ne(landings["id"].shift(-1)) | (landings["landed"].shift(-1) >= recent)
+    kept = landings[last & (landings["landed"] + MEMORY_DAYS >= today)]
+    held = best.loc[best["landed"] >= recent, _HELD]
+    state.update((kept.to_numpy().tolist(), list(held.astype(object).itertuples(index=False, name=None))))
+    state.setTimeoutTimestamp(int(recent + 1 + MEMORY_DAYS + 1) * _DAY_MS)
 
 
 def _landings(stream: DataFrame, buckets: int) -> DataFrame:
