@@ -74,6 +74,12 @@ def test_groups_of_few_profiles(spark, different, expected):
         assert all(r.distance < 1e-12 and r.members == 3 for r in found)
 
 
+def test_profiles_are_merged_once_for_all_steps(spark):
+    rows = [(f"f{i}", day(0), "A", code, n) for i in range(9) for code, n in (("AA:1", i + 1), ("BB", 5))]
+    found = groups.group_profiles(groups.debate_profiles(facts_frame(spark, rows)), k=3)
+    assert found.inputFiles() and all("different-profiles" in path for path in found.inputFiles())
+
+
 # -------------------------------------------------------------------- theme bursts
 
 def plain_bursts(counts, totals):

@@ -7,11 +7,15 @@ profiles only. Theme roots are two-letter codes, so a profile is a short vector.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from themetide.session import fresh_folder
+from themetide.sources.tables import write_table
+
 
 def debate_profiles(validated: DataFrame) -> DataFrame:
     """``filename`` and ``profile``: the share of each theme root in the debate's counts, ordered by root.
@@ -50,7 +54,11 @@ def group_profiles(profiles: DataFrame, k: int = 20, seed: int = 1) -> DataFrame
     shares = F.map_from_entries("profile")
     vector = F.transform(F.lit(roots or [""]), lambda root: F.coalesce(shares[root], F.lit(0.0)))
     different = (profiles.groupBy("profile").agg(F.count("*").alias("debates"))
-                 .withColumn("features", array_to_vector(vector)))
+                 .withColumn("dense", array_to_vector(vector)))
+    # Stored once, as every step below reads it; the assembler turns mostly empty vectors into sparse ones.
+    different = VectorAssembler(inputCols=["dense"], outputCol="features").transform(different).drop("dense")
+    spark = profiles.sparkSession
+    different = spark.read.parquet(write_table(different, fresh_folder(spark, "different-profiles")))
     if different.limit(k + 1).count() <= k:
         found = different.withColumn("group_id", F.row_number().over(Window.orderBy("profile")) - 1)
     else:
