@@ -7,7 +7,7 @@ profiles only. Theme roots are two-letter codes, so a profile is a short vector.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +56,7 @@ def group_profiles(profiles: DataFrame, k: int = 20, seed: int = 1) -> DataFrame
     different = (profiles.groupBy("profile").agg(F.count("*").alias("debates"))
                  .withColumn("dense", array_to_vector(vector)))
     # Stored once, as every step below reads it; the assembler turns mostly empty vectors into sparse ones.
+    different = VectorSizeHint(inputCol="dense", size=len(roots or [""]), handleInvalid="optimistic").transform(different)
     different = VectorAssembler(inputCols=["dense"], outputCol="features").transform(different).drop("dense")
     spark = profiles.sparkSession
     different = spark.read.parquet(write_table(different, fresh_folder(spark, "different-profiles")))
