@@ -110,3 +110,12 @@ def test_repeated_rows_are_known_by_id_and_digest(spark, tmp_path):
     got = {r["landing_date"].day: (r["rows"], r["repeated_rows"]) for r in S.quality_table(spark, str(tmp_path)).collect()}
     assert got == {2: (5, 2), 3: (1, 0)}
     assert set(spark.read.parquet(str(tmp_path / "seen")).columns) == {"landing_date", "id", "digest", "epoch"}
+
+
+def test_totals_come_from_the_stored_first_landings(spark, tmp_path):
+    at = dt.datetime(2001, 1, 2, 9)
+    rows = [(1, "a", "Lords", 2001, "jan", 1, "QA", 3, at), (1, "a", "Lords", 2001, "jan", 1, "QA", 2, at),
+            (2, "a", None, 2001, "jan", 1, "QA", None, at)]
+    S.apply_watermark_batch(spark.createDataFrame(rows, OBSERVATIONS), 0, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "seen_ids")).select("id", "house", "tot").collect()
+    assert sorted(map(tuple, stored)) == [(1, "Lords", 3), (2, None, None)]

@@ -52,6 +52,7 @@ QUALITY_SCHEMA = ("landing_date date, rows bigint, missing_codes bigint, "
                   "malformed_codes bigint, bad_dates bigint, late_rows bigint, "
                   "repeated_rows bigint")
 SEEN_SCHEMA = "landing_date date, id bigint, digest bigint"
+FIRST_SCHEMA = "id bigint, landing_date date, date date, house string, tot bigint"
 EARLY_SCHEMA = "date date, house string, total_count bigint, rows bigint"
 GROUP = ("date", "house", "tid")
 LATE_DAYS = 14
@@ -385,6 +386,8 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
     first = (rows.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
              .where(F.col("_r") == 1).drop("_r"))
     fresh = first.join(_read_before(spark, seen_path, epoch, "id long"), "id", "left_anti")
+    write_epoch(fresh.select("id", "landing_date", "date", "house", "tot"), seen_path, epoch)
+    fresh = _read(spark, seen_path, FIRST_SCHEMA).where(F.col("epoch") == epoch)
     counted = (fresh.where(F.col("date").isNotNull())
                .join(marks, "landing_date")
                .where(F.col("watermark").isNull() | (F.col("date") >= F.col("watermark"))))
@@ -392,7 +395,6 @@ def apply_watermark_batch(batch: DataFrame, epoch: int, root: str,
               .agg(F.sum(F.coalesce("tot", F.lit(0))).alias("total_count"),
                    F.count("*").alias("rows")))
     write_epoch(totals, os.path.join(root, "early_totals"), epoch)
-    write_epoch(fresh.select("id"), seen_path, epoch)
     write_epoch(days, state_path, epoch)
 
 
