@@ -119,3 +119,17 @@ def test_totals_come_from_the_stored_first_landings(spark, tmp_path):
     S.apply_watermark_batch(spark.createDataFrame(rows, OBSERVATIONS), 0, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "seen_ids")).select("id", "house", "tot").collect()
     assert sorted(map(tuple, stored)) == [(1, "Lords", 3), (2, None, None)]
+
+
+def test_only_rows_of_ids_that_land_again_are_merged(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def merge(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return current_observations(rows)
+
+    monkeypatch.setattr(S, "current_observations", merge)
+    for epoch, rows in enumerate(_deliveries()):
+        S.apply_rollup_batch(spark.createDataFrame(rows, OBSERVATIONS), epoch, str(tmp_path))
+    earlier = plans[-2].split("LeftSemi")[1]
+    assert "InMemoryRelation [id" in earlier.replace("#", " ")

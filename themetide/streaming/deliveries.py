@@ -175,12 +175,16 @@ def apply_rollup_batch(batch: DataFrame, epoch: int, root: str,
     spark = batch.sparkSession
     batch = batch.select(*ROW_COLUMNS).persist()
     earlier = _history_before(spark, root, "log", epoch, OBSERVATIONS)
-    earlier = earlier.join(batch.select("id").distinct(), "id", "left_semi")
+    # Few ids land again, as a rule: once those are known, only their earlier rows have to travel.
+    again = earlier.select("id").join(batch.select("id"), "id", "left_semi").distinct().persist()
+    again.count()
+    earlier = earlier.join(again, "id", "left_semi")
     before = current_observations(earlier)
     after = current_observations(earlier.unionByName(batch))
     changes = _sum_changes(_rollup_rows(before, -1).unionByName(_rollup_rows(after, 1)), GROUP)
     write_epoch(changes, os.path.join(root, "changes"), epoch)
     write_epoch(batch, os.path.join(root, "log"), epoch)
+    again.unpersist()
     batch.unpersist()
     _maybe_snapshot(spark, root, "log", epoch, OBSERVATIONS, current_observations, every)
     _maybe_snapshot(spark, root, "changes", epoch, CHANGE_SCHEMA,
