@@ -79,6 +79,19 @@ def test_frequent_themes_are_compared_in_slices(spark, tmp_path):
     assert check(related.related_debates(vectors, most=40).collect(), facts) >= 0.9
 
 
+def test_a_debate_is_copied_a_bounded_number_of_times(spark, tmp_path, monkeypatch):
+    """Debates with many themes, all of them frequent. The rows are made up."""
+    table = spark.range(3000).selectExpr("concat('d', id) as filename", "explode(sequence(0, 19)) as k", "id").selectExpr(
+        "filename", "concat('Q', char(65 + k)) as tid", "if((id + k) % 3 > 0, 1 + (id * (k + 3)) % 7, 0) as tot")
+    vectors = spark.read.parquet(write_table(related.debate_vectors(table), str(tmp_path / "vectors")))
+    sorted_rows = []
+    by_range = type(vectors).repartitionByRange
+    monkeypatch.setattr(type(vectors), "repartitionByRange",
+                        lambda df, *by: sorted_rows.append(df.count()) or by_range(df, *by))
+    related.related_debates(vectors)
+    assert 0 < sum(sorted_rows) <= 6 * 3000
+
+
 def test_no_debates(spark, tmp_path):
     table = spark.createDataFrame([], "filename string, tid string, tot long")
     vectors = spark.read.parquet(write_table(related.debate_vectors(table), str(tmp_path / "vectors")))
