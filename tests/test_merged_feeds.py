@@ -9,6 +9,7 @@ from itertools import permutations
 import pytest
 
 from tests.conftest import rows_of
+from themetide.operators.deliveries import current_observations, merged_observations
 from themetide.plans import merged_feeds
 from themetide.schemas import DELIVERIES, OBSERVATION_LINES, OBSERVATIONS
 from themetide.sources.tables import write_table
@@ -66,3 +67,14 @@ def test_a_stopped_run_leaves_the_state_before_it(spark, tmp_path, deliveries):
     os.makedirs(f"{tmp_path}/state=1/current")
     assert totals(merged_feeds.current_state(spark, str(tmp_path))) == {1: 10, 2: 20}
     assert totals(merged_feeds.apply_deliveries(spark, str(tmp_path), *deliveries[2])) == {1: 10, 2: 22}
+
+
+def test_only_repeated_ids_are_compared(spark, monkeypatch):
+    """Single rows are not moved to find the latest version of the others."""
+    rows = parts(spark, [(n, 1, "a", 2) for n in range(500)] + [(7, 2, "a", 3), (7, 2, "a", 3), (8, 3, "a", 1)])[0]
+    compared = []
+    monkeypatch.setattr("themetide.operators.deliveries.current_observations",
+                        lambda df: compared.append(df.count()) or current_observations(df))
+    merged = merged_observations(rows)
+    assert rows_of(merged) == rows_of(current_observations(rows))
+    assert 5 <= compared[0] < 50
