@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.operators.deliveries import TIE_ORDER
+from themetide.operators.deliveries import TIE_ORDER, with_repeats
 from themetide.plans.stored import hadoop_path
 from themetide.schemas import OBSERVATION_COLUMNS
 from themetide.session import fresh_folder
@@ -62,8 +62,9 @@ def newest_versions(rows: DataFrame, register: DataFrame) -> DataFrame:
 
     A debate file belongs to the delivery with its name and landing time, a file of the CSV feed to the
     one with its name; of several the greatest ``delivery_id`` holds. Rows without a delivery are
-    older than all others.
+    older than all others. Only versions of ids with more than one row are moved to be compared.
     """
+    rows = with_repeats(rows)
     landed = register.where(F.col("loaded_at").isNotNull())
     newest = F.max(F.struct("delivery_id", "exported_at", "withdrawn", "loaded_at")).alias("delivery")
     by_landing = landed.groupBy("file_name", "loaded_at").agg(newest)
@@ -71,10 +72,11 @@ def newest_versions(rows: DataFrame, register: DataFrame) -> DataFrame:
     matched = (rows.where("not is_feed").join(by_landing, ["file_name", "loaded_at"], "left")
                .unionByName(rows.where("is_feed").join(by_name, "file_name", "left")))
     stay = matched.where(~F.coalesce("delivery.withdrawn", F.lit(False))).select(
-        *OBSERVATION_COLUMNS, "delivery.delivery_id", "delivery.exported_at",
+        "again", *OBSERVATION_COLUMNS, "delivery.delivery_id", "delivery.exported_at",
         F.coalesce("loaded_at", "delivery.loaded_at").alias("loaded_at"))
-    return (stay.groupBy("id").agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
-            .select(*(F.col(c if c == "id" else f"version.{c}").alias(c) for c in COLUMNS)))
+    compared = stay.where("again").groupBy("id").agg(F.max(F.struct(*VERSION_ORDER)).alias("version"))
+    return (compared.select(*(F.col(c if c == "id" else f"version.{c}").alias(c) for c in COLUMNS))
+            .unionByName(stay.where("not again").select(*COLUMNS)))
 
 
 def apply_deliveries(spark: SparkSession, root: str, observations: DataFrame, lines: DataFrame,
