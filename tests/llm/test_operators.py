@@ -106,6 +106,19 @@ def test_similarity_groups_equal_all_pairs(spark, alike, monkeypatch, costly, si
     assert rows(found) == ordered(plain.near_groups(alike, size, percent))
 
 
+def test_near_copies_of_a_text_do_not_all_meet(spark, monkeypatch):
+    """Two groups of copies, with another last word each; the groups lie just below the limit to each other."""
+    base, met = prose(30, 150).split(), []
+    docs = [(0, " ".join(base))] + [(k, " ".join(base[:-1] + [f"w{k}"])) for k in range(1, 76)]
+    docs += [(k, " ".join([f"v{n}" for n in range(8)] + base[8:-1] + [f"w{k}"])) for k in range(76, 150)]
+    monkeypatch.setattr(similarity_join, "COSTLY", 10)
+    compare = similarity_join.confirmed
+    monkeypatch.setattr(similarity_join, "confirmed", lambda pairs, *rest: met.append(pairs.count()) or compare(pairs, *rest))
+    found = similarity_join.similarity_groups(frame(spark, docs), shingle_words=3, percent=90)
+    assert rows(found) == ordered(plain.near_groups(docs, 3, 90))
+    assert sum(met) <= len(docs)
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(k + 1, k) for k in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in components.components(edges).collect()}

@@ -11,8 +11,12 @@ candidates, from the shingles' frequencies, is low. A document with a costly pre
 its whole set instead and must match another in 16 shingles at once (at 90 %): each key joins
 the first shingles in 16 further orders, and 128 such keys miss a similar pair once in 10^11.
 Documents with too many shingles that no other costly one has are out here too.
-Of a large group of copies each one is first compared with the most typical text that
-it shares a key with; only documents that are still apart then meet each other.
+
+Of a large group of copies each one is first compared with the most typical text near it. A
+copy is covered if it is similar to that text, not smaller, and shares nothing with any other
+document that the typical text lacks: whatever is similar to the copy is then similar to the
+typical text too. Covered copies take no further part, so neither do they meet each other. Only
+the other documents meet by their keys, where a group holds one small enough to be similar.
 
 Documents with the same set are one node. All links are confirmed on the full sets.
 """
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themetide.llm.blocks import WordHashes, batch_of, id_and_bytes, keep, pack, rows_of, unpack
@@ -34,6 +38,8 @@ from themetide.llm.near_duplicates import MINIMA, confirmed, estimate, low_bits,
 
 #: Meetings by a common prefix shingle, from which on a document's prefix is too costly.
 COSTLY = 2000
+#: Keys that find the typical text near a document, and minima in each.
+_NEAR = (8, 8)
 #: Chance that a pair of just the wanted similarity shares a key of several shingles.
 _KEY_CHANCE = 0.185
 
@@ -97,22 +103,29 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, nodes: DataFrame, size: i
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``keys`` of several shingles at once, and the packed low bits of the minima they are made of."""
+    """``node``, ``keys`` of several shingles at once, looser keys ``near``, and the packed low bits of their minima."""
     together = max(2, round(math.log(_KEY_CHANCE) / math.log(percent / 100))) if percent < 100 else 16
     draws = MINIMA // together
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixers = np.random.default_rng(3).integers(1, 1 << 63, (draws, together), np.uint64)
+        near_mixers = np.random.default_rng(4).integers(1, 1 << 63, _NEAR, np.uint64)
+
+        def mixed(least: np.ndarray, factors: np.ndarray) -> np.ndarray:
+            return (least[:factors.size].reshape(factors.shape) * factors).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+        longs = pa.list_(pa.int64())
         for batch in batches:
-            keys, bits = [], []
+            keys, near, bits = [], [], []
             for packed in batch["shingles"].to_pylist():
                 least = minima(np.cumsum(unpack(packed, np.uint64), dtype=np.uint64), MINIMA)
                 bits.append(low_bits(least))
-                keys.append((least[:draws * together].reshape(draws, together) * mixers).sum(axis=1, dtype=np.uint64).view(np.int64))
-            yield pa.record_batch({"node": batch["node"], "keys": pa.array(keys, pa.list_(pa.int64())),
-                                   "bits": pa.array(bits, pa.list_(pa.int64()))})
+                keys.append(mixed(least, mixers))
+                near.append(mixed(least, near_mixers))
+            yield pa.record_batch({"node": batch["node"], "keys": pa.array(keys, longs), "near": pa.array(near, longs),
+                                   "bits": pa.array(bits, longs)})
 
-    return sets.select("node", "shingles").mapInArrow(sign, "node long, keys array<long>, bits array<long>")
+    return sets.select("node", "shingles").mapInArrow(sign, "node long, keys array<long>, near array<long>, bits array<long>")
 
 
 def _sided(rows: DataFrame, side: str) -> DataFrame:
@@ -134,6 +147,40 @@ def _by_prefix(members: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") >= F.least(_lacking(F.col("smaller"), percent) + 2, F.col("smaller"))).select("a", "b"))
 
 
+def _typical_links(costly: DataFrame, alike: Column, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of nodes (``a``) to the most typical node near them (``b``), and whether it covers them.
+
+    Typical is what has the least share of shingles of its own. Covering nodes come first in the order
+    of size, common shingles and number, so no two nodes cover each other.
+    """
+    order = F.struct((1 - F.col("common") / F.col("size")).alias("own_share"), "size", "node")
+    places = costly.select("node", order.alias("place"), F.explode(F.array_distinct("near")).alias("key"))
+    pivot = F.min("place").over(Window.partitionBy("key"))["node"]
+    signs = costly.select("node", "size", "common", "bits")
+    pairs = (places.select(F.col("node").alias("node_a"), pivot.alias("node_b")).where("node_a != node_b").distinct()
+             .join(_sided(signs, "a"), "node_a").join(_sided(signs, "b"), "node_b").where(alike))
+    nearest = pairs.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", estimate("bits_a", "bits_b")).alias("b"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("both", pa.int64())])
+        for batch in batches:
+            rows = []
+            for a, b, left, right in rows_of([batch]):
+                left, right = (np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in (left, right))
+                rows.append((a, b, len(np.intersect1d(left, right, assume_unique=True))))
+            yield batch_of(schema, rows)
+
+    with_sets = (nearest.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
+    shared = with_sets.select("a", "b", "left", "right").mapInArrow(count, "a long, b long, both long")
+    sizes = costly.select("node", "size", "common")
+    shared = (shared.join(_sided(sizes, "a").withColumnRenamed("node_a", "a"), "a")
+              .join(_sided(sizes, "b").withColumnRenamed("node_b", "b"), "b"))
+    first = F.struct("size_b", -F.col("common_b"), "b") < F.struct("size_a", -F.col("common_a"), "a")
+    return keep(shared.where(100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both")))
+                .select("a", "b", ((F.col("both") == F.col("common_a")) & first).alias("covered")), "typical-links")
+
+
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                       percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
@@ -157,31 +204,33 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = confirmed(keep(_by_prefix(members.drop("others").join(weights.select("node", "costly"), "node"), percent),
                            "candidates"), sets, percent)
 
-    costly = weights.where("costly").select("node", "size", (F.col("meetings") / F.col("size")).alias("typical"))
+    costly = weights.where("costly").select("node", "size")
     costly_sets = keep(sets.join(costly, "node", "semi"), "costly-sets")
     common = F.col("size") - F.coalesce("own", F.lit(0))  # what a costly node can share with another one
     costly = (costly.join(own_shingles(costly_sets), "node", "left").withColumn("common", common).drop("own")
               .where(100 * F.col("common") >= percent * F.col("size")))
     costly = keep(_keys(costly_sets, percent).join(costly, "node"), "costly-nodes")
-    places = costly.select("node", "typical", F.explode(F.array_distinct("keys")).alias("key"))
-    pivots = places.groupBy("key").agg(F.max(F.struct("typical", "node")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    places = keep(places.join(pivots, "key").select("key", "node", F.col("pivot.node").alias("pivot")), "keys")
     wanted = percent / 100
     least = wanted - 5 * math.sqrt((1 + wanted) * (1 - wanted) / MINIMA)  # five standard deviations below
     both = F.least("common_a", "common_b")
     alike = ((100 * both >= percent * (F.col("size_a") + F.col("size_b") - both))
              & (estimate("bits_a", "bits_b") >= least))
-    signs = costly.select("node", "size", "common", "bits")
-    pairs = (places.where("node != pivot").select(F.col("node").alias("node_a"), F.col("pivot").alias("node_b")).distinct()
-             .join(_sided(signs, "a"), "node_a").join(_sided(signs, "b"), "node_b").where(alike))
-    nearest = pairs.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", estimate("bits_a", "bits_b")).alias("b"))
-    links = keep(links.unionByName(confirmed(nearest, sets, percent)), "links")
+
+    typical = _typical_links(costly, alike, sets, percent)
+    links = keep(links.unionByName(typical.select("a", "b")), "links")
     grouped = components(links)
 
     label = F.coalesce("component", "node").alias("component")
-    labelled = keep(places.select("key", "node").join(grouped, "node", "left").select("key", "node", label), "labelled")
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = keep(labelled.join(mixed.select("key"), "key").join(costly.drop("typical"), "node"), "apart")
+    apart = (costly.drop("near").join(typical.where("covered").select(F.col("a").alias("node")), "node", "anti")
+             .join(grouped, "node", "left").select("node", "size", "common", "keys", "bits", label))
+    # No set larger than this is similar, as no more than ``common`` shingles can be shared.
+    largest = F.floor(F.col("common") * (100 + percent) / percent) - F.col("size")
+    group = Window.partitionBy("key")
+    meeting = (apart.select("node", "component", "size", largest.alias("largest"), F.explode(F.array_distinct("keys")).alias("key"))
+               .select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"),
+                       F.min("size").over(group).alias("smallest"))
+               .where("low < high and smallest <= largest").select("key", "node"))
+    apart = keep(keep(meeting, "keys").join(apart, "node"), "apart")
     first_common = F.array_position(F.zip_with("keys_a", "keys_b", lambda x, y: x == y), True).cast("int")
     rest = _sided(apart, "a").join(_sided(apart, "b"), (F.col("key_a") == F.col("key_b")) & (F.col("node_a") < F.col("node_b"))
                                    & (F.col("component_a") != F.col("component_b")) & alike
