@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from themetide.operators import profiling
+from themetide.operators import profiling, rollup
 from themetide.operators.quantiles import exact_quantiles
 from themetide.plans import preparation
 
@@ -73,6 +73,13 @@ def test_plans_have_no_python_and_top_k_is_bounded(spark, data_dir):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_levels_are_summed_where_a_day_lies(spark, data_dir):
+    """Rows travel once by date and house, not again for every level."""
+    full = preparation.full_table(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(rollup.daily_levels(full))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(level" not in plan
+
+
 def test_quartiles_of_a_column_with_mostly_equal_values(spark):
     rows = spark.range(1000).select(F.when(F.col("id") < 800, 5).otherwise(F.col("id")).alias("x"),
                                     F.lit(None).cast("int").alias("nothing"))

@@ -6,9 +6,9 @@ at level 2 never appears at level 3.
 
 Plan: the validated facts are summed once by ``(date, house, tid)`` (partial
 aggregation before the shuffle collapses the hot root code to one row per
-task and key). Every full code then explodes into its level-1..5 prefixes and
-the much smaller full-code table is summed again by ``(level, date, house,
-prefix)``. The five level tables are filters of that one long table.
+task and key). The much smaller full-code table is brought together by date and
+house, where every code explodes into its level-1..5 prefixes and is summed again
+by ``(level, date, house, prefix)``. The five level tables are filters of that one long table.
 """
 
 from __future__ import annotations
@@ -48,8 +48,11 @@ def level_prefixes(full: DataFrame, measures: tuple[str, ...] = ("total_count",)
 
 
 def daily_levels(full: DataFrame) -> DataFrame:
-    """The level-1..5 rollups as one long table ``(level, date, house, tid, total_count)``."""
-    return (level_prefixes(full).groupBy("level", "date", "house", "tid")
+    """The level-1..5 rollups as one long table ``(level, date, house, tid, total_count)``.
+
+    The full-code rows travel once, by date and house, and not as one row per level.
+    """
+    return (level_prefixes(full.repartition("date", "house")).groupBy("level", "date", "house", "tid")
             .agg(F.sum("total_count").cast("bigint").alias("total_count")))
 
 
