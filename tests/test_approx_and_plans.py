@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from themetide.operators import profiling, rollup
 from themetide.operators.quantiles import exact_quantiles
-from themetide.plans import preparation
+from themetide.plans import detection, preparation, stored
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,12 @@ def test_levels_are_summed_where_a_day_lies(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(level" not in plan
 
 
+def test_reports_on_anomalies_do_not_store_the_facts(spark, data_dir):
+    stored.forget()
+    detection.anomalies_by_code(spark, os.path.join(data_dir, "sf0.001"))
+    assert "validated_raw" not in {label for _, _, label, _ in stored._WRITTEN}
+
+
 def test_quartiles_of_a_column_with_mostly_equal_values(spark):
     rows = spark.range(1000).select(F.when(F.col("id") < 800, 5).otherwise(F.col("id")).alias("x"),
                                     F.lit(None).cast("int").alias("nothing"))
