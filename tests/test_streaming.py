@@ -12,7 +12,7 @@ import time
 import pytest
 
 from tests.conftest import rows_of
-from themetide.operators import rollup, validation
+from themetide.operators import rollup, scoring, validation
 from themetide.operators.deliveries import current_observations
 from themetide.schemas import OBSERVATIONS
 from themetide.streaming import deliveries as S
@@ -133,3 +133,33 @@ def test_only_rows_of_ids_that_land_again_are_merged(spark, tmp_path, monkeypatc
         S.apply_rollup_batch(spark.createDataFrame(rows, OBSERVATIONS), epoch, str(tmp_path))
     earlier = plans[-2].split("LeftSemi")[1]
     assert "InMemoryRelation [id" in earlier.replace("#", " ")
+
+
+def test_rows_of_ids_that_land_once_are_not_merged(spark, tmp_path, monkeypatch):
+    merged = []
+
+    def merge(rows):
+        merged.append({r["id"] for r in rows.select("id").collect()})
+        return current_observations(rows)
+
+    monkeypatch.setattr(S, "current_observations", merge)
+    batches = _deliveries()
+    for epoch, rows in enumerate(batches):
+        S.apply_rollup_batch(spark.createDataFrame(rows, OBSERVATIONS), epoch, str(tmp_path))
+    # Before and after each batch: id 3 lands twice at once, ids 1 and 2 land again later.
+    assert merged == [set(), {3}, set(), set(), {1, 2}, {1, 2}]
+    assert rows_of(S.rollup_table(spark, str(tmp_path))) == rows_of(_batch_rollup(spark, batches))
+
+
+def test_a_date_that_turns_inactive_changes_the_scores_of_its_series(spark, tmp_path):
+    t1, t2 = dt.datetime(2001, 2, 1, 9), dt.datetime(2001, 2, 2, 9)
+    first = [(day, "a.xml", "Lords", 2001, "jan", day, "QA", day % 4 + 1, t1) for day in range(1, 13)]
+    # On 20 January only the row of the other house counts anything, until it is corrected to 0.
+    first += [(20, "a.xml", "Lords", 2001, "jan", 20, "QA", 0, t1), (21, "b.xml", "Commons", 2001, "jan", 20, "QB", 5, t1)]
+    batches = [first, [(21, "b.xml", "Commons", 2001, "jan", 20, "QB", 0, t2)]]
+    for upto, rows in enumerate(batches):
+        S.apply_rescore_batch(spark.createDataFrame(rows, OBSERVATIONS), upto, str(tmp_path))
+        want = scoring.house_scores(rollup.daily_levels(_batch_rollup(spark, batches[:upto + 1])))
+        got = rows_of(S.scores_table(spark, str(tmp_path)))
+        assert len(got) == 13 - upto
+        assert got == rows_of(want.select(*S.scores_table(spark, str(tmp_path)).columns))

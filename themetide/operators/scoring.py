@@ -55,10 +55,13 @@ def _levels_only(levels: DataFrame) -> DataFrame:
     return levels.where(F.col("level") != FULL)
 
 
-def house_series_rows(levels: DataFrame) -> DataFrame:
-    """Daily rows the per-house baselines use: active non-null date and non-null house."""
+def house_series_rows(levels: DataFrame, active: DataFrame | None = None) -> DataFrame:
+    """Daily rows the per-house baselines use: active non-null date and non-null house.
+
+    ``active`` gives the active dates per level where ``levels`` holds only some of the series.
+    """
     lv = _levels_only(levels)
-    active = active_days(lv)
+    active = active_days(lv) if active is None else active
     kept = lv.where(F.col("date").isNotNull() & F.col("house").isNotNull())
     return kept.join(active.select("level", "date"), ["level", "date"], "left_semi")
 

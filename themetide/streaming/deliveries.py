@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from themetide.functions.codes import NULL_TOKENS, code_is_valid, code_segments
 from themetide.functions.dates import sitting_date
+from themetide.functions.filters import cells_for, key_filter, with_match
 from themetide.operators import rollup, scoring
 from themetide.operators.deliveries import current_observations
 from themetide.operators.validation import validated_raw
@@ -171,21 +172,31 @@ def _rollup_rows(current: DataFrame, sign: int) -> DataFrame:
 
 def apply_rollup_batch(batch: DataFrame, epoch: int, root: str,
                        every: int = SNAPSHOT_EVERY) -> None:
-    """Fold one micro-batch of deliveries into the log and the rollup changes."""
+    """Fold one micro-batch of deliveries into the log and the rollup changes.
+
+    Most ids land once: their rows are added to the rollup where they lie. Only rows of ids that
+    land again, in this batch or after an earlier one, are merged with the earlier rows of these ids.
+    """
     spark = batch.sparkSession
-    batch = batch.select(*ROW_COLUMNS).persist()
+    write_epoch(batch.select(*ROW_COLUMNS), os.path.join(root, "log"), epoch)
+    batch = _read(spark, os.path.join(root, "log"), OBSERVATIONS).where(F.col("epoch") == epoch).drop("epoch")
     earlier = _history_before(spark, root, "log", epoch, OBSERVATIONS)
-    # Few ids land again, as a rule: once those are known, only their earlier rows have to travel.
-    again = earlier.select("id").join(batch.select("id"), "id", "left_semi").distinct().persist()
-    again.count()
-    earlier = earlier.join(again, "id", "left_semi")
+    ids = batch.select("id")
+    twice = ids.repartition("id").groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    again = earlier.select("id").join(ids, "id", "left_semi").unionByName(twice).distinct().persist()
+    cells = cells_for(again.count())
+    known = key_filter(again, "id", cells)
+    # The filter keeps rows from travelling to a join with many ids; what it lets pass is compared exactly.
+    earlier = (with_match(earlier, "id", known, cells, "again").where("again").drop("again")
+               .join(again, "id", "left_semi").persist())
+    landed = with_match(batch, "id", known, cells, "again")
     before = current_observations(earlier)
-    after = current_observations(earlier.unionByName(batch))
-    changes = _sum_changes(_rollup_rows(before, -1).unionByName(_rollup_rows(after, 1)), GROUP)
+    after = current_observations(earlier.unionByName(landed.where("again").drop("again")))
+    changes = _sum_changes(_rollup_rows(before, -1).unionByName(_rollup_rows(after, 1))
+                           .unionByName(_rollup_rows(landed.where("not again"), 1)), GROUP)
     write_epoch(changes, os.path.join(root, "changes"), epoch)
-    write_epoch(batch, os.path.join(root, "log"), epoch)
+    earlier.unpersist()
     again.unpersist()
-    batch.unpersist()
     _maybe_snapshot(spark, root, "log", epoch, OBSERVATIONS, current_observations, every)
     _maybe_snapshot(spark, root, "changes", epoch, CHANGE_SCHEMA,
                     lambda df: _sum_changes(df, GROUP), every)
@@ -225,8 +236,12 @@ def _level_changes(changes: DataFrame) -> DataFrame:
 
 def level_table(spark: SparkSession, root: str, upto: int) -> DataFrame:
     """Levels 1..5 of the streamed daily rollup as of batch ``upto``."""
-    ch = _history_before(spark, root, "level_changes", upto + 1, LEVEL_CHANGE_SCHEMA)
-    return (ch.groupBy("level", "date", "house", "tid")
+    return _level_rows(_history_before(spark, root, "level_changes", upto + 1, LEVEL_CHANGE_SCHEMA))
+
+
+def _level_rows(changes: DataFrame) -> DataFrame:
+    """The daily rows that level changes add up to."""
+    return (changes.groupBy("level", "date", "house", "tid")
             .agg(F.sum("total_delta").cast("bigint").alias("total_count"),
                  F.sum("rows_delta").alias("_rows"))
             .where(F.col("_rows") > 0).drop("_rows"))
@@ -253,30 +268,29 @@ def apply_rescore_batch(batch: DataFrame, epoch: int, root: str, min_rows: int =
     _maybe_snapshot(spark, root, "level_changes", epoch, LEVEL_CHANGE_SCHEMA,
                     lambda df: _sum_changes(df, ("level", "date", "house", "tid")), every)
     touched = (_read(spark, os.path.join(root, "level_changes"), LEVEL_CHANGE_SCHEMA)
-               .where(F.col("epoch") == epoch).drop("epoch").persist())
-    levels = level_table(spark, root, epoch).persist()
-    day_delta = (touched.where(F.col("date").isNotNull()).groupBy("level", "date")
-                 .agg(F.sum("total_delta").alias("_delta")))
-    day_now = (levels.join(day_delta.select("level", "date"),
-                           ["level", "date"], "left_semi")
-               .groupBy("level", "date").agg(F.sum("total_count").alias("_now")))
-    flipped = (day_delta.join(day_now, ["level", "date"], "left")
-               .select("level", "date", F.coalesce("_now", F.lit(0)).alias("_now"), "_delta")
-               .where((F.col("_now") > 0) != (F.col("_now") - F.col("_delta") > 0))
-               .select("level", "date"))
-    on_flipped = levels.join(flipped, ["level", "date"], "left_semi")
+               .where(F.col("epoch") == epoch).drop("epoch"))
+    history = _history_before(spark, root, "level_changes", epoch + 1, LEVEL_CHANGE_SCHEMA)
+    day = ("level", "date")
+    day_delta = touched.groupBy(*day).agg(F.sum("total_delta").alias("_delta"))
+    days = (history.where(F.col("date").isNotNull()).groupBy(*day).agg(F.sum("total_delta").alias("_now"))
+            .join(day_delta, list(day), "left").withColumn("_delta", F.coalesce("_delta", F.lit(0))).persist())
+    active = days.where(F.col("_now") > 0).select(*day)
+    flipped = days.where((F.col("_now") > 0) != (F.col("_now") - F.col("_delta") > 0)).select(*day)
+    on_flipped = history.join(flipped, list(day), "left_semi")
     series = (touched.select(*SERIES).unionByName(on_flipped.select(*SERIES))
-              .where(F.col("house").isNotNull()).distinct())
-    series = series
-    rows = scoring.house_series_rows(levels).join(series, list(SERIES), "left_semi")
-    scored = scoring.score(rows, scoring.HOUSE, min_rows, threshold)
+              .where(F.col("house").isNotNull()).distinct().persist())
+    series.count()
+    # Once the series are known, only their changes travel, dealt by series, and are summed and scored where they lie.
+    levels = _level_rows(history.join(series, list(SERIES), "left_semi").repartition(*SERIES))
+    scored = scoring.score(scoring.house_series_rows(levels, active), scoring.HOUSE, min_rows, threshold)
     write_epoch(scored, os.path.join(root, "scores"), epoch)
     write_epoch(series, os.path.join(root, "scored_series"), epoch)
-    touched.unpersist()
-    levels.unpersist()
-    current = scores_table(spark, root)
-    report = reports.house_summary(anomalies.anomaly_records(current))
+    series.unpersist()
+    days.unpersist()
+    records = anomalies.anomaly_records(scores_table(spark, root)).persist()
+    report = reports.house_summary(records)
     report.coalesce(1).write.mode("overwrite").json(os.path.join(root, "report"))
+    records.unpersist()
 
 
 def start_rescore(stream: DataFrame, root: str, checkpoint: str,
